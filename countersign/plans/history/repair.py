@@ -1,0 +1,105 @@
+"""Jobs that load or correct the audit log, or rebuild the control table from it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from countersign.functions.expressions import exprs
+from countersign.functions.verdicts import DIFF_COUNT, JOB_STATUS, RECON_STATUS
+from countersign.operators.history import (
+    CHECK_KEY,
+    PRECEDENCE,
+    PROJECT,
+    check_records,
+    past_checks,
+    past_runs,
+)
+from countersign.operators.resolve import project_settings
+from countersign.plans.runs.scheduled import VERDICT, estate_state
+from countersign.sources.estate import Estate
+from countersign.sources.schemas import AUDIT, CONTROL, INT
+from countersign.stores.append_once import ParquetLog, require_columns
+from countersign.stores.scratch import materialize, scratch_folder
+from countersign.stores.versioned import publish
+
+DELIVERED_AUDIT = StructType([*AUDIT, StructField("delivery_no", INT)])
+
+
+def append_audit_delivery(delivery: DataFrame, delivery_no: int, folder: str) -> DataFrame:
+    """Append the records whose ``recon_id`` the audit table in ``folder`` lacks, and return it.
+
+    Deliveries may overlap and be retried. Of one id's records in a delivery, the one with the
+    highest counts is stored, marked with ``delivery_no``. Other columns or types are refused.
+    """
+    require_columns(delivery, AUDIT)
+    others = [name for name in AUDIT.names if name != "recon_id"]
+    best = f"max_by(struct({', '.join(others)}), struct(target_count, source_count)) AS record"
+    records = delivery.groupBy("recon_id").agg(*exprs(best))
+    table = ParquetLog(delivery.sparkSession, folder, DELIVERED_AUDIT, ["recon_id"])
+    table.append(records.selectExpr("recon_id", "record.*", f"{delivery_no} AS delivery_no"))
+    return table.read()
+
+
+def regrade_audit_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write a corrected audit log with one record and the true verdict for each past check.
+
+    Records whose id names no project are set aside. Returns the verdicts, with the number of
+    ``copies`` that each check had.
+    """
+    work_dir = work_dir or scratch_folder(spark, "regrade")
+    audit = Estate(spark, data_dir).table("recon_audit")
+    publish(audit.where(f"{PROJECT} IS NULL"), f"{work_dir}/foreign_audit_records")
+
+    corrected = ("job_started_at", "diff_count", "job_status", "recon_status", "remark")
+    kept = ", ".join(name for name in AUDIT.names if name not in corrected)
+    held = f"max_by(struct({kept}, nullif(remark, 'NULL') AS remark), struct({PRECEDENCE})) AS held"
+    checks = (
+        check_records(audit)
+        .groupBy(CHECK_KEY)
+        .agg(*exprs(held, "count(*) AS copies"))
+        .select(*CHECK_KEY, "copies", "held.*")
+        .selectExpr("*", DIFF_COUNT, JOB_STATUS, RECON_STATUS)
+    )
+    checks = materialize(checks, "regraded-checks")
+    publish(checks.select(AUDIT.names), f"{work_dir}/regraded_audit")
+    return checks.select(*CHECK_KEY, "copies", *VERDICT)
+
+
+def restore_control_from_audit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Merge into the control table the highest checkpoint at which each project was fully counted.
+
+    No checkpoint moves back, and existing rows keep their other columns.
+    """
+    estate = Estate(spark, data_dir)
+    control = estate_state(estate, work_dir).control
+    projects = project_settings(estate.table("recon_projects"))
+    reached = (
+        past_runs(past_checks(estate.table("recon_audit")))
+        .where("fully_counted AND checkpoint_value IS NOT NULL")
+        .groupBy("task_name")
+        .agg(*exprs("max(checkpoint_value) AS reached"))
+        .join(projects.selectExpr("task_name", "db_type", "audit_col_type AS label"), "task_name")
+    )
+    merged = (
+        control.read()
+        .selectExpr("*", "true AS stored")
+        .join(reached, "task_name", "full")
+        .selectExpr(
+            "task_name",
+            """CASE
+                WHEN stored IS NULL THEN 'INSERTED'
+                WHEN greatest(last_upd_value, reached) <=> last_upd_value THEN 'KEPT'
+                ELSE 'UPDATED'
+            END AS action""",
+            "last_upd_value AS previous_value",
+            "greatest(last_upd_value, reached) AS last_upd_value",
+            "recon_datetime",
+            "IF(stored, source_db_type, db_type) AS source_db_type",
+            "IF(stored, audit_col_type, label) AS audit_col_type",
+        )
+    )
+    merged = materialize(merged, "restored-control")
+    if not merged.where("action <> 'KEPT'").isEmpty():
+        control.table.publish(merged.select(CONTROL.names), "restored")
+    return merged.select("task_name", "action", "previous_value", "last_upd_value")

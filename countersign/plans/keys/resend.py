@@ -1,0 +1,60 @@
+"""The source rows that would repair each replica."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from countersign.functions.expressions import exprs
+from countersign.operators.manifest import TABLE_KEY, load_checkpointed_manifest
+from countersign.operators.rows import ListedRows
+from countersign.sources.estate import Estate
+from countersign.stores.exports import export_by_project
+from countersign.stores.scratch import materialize, scratch_folder
+
+
+def rows_to_resend(rows: ListedRows) -> DataFrame:
+    """The source rows in scope for which the replica has no live row of that key and audit time.
+
+    ``action`` is INSERT if the replica lacks the key altogether, otherwise UPDATE.
+
+    The gaps are found from keys and times alone and then stored. Spark thus knows their size, and
+    when they are few it picks the payloads out of the scan without shuffling them. When they are
+    many, both joins read plain files, which lets adaptive execution split a much repeated key.
+    """
+    gaps = materialize(_gaps(rows), "replica-gaps")
+    versions = gaps.where("NOT whole_key").selectExpr(
+        "table_id AS gap_table", "row_id AS gap_row", "audit_time AS gap_time"
+    )
+    keys = gaps.where("whole_key").select("table_id", "row_id", "whole_key")
+    same_version = exprs("table_id = gap_table", "row_id = gap_row", "audit_time <=> gap_time")
+    return (
+        rows.source("table_id", *TABLE_KEY, "row_id", "audit_time", "payload", "in_scope")
+        .where("in_scope")
+        .join(versions, same_version, "left_semi")
+        .join(keys, ["table_id", "row_id"], "left")
+        .selectExpr(
+            *TABLE_KEY,
+            "row_id",
+            "IF(whole_key, 'INSERT', 'UPDATE') AS action",
+            "audit_time",
+            "payload",
+        )
+    )
+
+
+def export_resend_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export, by project, the source rows that must be sent again."""
+    estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "export")
+    rows = ListedRows(load_checkpointed_manifest(estate), estate.rows)
+    return export_by_project(rows_to_resend(rows), f"{work_dir}/resend_rows")
+
+
+def _gaps(rows: ListedRows) -> DataFrame:
+    """The versions of keys, and with ``whole_key`` the keys, that are wanted but not delivered."""
+    version = ["table_id", "row_id", "audit_time"]
+    flags = ("is_source AND in_scope AS wanted", "NOT is_source AS delivered")
+    return (
+        rows.both(*version, *flags)
+        .groupingSets([version, version[:2]], *version)
+        .agg(*exprs("grouping(audit_time) = 1 AS whole_key", "any(wanted) AND NOT any(delivered) AS gap"))
+        .where("gap")
+        .drop("gap")
+    )
