@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,3 +47,16 @@ def one_of(value: str, choices: Iterable[str]) -> str:
 def setting(text: str) -> str:
     """A hand-kept setting without its padding, or null if nothing is left."""
     return f"nullif(btrim({text}, {literal(PADDING)}), '')"
+
+
+def keyword(text: str) -> str:
+    """A system or column name in upper case. Only A to Z are folded, whatever the locale."""
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
+def computed_once(value: str) -> str:
+    """Wrap a costly expression of a projection whose result will be filtered on.
+
+    Catalyst copies a projected expression into every filter on it, but not a generated one.
+    """
+    return f"explode(array({value}))"

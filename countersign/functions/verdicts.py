@@ -9,3 +9,6 @@ JOB_STATUS = "IF(source_count IS NULL OR target_count IS NULL, 'ERROR', 'SUCCESS
 RECON_STATUS = "IF(source_count = target_count, 'PASSED', 'FAILED') AS recon_status"
 
 COUNTS_AND_VERDICT = ("source_count", "target_count", DIFF_COUNT, RECON_STATUS)
+
+# The columns of a verdict that has been worked out.
+VERDICT = ("source_count", "target_count", "diff_count", "job_status", "recon_status")

@@ -4,8 +4,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Self
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,53 +13,60 @@ from countersign.functions.times import NO_TIME
 from countersign.operators.checkpoints import with_checkpoints
 from countersign.operators.resolve import project_settings, resolve_tables
 from countersign.sources.estate import Estate
+from countersign.sources.local import local_frame
 from countersign.sources.schemas import Side
 from countersign.stores.scratch import materialize
+from countersign.stores.state import current_control
 
 TABLE_KEY = ["task_name", "table_name"]
 TIMED = "audit_field IS NOT NULL"
 
-# A manifest within both limits is broadcast. A larger one is joined through a salted shuffle.
-BROADCAST_TABLES = 100_000
-BROADCAST_BYTES = 32 * 1024 * 1024
-SALT_BUCKETS = 64
+# Up to this many tables, some 20 MB of names and settings, a manifest is broadcast.
+BROADCAST_TABLES = 50_000
 
 # Up to this many schema or table names are handed to the scan as a filter.
 PUSHED_NAMES = 100
 
 
-@dataclass(frozen=True)
-class Names:
-    """The schema and table names that a manifest uses on one side."""
-
-    schemas: list[str]
-    tables: list[str]
-
-
 @dataclass(frozen=True)
 class Manifest:
-    """One row per listed table, numbered by ``table_id`` so that shuffles need not carry names.
-
-    ``names`` is known exactly when the manifest passed the size check for broadcasting.
-    """
+    """One row per listed table, numbered by ``table_id`` so that shuffles need not carry names."""
 
     tables: DataFrame
-    names: dict[Side, Names] | None
+    _entries: list[Row] | None
 
     @classmethod
     def pin(cls, tables: DataFrame) -> Self:
-        """Compute the resolved tables now, so that every later use sees the same rows."""
+        """Compute the resolved tables now, so that every later use sees the same rows.
+
+        A small manifest becomes part of the plans that use it; a large one, a stored table.
+        Neither depends on an executor staying alive.
+        """
         if "table_id" not in tables.columns:
             tables = tables.selectExpr("monotonically_increasing_id() AS table_id", "*")
-        head = tables.limit(BROADCAST_TABLES + 1).toArrow()
-        if head.num_rows > BROADCAST_TABLES or head.nbytes > BROADCAST_BYTES:
+        entries = tables.take(BROADCAST_TABLES + 1)
+        if len(entries) > BROADCAST_TABLES:
             stored = materialize(tables, "manifest")
             _refuse_repeats(stored.count(), stored.select(TABLE_KEY).distinct().count())
             return cls(stored, None)
-        _refuse_repeats(head.num_rows, head.group_by(TABLE_KEY).aggregate([]).num_rows)
+        _refuse_repeats(len(entries), len({(e.task_name, e.table_name) for e in entries}))
         # Nullable like a stored manifest, so that a restarted stream's state keys keep their type.
-        local = tables.sparkSession.createDataFrame(head.combine_chunks(), tables.schema.toNullable())
-        return cls(local, {side: _names(head, side) for side in Side})
+        schema = tables.schema.toNullable()
+        return cls(local_frame(tables.sparkSession, schema, map(Row.asDict, entries)), entries)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the manifest passed the size check for broadcasting."""
+        return self._entries is not None
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is no table at all."""
+        return self._entries == []
+
+    def entries(self) -> Iterable[Row]:
+        """The tables as pinned, for work that is done by name. A large manifest is streamed."""
+        return self._entries if self.is_small else self.tables.toLocalIterator()
 
     def with_columns(self, *columns: str) -> Self:
         """Add expressions that are then worked out once per table and not once per row."""
@@ -69,62 +74,42 @@ class Manifest:
 
     def with_figures(self, figures: DataFrame) -> Self:
         """Add per-table results of one pass over the rows, for use in the next pass."""
-        return self.pin(self.tables.join(figures, "table_id", "left"))
-
-    def is_empty(self) -> bool:
-        """Whether there is no table at all."""
-        return self.names is not None and not self.names[Side.SOURCE].tables
+        return self.pin(self.complete(figures))
 
     def uses(self, side: Side) -> bool:
         """Whether a listed table may have rows on this side."""
-        return self.names is None or bool(self.names[side].tables)
-
-    def entries(self, where: str = "true") -> Iterable[Row]:
-        """The tables themselves, for work that is done by name. A large manifest is streamed."""
-        tables = self.tables.where(where)
-        return tables.toLocalIterator() if self.names is None else tables.collect()
+        return not self.is_small or bool(self._names(side))
 
     def narrow(self, rows: DataFrame, side: Side) -> DataFrame:
         """Filter stacked rows so that the scan can skip other tables. No listed row is lost."""
-        if self.names is None:
+        if not self.is_small:
             return rows
-        columns = {"schema_name": self.names[side].schemas, "table_name": self.names[side].tables}
-        tests = [one_of(c, names) for c, names in columns.items() if len(names) <= PUSHED_NAMES]
+        names = self._names(side)
+        wanted = {"schema_name": {n[0] for n in names}, "table_name": {n[1] for n in names}}
+        tests = [one_of(c, sorted(v)) for c, v in wanted.items() if len(v) <= PUSHED_NAMES]
         return rows.where(" AND ".join(tests)) if tests else rows
 
-    def match(self, rows: DataFrame, side: Side) -> DataFrame:
-        """Repeat each stacked row for every listed table that reads it, with that table's columns.
-
-        The row's own names give way to the listed table's.
-        """
-        schema, table = _name_columns(side)
-        tables = self.tables if side is Side.SOURCE else self.tables.where(f"target_side = '{side}'")
-        table_keys = ["*", f"{schema} AS stored_schema", f"{table} AS stored_table"]
-        row_keys = [
-            "* EXCEPT (schema_name, table_name)",
-            "schema_name AS stored_schema",
-            "table_name AS stored_table",
-        ]
-        key = ["stored_schema", "stored_table"]
-        if self.names is None:
-            salt = f"pmod(hash(row_id, created_at, updated_at), {SALT_BUCKETS}) AS salt"
-            every_salt = f"explode(sequence(0, {SALT_BUCKETS - 1})) AS salt"
-            lookup = tables.selectExpr(*table_keys, every_salt)
-            return rows.selectExpr(*row_keys, salt).join(lookup.hint("merge"), [*key, "salt"])
-        wanted = self.narrow(rows, side).selectExpr(*row_keys)
-        return wanted.join(F.broadcast(tables.selectExpr(*table_keys)), key)
-
     def label(self, figures: DataFrame) -> DataFrame:
-        """Give rows keyed by ``table_id`` their table's columns."""
-        tables = self.tables if self.names is None else F.broadcast(self.tables)
-        return figures.join(tables, "table_id")
+        """Give any number of rows keyed by ``table_id`` their table's columns."""
+        return figures.join(self._per_table(self.tables), "table_id")
 
     def complete(self, figures: DataFrame) -> DataFrame:
-        """Every table with its figures. A table without any gets 0 in each bigint figure."""
+        """Every table with its one row of ``figures``; where that is missing, counts are 0."""
         counts = [name for name, kind in figures.dtypes if kind == "bigint" and name != "table_id"]
-        joined = self.tables.join(figures, "table_id", "left")
+        joined = self.tables.join(self._per_table(figures), "table_id", "left")
         return joined.fillna(0, counts) if counts else joined
 
+    def _per_table(self, frame: DataFrame) -> DataFrame:
+        """A frame with at most one row per table is as small as the manifest."""
+        return F.broadcast(frame) if self.is_small else frame
+
+    def _names(self, side: Side) -> list[tuple[str, str]]:
+        if side is Side.SOURCE:
+            names = ((e.source_schema, e.table_name) for e in self._entries)
+        else:
+            names = ((e.target_schema, e.target_table) for e in self._entries if e.target_side == side)
+        return [name for name in names if None not in name]
+
 
 def load_manifest(estate: Estate, where: str = "true") -> Manifest:
     """The listed tables of all projects, for jobs in which checkpoints play no role."""
@@ -137,23 +122,10 @@ def load_checkpointed_manifest(estate: Estate, where: str = "true") -> Manifest:
     """The listed tables of the projects that have a checkpoint, with its ``checkpoint_value``."""
     settings = estate.settings()
     projects = project_settings(settings.recon_projects)
-    projects = with_checkpoints(projects, estate.table("recon_control"))
+    projects = with_checkpoints(projects, current_control(estate))
     return Manifest.pin(resolve_tables(projects, settings).where(where))
 
 
 def _refuse_repeats(rows: int, distinct_tables: int) -> None:
     if rows != distinct_tables:
         raise SetupError("a project has more than one settings row or more than one control row")
-
-
-def _name_columns(side: Side) -> tuple[str, str]:
-    if side is Side.SOURCE:
-        return "source_schema", "table_name"
-    return "target_schema", "target_table"
-
-
-def _names(tables: pa.Table, side: Side) -> Names:
-    if side is not Side.SOURCE:
-        tables = tables.filter(pc.field("target_side") == side.value)
-    schemas, names = (tables[c].drop_null().unique().to_pylist() for c in _name_columns(side))
-    return Names(sorted(schemas), sorted(names))

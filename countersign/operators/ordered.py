@@ -33,7 +33,9 @@ def look_back(
     merges = dict.fromkeys(sums or {}, "sum") | dict.fromkeys(maxima or {}, "max")
     keys = ", ".join(series)
 
-    spanned = rows.selectExpr("*", f"{whole_steps(EPOCH, time, span_mins)} AS span")
+    # With a span that cannot be null, the join adds no filter to just one of the two branches.
+    # They then share the shuffle that produced the rows, and the input is scanned once.
+    spanned = rows.selectExpr("*", f"coalesce({whole_steps(EPOCH, time, span_mins)}, 0) AS span")
     in_span = f"OVER (PARTITION BY {keys}, span ORDER BY {time} {_EARLIER})"
     local = spanned.selectExpr("*", *(f"{f} {in_span} AS local_{n}" for n, f in figures.items()))
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from countersign import defaults
-from countersign.functions.expressions import exprs, one_of, setting
+from countersign.functions.expressions import exprs, keyword, one_of, setting
 from countersign.functions.scopes import Cutoff
 from countersign.functions.times import MINUTES_PER_DAY
 from countersign.sources.schemas import Side
@@ -22,14 +22,15 @@ AUDIT_FIELDS = ("created_at", "updated_at", "changed_ymd")
 
 def project_settings(recon_projects: DataFrame) -> DataFrame:
     """Clean each project's settings and derive its lake schema, cutoff rule and step."""
-    system = f"upper({setting('db_type')})"
+    system = keyword(setting("db_type"))
     zone = f"IF({setting('db_name_att')} IS NULL, '_RAW', '_RAW_ATT')"
     return recon_projects.selectExpr(
         "task_name",
         f"{setting('db_type')} AS db_type",
+        f"{system} AS source_system",
         f"{setting('schema_name')} AS source_schema",
         f"{setting('audit_col_type')} AS audit_col_type",
-        f"upper({setting('target_type')}) AS target_type",
+        f"{keyword(setting('target_type'))} AS target_type",
         f"{setting('db_name')} AS lake_db",
         f"concat({setting('db_name')}, {zone}) AS lake_schema",
         f"{setting('target_schema')} AS database_schema",
@@ -85,7 +86,7 @@ def route_targets(tables: DataFrame) -> DataFrame:
     """
     return tables.selectExpr(
         "*",
-        "IF(contains(target_type, ','), upper(mapped_route), target_type) AS route_setting",
+        f"IF(contains(target_type, ','), {keyword('mapped_route')}, target_type) AS route_setting",
         f"""CASE
             WHEN route_setting = 'AZURE_SQLDB' THEN 'SQLSERVER'
             WHEN {one_of("route_setting", DATABASE_TARGETS)} THEN route_setting
@@ -103,11 +104,11 @@ def resolve_tables(projects: DataFrame, settings: Settings) -> DataFrame:
     in_lake = f"route = '{LAKE_TARGET}'"
     name = "coalesce(mapped_name, table_name)"
     affixed = f"coalesce(concat(name_prefix, {name}), concat({name}, name_suffix), {name})"
-    field = "lower(audit_column)"
+    fields = " ".join(f"WHEN '{field.upper()}' THEN '{field}'" for field in AUDIT_FIELDS)
     return route_targets(listed_tables(settings).join(projects, "task_name")).selectExpr(
         """* EXCEPT (listed, mapped_name, mapped_route, lake_schema, database_schema,
                      name_prefix, name_suffix, origin_filter, delete_column)""",
-        f"IF({one_of(field, AUDIT_FIELDS)}, {field}, NULL) AS audit_field",
+        f"CASE {keyword('audit_column')} {fields} END AS audit_field",
         f"IF({in_lake}, '{Side.LAKE}', '{Side.DATABASE}') AS target_side",
         f"IF({in_lake}, lake_schema, database_schema) AS target_schema",
         f"IF({in_lake}, {name}, {affixed}) AS target_table",

@@ -4,34 +4,59 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from countersign.functions import scopes, times
+from countersign.functions.expressions import computed_once
 from countersign.operators.manifest import Manifest
 from countersign.sources.schemas import REPLICA_SIDES, Side
 
 # Gives the stacked rows of a side, such as ``Estate.rows`` or ``Feed.rows``.
 RowReader = Callable[[Side], DataFrame]
 
-_NUMBERED = "audit_field = 'changed_ymd'"
-_TIME_VALUE = "CASE audit_field WHEN 'updated_at' THEN updated_at WHEN 'created_at' THEN created_at END"
+# A manifest too large to broadcast is joined by a shuffle that splits each table this many ways.
+SALT_BUCKETS = 256
 
-_ABSENT_TAGS = ("CAST(NULL AS STRING) AS dsn", "CAST(NULL AS STRING) AS delete_marker")
-_UNFILTERED = ("true AS from_origin", "true AS not_deleted")
+# The earliest checkpoint at which a row is in scope; null if it never is.
+FIRST_CHECKPOINT = f"""CASE
+    WHEN unlimited THEN {times.EARLIEST}
+    WHEN by_number THEN {scopes.first_checkpoint_of_number("changed_ymd")}
+    ELSE {scopes.first_checkpoint("cutoff", "audit_time")}
+END"""
+
+_NO_TEXTS = ("string(NULL) AS created_text", "string(NULL) AS updated_text")
+_NO_TAGS = ("string(NULL) AS dsn", "string(NULL) AS delete_marker")
 _SIDE_COLUMNS = {
-    Side.SOURCE: (*_ABSENT_TAGS, *_UNFILTERED, f"{times.NO_TIME} AS loaded_at"),
-    Side.LAKE: (*_ABSENT_TAGS, *_UNFILTERED),
-    Side.DATABASE: (
-        f"NOT origin_filter OR {scopes.from_origin('dsn', 'origin')} AS from_origin",
-        f"delete_column IS NULL OR {scopes.not_deleted('delete_marker')} AS not_deleted",
+    Side.SOURCE: ("created_at", "updated_at", *_NO_TEXTS, *_NO_TAGS, f"{times.NO_TIME} AS loaded_at"),
+    Side.DATABASE: ("created_at", "updated_at", *_NO_TEXTS),
+    Side.LAKE: (
+        f"{times.NO_TIME} AS created_at",
+        f"{times.NO_TIME} AS updated_at",
+        "created_at AS created_text",
+        "updated_at AS updated_text",
+        *_NO_TAGS,
     ),
 }
 
-# The earliest checkpoint at which a row is in scope; null if it never is.
-FIRST_CHECKPOINT = f"""CASE
-    WHEN audit_column IS NULL THEN {times.EARLIEST}
-    WHEN {_NUMBERED} THEN {scopes.first_checkpoint_of_number("changed_ymd")}
-    ELSE {scopes.first_checkpoint("IF(is_source, source_cutoff, target_cutoff)", "audit_time")}
-END"""
+
+def stored_rows(read: RowReader, sides: Sequence[Side]) -> DataFrame:
+    """The rows of several sides under one schema, with null in the columns that a side lacks.
+
+    A row's table is its ``side``, ``stored_schema`` and ``stored_table``. The lake's times are
+    text, and so stand in ``created_text`` and ``updated_text``.
+    """
+    frames = (
+        read(side).selectExpr(
+            "* EXCEPT (schema_name, table_name, created_at, updated_at)",
+            f"'{side}' AS side",
+            "schema_name AS stored_schema",
+            "table_name AS stored_table",
+            f"{_name_hash(side, 'schema_name', 'table_name')} AS stored_hash",
+            *_SIDE_COLUMNS[side],
+        )
+        for side in sides
+    )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def scope_limit(name: str, checkpoint: str, cutoff: str) -> tuple[str, str]:
@@ -47,18 +72,15 @@ def in_scope(name: str) -> str:
 
     Without an audit column all rows are; with an unknown one, or a null value, none is.
     """
-    return f"""coalesce(CASE
-        WHEN audit_column IS NULL THEN true
-        WHEN {_NUMBERED} THEN changed_ymd <= {name}_last_number
-        ELSE audit_time <= {name}_last_time
-    END, false)"""
+    within = f"IF(by_number, changed_ymd <= {name}_last_number, audit_time <= {name}_last_time)"
+    return f"(unlimited OR coalesce({within}, false))"
 
 
 class ListedRows:
-    """Joins stacked rows, batch or streaming, to the listed tables that read them.
+    """Joins stacked rows, batch or streaming, to every listed table that reads them.
 
     Callers name the expressions they need, and only the columns behind those are read. They can
-    use the row's columns, the manifest's columns and:
+    use the columns of ``stored_rows``, those of the manifest, and:
 
     * ``is_source``;
     * ``from_origin`` and ``not_deleted``: whether the row passes each replica filter;
@@ -81,45 +103,86 @@ class ListedRows:
         self._read = read
         self._audit_times = audit_times
         self._audit_expression = audit_expression
-        self._lookup = manifest.with_columns(
-            *scope_limit("source", "checkpoint_value", "source_cutoff"),
-            *scope_limit("target", "checkpoint_value", "target_cutoff"),
-        )
+        self._replica_sides = list(filter(manifest.uses, REPLICA_SIDES)) or REPLICA_SIDES
 
     def source(self, *columns: str) -> DataFrame:
         """The source rows."""
-        return self._side(Side.SOURCE, columns, live_only=False)
+        return self._select([Side.SOURCE], columns, live_only=False)
 
     def target(self, *columns: str, live_only: bool = True) -> DataFrame:
         """The replica rows; by default only those that pass the origin and delete filters."""
-        sides = [side for side in REPLICA_SIDES if self.manifest.uses(side)] or REPLICA_SIDES
-        return reduce(DataFrame.unionByName, (self._side(s, columns, live_only) for s in sides))
+        return self._select(self._replica_sides, columns, live_only)
 
     def both(self, *columns: str, live_only: bool = True) -> DataFrame:
         """Source and replica rows together, so that one aggregation compares them, not a join."""
-        return self.source(*columns).unionByName(self.target(*columns, live_only=live_only))
-
-    def _side(self, side: Side, columns: Sequence[str], live_only: bool) -> DataFrame:
-        rows = self._lookup.match(self._read(side), side)
-        derived = [f"{side is Side.SOURCE} AS is_source", *_SIDE_COLUMNS[side]]
+        return self._select([Side.SOURCE, *self._replica_sides], columns, live_only)
+
+    def _select(self, sides: Sequence[Side], columns: Sequence[str], live_only: bool) -> DataFrame:
+        rows = self._matched(sides)
+        derived = [
+            f"any_origin OR {scopes.from_origin('dsn', 'origin')} AS from_origin",
+            f"any_marker OR {scopes.not_deleted('delete_marker')} AS not_deleted",
+        ]
         if self._audit_times:
-            rows = self._with_audit_time(rows, side)
-            derived.append(f"{in_scope('source' if side is Side.SOURCE else 'target')} AS in_scope")
+            rows = self._with_audit_time(rows)
+            derived.append(f"{in_scope('own')} AS in_scope")
         rows = rows.selectExpr("*", *derived)
-        if live_only and side is Side.DATABASE:
+        if live_only and Side.DATABASE in sides:
             rows = rows.where("from_origin AND not_deleted")
         return rows.selectExpr(*columns)
 
-    def _with_audit_time(self, rows: DataFrame, side: Side) -> DataFrame:
-        in_lake = side is Side.LAKE
+    def _matched(self, sides: Sequence[Side]) -> DataFrame:
+        rows = stored_rows(lambda side: self.manifest.narrow(self._read(side), side), sides)
+        readers = self._readers({side is Side.SOURCE for side in sides})
+        # Looking up one number takes half the time of looking up two names. The names are still
+        # compared; the coalesce only keeps Catalyst from making them part of the join key.
+        same_table = """stored_hash = listed_hash
+            AND coalesce(stored_schema = listed_schema AND stored_table = listed_table, false)"""
+        if self.manifest.is_small:
+            return rows.join(F.broadcast(readers), F.expr(same_table))
+        salted = readers.selectExpr("*", f"explode(sequence(0, {SALT_BUCKETS - 1})) AS salt")
+        same_salt = f"salt = pmod(hash(row_id, updated_at, updated_text), {SALT_BUCKETS})"
+        return rows.join(salted.hint("merge"), F.expr(f"{same_table} AND {same_salt}"))
+
+    def _readers(self, roles: set[bool]) -> DataFrame:
+        """A row per listed table and role, holding all that need not be worked out per row."""
+        target_hashes = " ".join(
+            f"WHEN target_side = '{side}' THEN {_name_hash(side, 'target_schema', 'target_table')}"
+            for side in REPLICA_SIDES
+        )
+        source_hash = _name_hash(Side.SOURCE, "source_schema", "table_name")
+        cutoff = "IF(is_source, source_cutoff, target_cutoff)"
+        each_role = f"explode(array({', '.join(map(str, sorted(roles)))})) AS is_source"
+        return self.manifest.tables.selectExpr("*", each_role).selectExpr(
+            "*",
+            f"CASE WHEN is_source THEN {source_hash} {target_hashes} END AS listed_hash",
+            "IF(is_source, source_schema, target_schema) AS listed_schema",
+            "IF(is_source, table_name, target_table) AS listed_table",
+            "is_source OR NOT origin_filter AS any_origin",
+            "is_source OR delete_column IS NULL AS any_marker",
+            "audit_column IS NULL AS unlimited",
+            "audit_field <=> 'created_at' AS by_creation",
+            "audit_field <=> 'updated_at' AS by_update",
+            "audit_field <=> 'changed_ymd' AS by_number",
+            f"{cutoff} AS cutoff",
+            *scope_limit("own", "checkpoint_value", cutoff),
+        )
+
+    def _with_audit_time(self, rows: DataFrame) -> DataFrame:
         if self._audit_expression is None:
-            time = times.parse_time_text(_TIME_VALUE) if in_lake else _TIME_VALUE
-            value = f"IF({_NUMBERED}, {times.parse_day_number('changed_ymd')}, {time})"
+            chosen = "CASE WHEN by_update THEN updated_{0} WHEN by_creation THEN created_{0} END"
+            time = f"coalesce({chosen.format('at')}, {times.parse_time_text(chosen.format('text'))})"
+            value = f"IF(by_number, {times.parse_day_number('changed_ymd')}, {time})"
         else:
+            as_times = (
+                f"coalesce({event}_at, {times.parse_time_text(f'{event}_text')}) AS {event}_at"
+                for event in ("created", "updated")
+            )
+            rows = rows.selectExpr("* EXCEPT (created_at, updated_at)", *as_times)
             value = f"CAST({self._audit_expression} AS TIMESTAMP_NTZ)"
-            if in_lake:
-                parsed = (f"{times.parse_time_text(c)} AS {c}" for c in ("created_at", "updated_at"))
-                rows = rows.selectExpr("* EXCEPT (created_at, updated_at)", *parsed)
-        # Catalyst copies a projected expression into every filter on it, but not a generated one.
-        # Parsing text is the dearest step per row, so it goes through a one-element generator.
-        return rows.selectExpr("*", f"{f'explode(array({value}))' if in_lake else value} AS audit_time")
+        return rows.selectExpr("*", f"{computed_once(value)} AS audit_time")
+
+
+def _name_hash(side: Side, schema: str, table: str) -> str:
+    """A hash of a table's names. Equal names on different sides never share one."""
+    return f"(xxhash64({schema}, {table}) ^ {list(Side).index(side)})"

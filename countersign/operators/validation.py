@@ -1,6 +1,7 @@
 """What can be wrong with the settings, as conditions on resolved projects and tables."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from countersign.operators.resolve import DATABASE_TARGETS, LAKE_TARGET, SOURCE_
 logger = logging.getLogger(__name__)
 
 PROJECT_PROBLEMS = {
-    "UNKNOWN_DB_TYPE": f"db_type IS NULL OR NOT {one_of('upper(db_type)', SOURCE_SYSTEMS)}",
+    "UNKNOWN_DB_TYPE": f"db_type IS NULL OR NOT {one_of('source_system', SOURCE_SYSTEMS)}",
     "ORIGIN_UNSET": "origin_filter AND origin IS NULL",
 }
 ROUTE_PROBLEMS = {
@@ -27,11 +28,14 @@ def findings(rows: DataFrame, table_name: str, problems: Mapping[str, str]) -> D
     )
 
 
-def warn_about_settings(manifest: Manifest) -> None:
-    """Log the settings that a run accepts but that probably do not mean what their owner wants."""
-    judged = manifest.with_columns(f"{_holding(PROJECT_PROBLEMS | ROUTE_PROBLEMS)} AS problems")
-    for table in judged.entries("size(problems) > 0"):
-        logger.warning("%s, table %s: %s", table.task_name, table.table_name, table.problems)
+def validated_manifest(tables: DataFrame) -> Manifest:
+    """Pin resolved tables, and log the settings that a run accepts but that look like mistakes."""
+    problems = _holding(PROJECT_PROBLEMS | ROUTE_PROBLEMS)
+    manifest = Manifest.pin(tables.selectExpr("*", f"{problems} AS problems"))
+    found = Counter((t.task_name, problem) for t in manifest.entries() for problem in t.problems)
+    for (task_name, problem), affected in sorted(found.items()):
+        logger.warning("project %s: %s affects %d of its tables", task_name, problem, affected)
+    return manifest
 
 
 def _holding(problems: Mapping[str, str]) -> str:

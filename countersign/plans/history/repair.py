@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from countersign.functions.expressions import exprs
-from countersign.functions.verdicts import DIFF_COUNT, JOB_STATUS, RECON_STATUS
+from countersign.functions.verdicts import DIFF_COUNT, JOB_STATUS, RECON_STATUS, VERDICT
 from countersign.operators.history import (
+    CHECK_GROUPING,
     CHECK_KEY,
     PRECEDENCE,
     PROJECT,
@@ -14,11 +15,11 @@ from countersign.operators.history import (
     past_runs,
 )
 from countersign.operators.resolve import project_settings
-from countersign.plans.runs.scheduled import VERDICT, estate_state
 from countersign.sources.estate import Estate
 from countersign.sources.schemas import AUDIT, CONTROL, INT
 from countersign.stores.append_once import ParquetLog, require_columns
 from countersign.stores.scratch import materialize, scratch_folder
+from countersign.stores.state import estate_state
 from countersign.stores.versioned import publish
 
 DELIVERED_AUDIT = StructType([*AUDIT, StructField("delivery_no", INT)])
@@ -54,7 +55,7 @@ def regrade_audit_history(spark: SparkSession, data_dir: str, work_dir: str | No
     held = f"max_by(struct({kept}, nullif(remark, 'NULL') AS remark), struct({PRECEDENCE})) AS held"
     checks = (
         check_records(audit)
-        .groupBy(CHECK_KEY)
+        .groupBy(CHECK_GROUPING)
         .agg(*exprs(held, "count(*) AS copies"))
         .select(*CHECK_KEY, "copies", "held.*")
         .selectExpr("*", DIFF_COUNT, JOB_STATUS, RECON_STATUS)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
 from countersign.functions.scopes import DateWindow
+from countersign.functions.verdicts import VERDICT
 from countersign.operators.manifest import TABLE_KEY
 from countersign.operators.separate import SeparateCounter
 from countersign.plans.runs.run import Run, reconcile_to_checkpoint, reconcile_window
-from countersign.plans.runs.scheduled import VERDICT
 from countersign.sources.project_folder import ProjectFolder
 from countersign.stores.state import State
 

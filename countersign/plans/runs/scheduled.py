@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countersign.defaults import RUN_TIME, STEP_MINS
 from countersign.functions.expressions import one_of
 from countersign.functions.scopes import DateWindow
+from countersign.functions.verdicts import VERDICT
 from countersign.operators.counts import StackedCounter
 from countersign.operators.history import latest_checks, past_checks
 from countersign.operators.manifest import TABLE_KEY, Manifest
@@ -22,18 +23,11 @@ from countersign.plans.runs.run import Run, reconcile_to_checkpoint, reconcile_w
 from countersign.sources.estate import Estate
 from countersign.sources.schemas import AUDIT
 from countersign.stores.scratch import scratch_folder
-from countersign.stores.state import FolderState
+from countersign.stores.state import FolderState, estate_state
 
-VERDICT = ("source_count", "target_count", "diff_count", "job_status", "recon_status")
 THREE_RUNS = tuple(RUN_TIME + timedelta(minutes=nth * STEP_MINS) for nth in range(3))
 
 
-def estate_state(estate: Estate, work_dir: str | None) -> FolderState:
-    """The state in ``work_dir``, whose control table starts out as the estate's."""
-    folder = work_dir or scratch_folder(estate.spark, "state")
-    return FolderState(estate.spark, folder, estate.table("recon_control"))
-
-
 def estate_run(estate: Estate, run_time: datetime, work_dir: str | None) -> Run:
     """A run that counts the estate's stacked rows and keeps its state in ``work_dir``."""
     return Run(StackedCounter(estate), estate_state(estate, work_dir), run_time)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countersign.functions.expressions import exprs
 from countersign.functions.scopes import Cutoff
 from countersign.operators.manifest import TABLE_KEY, TIMED, load_checkpointed_manifest
-from countersign.operators.rows import ListedRows, in_scope
+from countersign.operators.rows import ListedRows, in_scope, scope_limit
 from countersign.sources.estate import Estate
 from countersign.sources.schemas import Side
 
@@ -43,6 +43,7 @@ def lake_cutoff_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lake verdicts that would change if the lake used its source's cutoff rule."""
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate, f"{TIMED} AND target_side = '{Side.LAKE}'")
+    manifest = manifest.with_columns(*scope_limit("source", "checkpoint_value", "source_cutoff"))
     counts = (
         ListedRows(manifest, estate.rows)
         .both("table_id", "is_source", "in_scope", f"{in_scope('source')} AS by_source_rule")

@@ -65,7 +65,12 @@ def quarantine_bad_audit_values(
 ) -> DataFrame:
     """Store, whole, the rows whose audit value is missing, malformed or after ``run_time``."""
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "quarantine")
-    branches = " ".join(f"WHEN '{field}' THEN string({field})" for field in AUDIT_FIELDS)
+    as_text = {
+        "created_at": "coalesce(created_text, string(created_at))",
+        "updated_at": "coalesce(updated_text, string(updated_at))",
+        "changed_ymd": "string(changed_ymd)",
+    }
+    branches = " ".join(f"WHEN '{field}' THEN {text}" for field, text in as_text.items())
     stored_value = f"CASE audit_field {branches} END"
     rows = ListedRows(load_manifest(estate, TIMED), estate.rows).both(
         *TABLE_KEY,
@@ -80,9 +85,7 @@ def quarantine_bad_audit_values(
         "row_id",
         "stored_schema",
         "stored_table",
-        "string(created_at) AS created_at",
-        "string(updated_at) AS updated_at",
-        "changed_ymd",
+        *(f"{text} AS {field}" for field, text in as_text.items()),
         "dsn",
         "delete_marker",
         "loaded_at",

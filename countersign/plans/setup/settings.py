@@ -9,6 +9,7 @@ from countersign.operators.resolve import project_settings, resolve_tables, with
 from countersign.operators.validation import PROJECT_PROBLEMS, ROUTE_PROBLEMS, findings
 from countersign.sources.estate import Estate
 from countersign.stores.scratch import scratch_folder
+from countersign.stores.state import current_control
 from countersign.stores.versioned import publish
 
 
@@ -61,7 +62,7 @@ def validate_project_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     named_lines = settings.table_lists.where(f"{setting('table_name')} IS NOT NULL")
     project_facts = projects.join(named_lines.groupBy("task_name").count(), "task_name", "left").join(
-        estate.table("recon_control").select("task_name", "last_upd_value"), "task_name", "left"
+        current_control(estate).select("task_name", "last_upd_value"), "task_name", "left"
     )
     project_problems = {
         "NO_CHECKPOINT": "last_upd_value IS NULL",

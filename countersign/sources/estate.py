@@ -4,9 +4,13 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countersign.sources import files
 from countersign.sources.schemas import ROW_TABLES, TABLES, Side
 from countersign.sources.settings import Settings
 
+# Each run appends a subfolder to the audit log, beside whatever files the log began with.
+_READ_OPTIONS = {"recon_audit": {"recursiveFileLookup": "true"}}
+
 
 @dataclass(frozen=True)
 class Estate:
@@ -22,7 +26,8 @@ class Estate:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``schemas.TABLES``."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read.schema(TABLES[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet", **_READ_OPTIONS.get(name, {}))
 
     def settings(self) -> Settings:
         """The settings of all projects."""
@@ -43,12 +48,15 @@ class Feed:
 
     def table(self, name: str) -> DataFrame:
         """A stream of the files of one table, each read once."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        # A file stream skips files much older than the newest one seen, unless told otherwise.
+        options = {"maxFileAge": "36500d", **_READ_OPTIONS.get(name, {})}
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream refuses the plain path of a single file, but takes a pattern for it.
-        # It also skips files much older than the newest one seen, unless told otherwise.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
+            options["maxFilesPerTrigger"] = self.files_per_batch
+        path = f"{self.folder}/{name}.parquet"
+        if files.is_file(self.spark, path):
+            # It also refuses the plain path of a single file, but takes a pattern for it.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(TABLES[name]).options(**options).parquet(path)
 
     def rows(self, side: Side) -> DataFrame:
         """A stream of the stacked business rows of one side."""

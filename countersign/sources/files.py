@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder is not there."""
     file_system, location = _resolve(spark, folder)

@@ -6,6 +6,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countersign.errors import SetupError
 from countersign.functions.expressions import literal
 from countersign.functions.record_ids import stamp
 from countersign.sources.jdbc import Database
@@ -69,6 +70,15 @@ class ParquetControl:
         )
         self.table.publish(moved, stamp(run_time))
 
+    def enrol(self, project: str, checkpoint: datetime) -> None:
+        """Give a project its first checkpoint. One that has a checkpoint already is refused."""
+        current, own = self.read(), f"task_name = {literal(project)}"
+        if not current.where(f"{own} AND last_upd_value IS NOT NULL").isEmpty():
+            raise SetupError(f"project {project} has a checkpoint already")
+        row = {"task_name": project, "last_upd_value": checkpoint}
+        added = local_frame(current.sparkSession, CONTROL, [row])
+        self.table.publish(current.where(f"NOT ({own})").unionByName(added), "enrolled")
+
     def _read(self, version: Version | None) -> DataFrame:
         return self._initial if version is None else self.table.read(version)
 

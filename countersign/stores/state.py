@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.expressions import literal
 from countersign.functions.record_ids import stamp
+from countersign.sources.estate import Estate
 from countersign.sources.jdbc import Database
 from countersign.sources.schemas import AUDIT, SNAPSHOT
 from countersign.stores.append_once import AppendOnceTable, DatabaseLog, ParquetLog
 from countersign.stores.control import ControlTable, DatabaseControl, ParquetControl
+from countersign.stores.scratch import scratch_folder
 
 SNAPSHOT_KEY = ("run_id", "table_name", "side")
 # Project "a" with table "b_c" and project "a_b" with table "c" share a record id.
@@ -66,6 +68,22 @@ class DatabaseState:
         return DatabaseLog(self._database, self._audit_table, AUDIT, AUDIT_KEY, part)
 
 
+def current_control(estate: Estate) -> DataFrame:
+    """An estate's control table, with the moves of any runs that keep their state in its folder."""
+    return estate_state(estate, estate.folder).control.read()
+
+
+def estate_state(estate: Estate, work_dir: str | None) -> FolderState:
+    """The state in ``work_dir``, whose control table starts out as the estate's.
+
+    With the estate's own folder as ``work_dir``, all other jobs see what the runs store.
+    """
+    if work_dir == estate.folder:
+        return FolderState(estate.spark, work_dir, estate.table("recon_control"))
+    folder = work_dir or scratch_folder(estate.spark, "state")
+    return FolderState(estate.spark, folder, current_control(estate))
+
+
 def _snapshot_log(spark: SparkSession, folder: str, run_time: datetime) -> ParquetLog:
     own_folder = f"{folder}/count_snapshots.parquet/run={stamp(run_time)}"
     return ParquetLog(spark, own_folder, SNAPSHOT, SNAPSHOT_KEY)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from countersign.defaults import RUN_TIME
 from countersign.functions.expressions import exprs
 from countersign.functions.times import EARLIEST, MINUTES_PER_DAY, plus_minutes, whole_steps
+from countersign.operators.rows import stored_rows
 from countersign.sources.estate import Feed
-from countersign.sources.schemas import Side
+from countersign.sources.schemas import REPLICA_SIDES
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable
 from countersign.streaming.monitor import Monitor, now_or, on_changes
@@ -97,14 +98,8 @@ def stream_load_stalls(
 
 
 def _replica_rows(feed: Feed) -> DataFrame:
-    database = feed.rows(Side.DATABASE).selectExpr(f"'{Side.DATABASE}' AS side", "*")
-    lake = feed.rows(Side.LAKE).selectExpr(
-        f"'{Side.LAKE}' AS side",
-        "* EXCEPT (created_at, updated_at)",
-        "created_at AS created_text",
-        "updated_at AS updated_text",
-    )
-    return database.unionByName(lake, allowMissingColumns=True)
+    names = {"stored_schema": "schema_name", "stored_table": "table_name"}
+    return stored_rows(feed.rows, REPLICA_SIDES).withColumnsRenamed(names)
 
 
 def _stalls(slots: DataFrame, now: str, silence_mins: int) -> DataFrame:
