@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The dollar sign is escaped because Spark expands ${name} even inside a string literal.
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
@@ -18,6 +19,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def casts(schema: StructType) -> list[str]:
+    """Expressions that pick the columns of ``schema`` and give them its types."""
+    return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+
+
 def literal(value: str | int | float | date | datetime) -> str:
     """A typed literal. A ``datetime`` is a wall-clock time, whatever the session's zone."""
     if isinstance(value, str):

@@ -112,6 +112,10 @@ SNAPSHOT = schema(
     error=TEXT,
 )
 
+SNAPSHOT_KEY = ["run_id", "table_name", "side"]
+# Project "a" with table "b_c" and project "a_b" with table "c" share a record id.
+AUDIT_KEY = ["recon_id", "source_table"]
+
 TABLES = {
     "source_rows": _business_rows(TIME),
     "db_target_rows": _business_rows(TIME, dsn=TEXT, delete_marker=TEXT, loaded_at=TIME),

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from countersign.errors import SchemaMismatchError
+from countersign.functions.expressions import casts
 from countersign.sources import files
 from countersign.sources.jdbc import Database
 from countersign.sources.local import local_frame
+from countersign.stores.scratch import materialize
 
 
 class AppendOnceTable(ABC):
@@ -29,7 +31,7 @@ class AppendOnceTable(ABC):
 
     @abstractmethod
     def exists(self) -> bool:
-        """Whether the table has been created, and so may hold rows."""
+        """False if the table is known to hold no rows."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -75,16 +77,19 @@ class DatabaseLog(AppendOnceTable):
         self._part = part
 
     def exists(self) -> bool:
-        return True
+        return not self._stored().isEmpty()
 
     def read(self) -> DataFrame:
-        stored = self._database.read(self._table).toDF(*self.schema.names)
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return stored.selectExpr(*typed).where(self._part)
+        """A copy of the rows, so that what is built on them does not query the database again."""
+        return materialize(self._stored(), "database-rows")
 
     def _write(self, rows: DataFrame) -> None:
         self._database.append(rows.toDF(*self._database.read(self._table).columns), self._table)
 
+    def _stored(self) -> DataFrame:
+        named = self._database.read(self._table).toDF(*self.schema.names)
+        return named.selectExpr(*casts(self.schema)).where(self._part)
+
 
 def require_columns(rows: DataFrame, schema: StructType) -> None:
     """Refuse rows whose column names or types differ from ``schema``; their order is free."""

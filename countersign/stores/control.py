@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
-from countersign.functions.expressions import literal
+from countersign.functions.expressions import casts, literal
 from countersign.functions.record_ids import stamp
 from countersign.sources.jdbc import Database
 from countersign.sources.local import local_frame
@@ -91,18 +91,17 @@ class DatabaseControl:
         self._table = table
 
     def read(self) -> DataFrame:
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in CONTROL)
-        return self._database.read(self._table).selectExpr(*typed)
+        return self._database.read(self._table).selectExpr(*casts(CONTROL))
 
     def read_for_run(self, run_time: datetime) -> DataFrame:
-        """The current table; ``commit`` recognises a finished run by its ``recon_datetime``."""
+        """The current table; ``commit`` skips the rows that this run or a later one has moved."""
         return self.read()
 
     def commit(self, moves: DataFrame, run_time: datetime) -> None:
         statement = (
             f"UPDATE {self._table} SET last_upd_value = ?, recon_datetime = ?,"
             " source_db_type = ?, audit_col_type = ? WHERE task_name = ? AND last_upd_value = ?"
-            " AND (recon_datetime IS NULL OR recon_datetime <> ?)"
+            " AND (recon_datetime IS NULL OR recon_datetime < ?)"
         )
         now = literal(run_time)
         values = ("next_checkpoint", now, "db_type", "audit_col_type")

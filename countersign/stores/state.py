@@ -9,15 +9,11 @@ from countersign.functions.expressions import literal
 from countersign.functions.record_ids import stamp
 from countersign.sources.estate import Estate
 from countersign.sources.jdbc import Database
-from countersign.sources.schemas import AUDIT, SNAPSHOT
+from countersign.sources.schemas import AUDIT, AUDIT_KEY, SNAPSHOT, SNAPSHOT_KEY
 from countersign.stores.append_once import AppendOnceTable, DatabaseLog, ParquetLog
 from countersign.stores.control import ControlTable, DatabaseControl, ParquetControl
 from countersign.stores.scratch import scratch_folder
 
-SNAPSHOT_KEY = ("run_id", "table_name", "side")
-# Project "a" with table "b_c" and project "a_b" with table "c" share a record id.
-AUDIT_KEY = ("recon_id", "source_table")
-
 
 class State(Protocol):
     """Gives a run its own part of each log, so that a restart never reads the whole history."""

@@ -42,3 +42,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"surplus: {surplus[:4]}, missing: {missing[:4]}"
     return actual.num_rows
+
+
+def stored_files(folder: str) -> set[Path]:
+    """Everything under a folder, to show that a repeated job wrote nothing."""
+    return set(Path(folder).rglob("*"))

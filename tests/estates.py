@@ -36,7 +36,10 @@ class SmallEstate:
     def add(self, name: str, rows: Iterable[Mapping]) -> None:
         """Add rows to any table; the columns left out are null."""
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
-        pq.write_table(table, f"{self.folder}/{name}.parquet/part-{next(self._numbers):04d}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        hidden = Path(self.folder, f"{name}.parquet", ".arriving")
+        pq.write_table(table, hidden)
+        hidden.rename(hidden.with_name(f"part-{next(self._numbers):04d}.parquet"))
 
     def project(
         self,
@@ -45,7 +48,7 @@ class SmallEstate:
         checkpoint: datetime | None = CHECKPOINT,
         **settings: object,
     ) -> None:
-        """Add a project that lists ``tables``, each with its audit column."""
+        """Add a project that lists ``tables``, each with its audit column, and catalog them."""
         self.add("recon_projects", [{"task_name": name, **_DEFAULT_SETTINGS, **settings}])
         self.add("recon_control", [{"task_name": name, "last_upd_value": checkpoint}])
         lines = [
@@ -54,6 +57,9 @@ class SmallEstate:
         ]
         self.add("table_lists", lines)
         self.add("audit_column_map", lines)
+        schemas = {"SOURCE": "live", "DATABASE": "copy", "LAKE": "lake_RAW"}
+        entries = itertools.product(schemas, tables)
+        self.add("table_catalog", ({"side": s, "schema_name": schemas[s], "table_name": t} for s, t in entries))
 
     def source(self, table: str, *times: datetime | None, **columns: object) -> None:
         """Add a source row per ``updated_at`` time, with keys from 1 on."""
