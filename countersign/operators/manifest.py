@@ -91,7 +91,7 @@ class Manifest:
 
     def label(self, figures: DataFrame) -> DataFrame:
         """Give any number of rows keyed by ``table_id`` their table's columns."""
-        return figures.join(self._per_table(self.tables), "table_id")
+        return figures.join(self._per_table(self.tables), "table_id", "left")
 
     def complete(self, figures: DataFrame) -> DataFrame:
         """Every table with its one row of ``figures``; where that is missing, counts are 0."""

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
 from countersign.functions.expressions import exprs
+from countersign.functions.sketches import MERGE_LANE
 from countersign.operators.manifest import TABLE_KEY, load_manifest
 from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate
 
 # 2^14 registers give a standard error of 0.8 percent in 8 KB; small sets are counted exactly.
 SKETCH_BITS = 14
-# A table's sketches are merged in up to this many groups before they meet in one task.
-MERGE_LANES = 256
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = (
         ListedRows(manifest, estate.rows, audit_times=False)
         .both("table_id", "is_source", "row_id")
-        .groupBy("table_id", "is_source", *exprs(f"spark_partition_id() % {MERGE_LANES} AS lane"))
+        .groupBy("table_id", "is_source", *exprs(MERGE_LANE))
         .agg(*exprs("count(*) AS size", f"hll_sketch_agg(row_id, {SKETCH_BITS}) AS keys"))
         .groupBy("table_id")
         .agg(

@@ -1,50 +1,67 @@
-"""Estimates that need a quantile, taken from mergeable summaries instead of a sort."""
+"""Estimates that need a quantile, taken from mergeable KLL sketches instead of a sort."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
 from countersign.functions.expressions import exprs, literal
-from countersign.functions.times import seconds_between
+from countersign.functions.sketches import MERGE_LANE
+from countersign.functions.times import EPOCH, MICROSECOND, micros_between
 from countersign.operators.counts import SIDE_COUNTS
-from countersign.operators.manifest import TABLE_KEY, TIMED, Manifest, load_manifest
-from countersign.operators.rows import ListedRows, RowReader
+from countersign.operators.manifest import TABLE_KEY, TIMED, load_manifest
+from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate
 
-# An estimate's rank is off by at most the number of values divided by this.
-RANK_ACCURACY = 2000
+# Groups up to this size are exact. Beyond it, a rank is off by about 0.1 percent of the size.
+SKETCH_SIZE = 2000
 
-# The summaries hold times as doubles, which outside these years cannot tell microseconds apart.
-EXACT_YEARS = (1686, 2254)
 
+def approx_quantiles(rows: DataFrame, key: list[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Per key, the ``size``, ``largest`` and estimated ``quantiles`` of a bigint that is never null.
 
-def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail delays from a row's update to its arrival, by project and route."""
-    estate = Estate(spark, data_dir)
+    Each quantile is one of the group's own values.
+    """
+    ranks = f"array({', '.join(map(literal, shares))})"
     return (
-        ListedRows(load_manifest(estate), estate.rows, audit_expression="updated_at")
-        .target("task_name", "route", "audit_time", "loaded_at")
-        .where("audit_time <= loaded_at")
-        .selectExpr("task_name", "route", f"{seconds_between('audit_time', 'loaded_at')} AS lag")
-        .groupBy("task_name", "route")
+        rows.groupBy(*key, *exprs(MERGE_LANE))
         .agg(
             *exprs(
-                "count(*) AS lag_rows",
-                f"percentile_approx(lag, array(0.5D, 0.95D, 0.99D), {RANK_ACCURACY}) AS quantiles",
-                "max(lag) AS max_seconds",
+                "count(*) AS size",
+                f"max({value}) AS largest",
+                f"kll_sketch_agg_bigint({value}, {SKETCH_SIZE}) AS sketch",
             )
         )
-        .selectExpr(
-            "task_name",
-            "route",
-            "lag_rows",
-            "quantiles[0] AS p50_seconds",
-            "quantiles[1] AS p95_seconds",
-            "quantiles[2] AS p99_seconds",
-            "max_seconds",
+        .groupBy(key)
+        .agg(
+            *exprs(
+                "sum(size) AS size",
+                "max(largest) AS largest",
+                f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch), {ranks}) AS quantiles",
+            )
         )
     )
 
 
+def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and tail delays from a row's update to its arrival, by project and route."""
+    estate, key = Estate(spark, data_dir), ["task_name", "route"]
+    lags = (
+        ListedRows(load_manifest(estate), estate.rows, audit_expression="updated_at")
+        .target(*key, "audit_time", "loaded_at")
+        .where("audit_time <= loaded_at")
+        .selectExpr(*key, f"{micros_between('audit_time', 'loaded_at')} AS lag")
+    )
+    return approx_quantiles(lags, key, "lag", [0.5, 0.95, 0.99]).selectExpr(
+        *key,
+        "size AS lag_rows",
+        "quantiles[0] / 1000000 AS p50_seconds",
+        "quantiles[1] / 1000000 AS p95_seconds",
+        "quantiles[2] / 1000000 AS p99_seconds",
+        "largest / 1000000 AS max_seconds",
+    )
+
+
 def plan_balanced_windows(spark: SparkSession, data_dir: str, windows: int = 8) -> DataFrame:
     """Cut each timed table into time windows of about equal size, and count both sides in them.
 
@@ -54,7 +71,9 @@ def plan_balanced_windows(spark: SparkSession, data_dir: str, windows: int = 8)
     if windows < 2:
         raise SetupError("windows must be at least 2")
     estate = Estate(spark, data_dir)
-    manifest = _with_bounds(load_manifest(estate, TIMED), estate.rows, windows)
+    manifest = load_manifest(estate, TIMED)
+    # The sketches are randomised, so the bounds are pinned before anything is counted by them.
+    manifest = manifest.with_figures(_bounds(ListedRows(manifest, estate.rows), windows))
     window_no = " + ".join(["1", *(f"int(audit_time > bounds[{i}])" for i in range(windows - 1))])
     counts = (
         ListedRows(manifest, estate.rows)
@@ -77,30 +96,14 @@ def plan_balanced_windows(spark: SparkSession, data_dir: str, windows: int = 8)
     )
 
 
-def _with_bounds(manifest: Manifest, read: RowReader, windows: int) -> Manifest:
-    """Add ``bounds``, the inner window bounds, each one of the table's own source times.
-
-    They are pinned, because a second evaluation could merge the summaries in another order.
-    """
-    shares = ", ".join(literal(nth / windows) for nth in range(1, windows))
-    estimated = manifest.with_figures(
-        ListedRows(manifest, read)
-        .source("table_id", "audit_time")
-        .groupBy("table_id")
-        .agg(*exprs(f"percentile_approx(audit_time, array({shares}), {RANK_ACCURACY}) AS bounds"))
-    )
-    rounded = "exists(bounds, bound -> year(bound) NOT BETWEEN {} AND {})".format(*EXACT_YEARS)
-    if estimated.tables.where(rounded).isEmpty():
-        return estimated
-    # A placeholder such as 9999-12-31 23:59:59.999999 was rounded: move to the nearest real time.
-    nearest = (
-        f"min_by(audit_time, struct(abs(audit_time - bounds[{i}]), audit_time))"
-        for i in range(windows - 1)
-    )
-    return manifest.with_figures(
-        ListedRows(estimated, read)
-        .source("table_id", "audit_time", "bounds")
+def _bounds(rows: ListedRows, windows: int) -> DataFrame:
+    """Each table's inner window bounds, which are among its own source times."""
+    times = (
+        rows.source("table_id", "audit_time")
         .where("audit_time IS NOT NULL")
-        .groupBy("table_id")
-        .agg(*exprs(f"array({', '.join(nearest)}) AS bounds"))
+        .selectExpr("table_id", f"{micros_between(EPOCH, 'audit_time')} AS micros")
+    )
+    shares = [nth / windows for nth in range(1, windows)]
+    return approx_quantiles(times, ["table_id"], "micros", shares).selectExpr(
+        "table_id", f"transform(quantiles, micros -> {EPOCH} + micros * {MICROSECOND}) AS bounds"
     )

@@ -78,7 +78,8 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     Runs are numbered within their project, and a table skipped the numbers between those of two
     of its consecutive checks. Tables are never paired with all the runs of their project.
     """
-    checks = past_checks(Estate(spark, data_dir).table("recon_audit")).select(CHECK_KEY)
+    checks = past_checks(Estate(spark, data_dir).table("recon_audit"))
+    checks = materialize(checks.select(CHECK_KEY), "checks")
     sizes = checks.groupBy(RUN_KEY).agg(*exprs("count(*) AS recorded_tables"))
     runs = materialize(look_back(sizes, ["task_name"], "job_started_at", {"run_no": "1"}), "runs")
     numbered = checks.join(runs.drop("recorded_tables"), RUN_KEY)

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A scan task keeps a sketch per table; beyond this many it would fall back to sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Successive runs and micro-batches repeat the same plans, and should not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,32 +64,39 @@ class ParquetLog(AppendOnceTable):
 
 
 class DatabaseLog(AppendOnceTable):
-    """The rows of an existing database table that satisfy ``part``, a filter the database runs.
+    """The rows of an existing database table whose ``time_column`` holds ``time``.
 
     Columns are matched by position, so the table may name them as it likes.
     """
 
     def __init__(
-        self, database: Database, table: str, schema: StructType, key: Sequence[str], part: str
+        self,
+        database: Database,
+        table: str,
+        schema: StructType,
+        key: Sequence[str],
+        time_column: str,
+        time: datetime,
     ) -> None:
         super().__init__(database.spark, schema, key)
         self._database = database
         self._table = table
-        self._part = part
+        self._columns = database.read(table).columns
+        if len(self._columns) != len(schema):
+            raise SchemaMismatchError(f"{table} has {len(self._columns)} columns, not {len(schema)}")
+        column = database.dialect.name(self._columns[schema.names.index(time_column)])
+        stored = database.read(table, where=f"{column} = {database.dialect.literal(time)}")
+        self._stored = stored.toDF(*schema.names).selectExpr(*casts(schema))
 
     def exists(self) -> bool:
-        return not self._stored().isEmpty()
+        return not self._stored.isEmpty()
 
     def read(self) -> DataFrame:
         """A copy of the rows, so that what is built on them does not query the database again."""
-        return materialize(self._stored(), "database-rows")
+        return materialize(self._stored, "database-rows")
 
     def _write(self, rows: DataFrame) -> None:
-        self._database.append(rows.toDF(*self._database.read(self._table).columns), self._table)
-
-    def _stored(self) -> DataFrame:
-        named = self._database.read(self._table).toDF(*self.schema.names)
-        return named.selectExpr(*casts(self.schema)).where(self._part)
+        self._database.append(rows.toDF(*self._columns), self._table)
 
 
 def require_columns(rows: DataFrame, schema: StructType) -> None:

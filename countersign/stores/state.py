@@ -5,7 +5,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import literal
 from countersign.functions.record_ids import stamp
 from countersign.sources.estate import Estate
 from countersign.sources.jdbc import Database
@@ -60,8 +59,7 @@ class DatabaseState:
         return _snapshot_log(self._database.spark, self._folder, run_time)
 
     def audit(self, run_time: datetime) -> AppendOnceTable:
-        part = f"job_started_at = {literal(run_time)}"
-        return DatabaseLog(self._database, self._audit_table, AUDIT, AUDIT_KEY, part)
+        return DatabaseLog(self._database, self._audit_table, AUDIT, AUDIT_KEY, "job_started_at", run_time)
 
 
 def current_control(estate: Estate) -> DataFrame:

@@ -52,6 +52,11 @@ def test_the_status_table_keeps_the_settings_it_started_with(spark, estate, work
     assert status() == {("orders", 1, "PASSED"): 1, ("idle", 0, "PASSED"): 1}
 
 
+def test_a_stream_without_listed_tables_runs_and_stores_nothing(spark, estate):
+    estate.both("orders", CHECKPOINT)
+    assert verdicts.stream_checkpoint_verdicts(spark, estate.folder).isEmpty()
+
+
 def test_the_slower_side_holds_intervals_open_and_closed_ones_are_final(spark, shop, work_dir):
     def counts(closed):
         return bag(closed.select("interval_end", "source_count", "target_count"))
