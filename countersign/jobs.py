@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from countersign.plans.estimates import keys, quantiles
-from countersign.plans.history import projects, repair, tables
-from countersign.plans.keys import mismatches, resend
+from countersign.plans.history import projects, tables, upkeep
+from countersign.plans.keys import contents, mismatches, repairs
 from countersign.plans.models import failures, volumes
 from countersign.plans.runs import checkpoints, scheduled, summary
 from countersign.plans.scope import cutoffs, other_scopes, replica_filters
@@ -50,9 +50,12 @@ _JOBS = (
     divergence.replica_freshness,
     mismatches.row_key_mismatches,
     mismatches.explain_count_difference,
-    resend.export_resend_rows,
-    repair.regrade_audit_history,
-    repair.restore_control_from_audit,
+    contents.reconcile_checksums,
+    contents.detect_clock_shifts,
+    repairs.export_resend_rows,
+    repairs.export_surplus_rows,
+    upkeep.regrade_audit_history,
+    upkeep.restore_control_from_audit,
     tables.latest_table_status,
     tables.failure_episodes,
     tables.shrinking_source_counts,

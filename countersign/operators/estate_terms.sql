@@ -64,10 +64,12 @@ listed AS (
         ON d.side = t.target_side AND d.schema_name = t.target_schema AND d.table_name = t.target_table
 ),
 stored_rows AS (
-    SELECT 'SOURCE' AS side, * REPLACE (created_at::VARCHAR AS created_at, updated_at::VARCHAR AS updated_at)
+    SELECT 'SOURCE' AS side,
+           * REPLACE (created_at::VARCHAR AS created_at, updated_at::VARCHAR AS updated_at)
     FROM source_rows
     UNION ALL BY NAME
-    SELECT 'DATABASE' AS side, * REPLACE (created_at::VARCHAR AS created_at, updated_at::VARCHAR AS updated_at)
+    SELECT 'DATABASE' AS side,
+           * REPLACE (created_at::VARCHAR AS created_at, updated_at::VARCHAR AS updated_at)
     FROM db_target_rows
     UNION ALL BY NAME
     SELECT 'LAKE' AS side, * FROM lake_rows

@@ -36,7 +36,7 @@ def look_back(
     # With a span that cannot be null, the join adds no filter to just one of the two branches.
     # They then share the shuffle that produced the rows, and the input is scanned once.
     spanned = rows.selectExpr("*", f"coalesce({whole_steps(EPOCH, time, span_mins)}, 0) AS span")
-    in_span = f"OVER (PARTITION BY {keys}, span ORDER BY {time} {_EARLIER})"
+    in_span = f"OVER (PARTITION BY span, {keys} ORDER BY {time} {_EARLIER})"
     local = spanned.selectExpr("*", *(f"{f} {in_span} AS local_{n}" for n, f in figures.items()))
 
     over_spans = f"OVER (PARTITION BY {keys} ORDER BY span {_EARLIER})"
@@ -48,7 +48,7 @@ def look_back(
         )
     )
 
-    return local.join(carried, [*series, "span"]).selectExpr(
+    return local.join(carried, ["span", *series]).selectExpr(
         *rows.columns,
         *(f"coalesce(local_{n}, 0) + coalesce(carried_{n}, 0) AS {n}" for n in sums or {}),
         *(f"greatest(local_{n}, carried_{n}) AS {n}" for n in maxima or {}),

@@ -1,8 +1,9 @@
-"""The source rows that would repair each replica."""
+"""What must be sent again to each replica, and what it holds too much of."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.expressions import exprs
+from countersign.operators.counts import SIDE_COUNTS
 from countersign.operators.manifest import TABLE_KEY, load_checkpointed_manifest
 from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate
@@ -47,6 +48,32 @@ def export_resend_rows(spark: SparkSession, data_dir: str, work_dir: str | None
     return export_by_project(rows_to_resend(rows), f"{work_dir}/resend_rows")
 
 
+def export_surplus_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Export, by project, the keys and audit times of which a replica counts more than its source.
+
+    ``keep_rows`` is how many the source has: some for a duplicate, none for a stale or orphaned row.
+    """
+    estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "export")
+    manifest = load_checkpointed_manifest(estate)
+    version = ["row_id", "audit_time"]
+    counts = (
+        ListedRows(manifest, estate.rows)
+        .both("table_id", *version, "is_source", "in_scope")
+        .where("in_scope")
+        .groupBy("table_id", *version)
+        .agg(*exprs(*SIDE_COUNTS))
+    )
+    surplus = manifest.label(counts.where("target_count > source_count")).selectExpr(
+        *TABLE_KEY,
+        "target_schema",
+        "target_table",
+        *version,
+        "target_count - source_count AS surplus_rows",
+        "source_count AS keep_rows",
+    )
+    return export_by_project(surplus, f"{work_dir}/surplus_rows")
+
+
 def _gaps(rows: ListedRows) -> DataFrame:
     """The versions of keys, and with ``whole_key`` the keys, that are wanted but not delivered."""
     version = ["table_id", "row_id", "audit_time"]

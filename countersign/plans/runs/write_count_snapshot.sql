@@ -14,7 +14,8 @@ SELECT 'RECON_' || task_name || '_20240401060000' AS run_id, task_name, table_na
            AS relation,
        coalesce(nullif(concat_ws(' AND ',
            audit_column || ' <= ' || last_value,
-           if(side = 'TARGET' AND origin_on, 'dsn = ' || coalesce('''' || dsn_condition || '''', 'NULL'), NULL),
+           if(side = 'TARGET' AND origin_on,
+              'dsn = ' || coalesce('''' || dsn_condition || '''', 'NULL'), NULL),
            if(side = 'TARGET' AND delete_on, delete_column_name || ' <> ''D''', NULL)), ''), 'all rows')
            AS predicate,
        if(side = 'SOURCE', source_count, target_count) AS row_count

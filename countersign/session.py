@@ -1,7 +1,9 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and sharing one among several small queries."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +22,16 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     """Start or join a session. The master and the cluster's size are left to ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs locally and not on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def side_by_side(spark: SparkSession, work: Callable[..., None], items: Iterable, at_once: int = 8) -> None:
+    """Call ``work`` on each item, several at a time and under the caller's job group and tags."""
+    with ThreadPoolExecutor(at_once) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    for call in calls:
+        call.result()

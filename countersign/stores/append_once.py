@@ -1,5 +1,6 @@
 """Append-only tables on which a retry is harmless."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import datetime
@@ -43,7 +44,11 @@ class AppendOnceTable(ABC):
 
 
 class ParquetLog(AppendOnceTable):
-    """An append-only folder of Parquet files."""
+    """An append-only folder of Parquet files.
+
+    Each append gets a subfolder. In a shared one, Spark's commit would also pick up the files that
+    a killed job left under ``_temporary``, and so store their rows twice.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, key: Sequence[str]
@@ -57,10 +62,10 @@ class ParquetLog(AppendOnceTable):
     def read(self) -> DataFrame:
         if not self.exists():
             return local_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+        return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder, mode="append")
+        rows.write.parquet(f"{self.folder}/append-{uuid.uuid4().hex}")
 
 
 class DatabaseLog(AppendOnceTable):
@@ -92,8 +97,11 @@ class DatabaseLog(AppendOnceTable):
         return not self._stored.isEmpty()
 
     def read(self) -> DataFrame:
-        """A copy of the rows, so that what is built on them does not query the database again."""
-        return materialize(self._stored, "database-rows")
+        """A copy of the rows, so that what is built on them does not query the database again.
+
+        An executor lost just after its commit has its rows inserted twice; they are read once.
+        """
+        return materialize(self._stored.dropDuplicates(self.key), "database-rows")
 
     def _write(self, rows: DataFrame) -> None:
         self._database.append(rows.toDF(*self._columns), self._table)

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
+from countersign.session import on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,7 +31,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not on_one_machine(spark):
         raise SetupError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countersign-"))
     return spark.sparkContext.getCheckpointDir()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from countersign.errors import SetupError
+from countersign.functions.expressions import exprs
 from countersign.sources import files
 from countersign.sources.local import local_frame
 
@@ -87,8 +88,8 @@ class VersionedTable:
 class KeyedTable:
     """A table that takes upserts: for each key, the rows written last hold.
 
-    An upsert stores only the changed rows. Every ``fold_every`` versions it stores the whole
-    table instead, so a read never has to merge more folders than that.
+    An upsert stores only the changed rows. Every ``fold_every`` versions it also stores the whole
+    table, so a read never has to merge more folders than that.
     """
 
     def __init__(
@@ -114,15 +115,15 @@ class KeyedTable:
         return self._merge(layers) if layers else self._table.read()
 
     def upsert(self, changes: DataFrame) -> DataFrame:
-        """Replace the rows of the keys in ``changes``. Repeating an upsert changes nothing.
+        """Replace the rows of the keys in ``changes``, and return the changes as stored.
 
-        Returns the rows written, which include the changes.
+        ``changes`` is evaluated once. Repeating an upsert changes nothing.
         """
-        versions = self._current_versions()
-        if 0 < len(versions) < self._fold_every:
-            return self._table.read(self._table.publish(changes, "changes"))
-        whole = self._merge([changes, *map(self._table.read, versions)])
-        return self._table.read(self._table.publish(whole, "whole"))
+        layers = len(self._current_versions())
+        stored = self._table.publish(changes, "changes" if layers else "whole")
+        if layers >= self._fold_every:
+            self._table.publish(self.read(), "whole")
+        return self._table.read(stored)
 
     def _current_versions(self) -> list[Version]:
         versions = []
@@ -133,15 +134,18 @@ class KeyedTable:
         return versions
 
     def _merge(self, newest_first: list[DataFrame]) -> DataFrame:
-        if len(newest_first) == 1:
-            return newest_first[0]
-        aged = (layer.selectExpr("*", f"{age} AS age") for age, layer in enumerate(newest_first))
-        return (
-            reduce(DataFrame.unionByName, aged)
-            .selectExpr("*", f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY age) AS nth")
-            .where("nth = 1")
-            .drop("age", "nth")
+        """Only the changes are ranked. While they are small, the whole table is not shuffled."""
+        *newer, whole = newest_first
+        if not newer:
+            return whole
+        changes = reduce(
+            DataFrame.unionByName, (layer.selectExpr("*", f"{age} AS age") for age, layer in enumerate(newer))
         )
+        rank = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY age) AS nth"
+        newest = changes.selectExpr("*", rank).where("nth = 1").drop("age", "nth")
+        changed_keys = changes.selectExpr(*(f"{name} AS changed_{name}" for name in self.key))
+        same_key = exprs(*(f"{name} <=> changed_{name}" for name in self.key))
+        return whole.join(changed_keys, same_key, "left_anti").unionByName(newest)
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

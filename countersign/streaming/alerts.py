@@ -7,7 +7,7 @@ from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, wi
 from countersign.operators.manifest import TABLE_KEY
 from countersign.sources.estate import Feed
 from countersign.sources.schemas import BIGINT, TEXT, TIME, schema
-from countersign.stores.scratch import scratch_folder
+from countersign.stores.scratch import materialize, scratch_folder
 from countersign.stores.versioned import KeyedTable
 from countersign.streaming.monitor import Monitor, on_changes
 
@@ -41,8 +41,8 @@ def failure_alerts(checks: DataFrame, raise_after: int) -> DataFrame:
 def failure_alert_monitor(feed: Feed, work_dir: str, raise_after: int = 3) -> Monitor:
     """Follow the audit log and keep a table of alerts.
 
-    A late record can break or join streaks, so each batch works out anew the alerts of the tables
-    it touched. Only differences are stored; an alert that no longer holds is marked WITHDRAWN.
+    A late record can break or join streaks, so each batch works out anew the alerts that it can
+    affect. Only differences are stored; an alert that no longer holds is marked WITHDRAWN.
     """
     arriving = past_checks(feed.table("recon_audit")).select(*CHECK_KEY, "failed")
     checks = KeyedTable(feed.spark, f"{work_dir}/checks", arriving.schema, CHECK_KEY)
@@ -52,12 +52,13 @@ def failure_alert_monitor(feed: Feed, work_dir: str, raise_after: int = 3) -> Mo
         return alerts.read().where("alert <> 'WITHDRAWN'")
 
     def store(changed: DataFrame) -> None:
-        touched = checks.upsert(changed).select(TABLE_KEY).distinct()
+        changed = checks.upsert(changed)
         if not alerts.exists():
             alerts.upsert(failure_alerts(checks.read(), raise_after))
             return
-        current = failure_alerts(checks.read().join(touched, TABLE_KEY, "left_semi"), raise_after)
-        alerts.upsert(_differences(current, standing().join(touched, TABLE_KEY, "left_semi")))
+        settled = materialize(_settled_until(checks.read(), changed), "settled-checks")
+        history, stored = (_unsettled(rows, settled) for rows in (checks.read(), standing()))
+        alerts.upsert(_differences(failure_alerts(history, raise_after), stored))
 
     writer = on_changes(arriving, store, f"{work_dir}/progress")
     return Monitor(feed.spark, [writer], standing, large_state=True)
@@ -69,6 +70,22 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str, work_dir: str | No
     return failure_alert_monitor(Feed(spark, data_dir), work_dir).catch_up()
 
 
+def _settled_until(checks: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each changed table's last pass before its earliest change. No streak reaches across it."""
+    earliest = changed.groupBy(TABLE_KEY).agg(*exprs("min(job_started_at) AS changed_from"))
+    passed_before = "NOT failed AND job_started_at < changed_from"
+    return (
+        checks.join(materialize(earliest, "changed-tables"), TABLE_KEY)
+        .groupBy(TABLE_KEY)
+        .agg(*exprs(f"max(job_started_at) FILTER (WHERE {passed_before}) AS settled_until"))
+    )
+
+
+def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    later = "settled_until IS NULL OR job_started_at > settled_until"
+    return rows.join(settled, TABLE_KEY).where(later).drop("settled_until")
+
+
 def _differences(current: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.selectExpr(*CHECK_KEY, "struct(alert, failed_checks) AS before")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from countersign.functions.expressions import literal
 from countersign.operators.manifest import Manifest
+from countersign.session import on_one_machine
 from countersign.stores.versioned import publish, read_published
 
 # State that grows with the rows goes to disk instead of the executors' heap.
@@ -33,7 +34,11 @@ class Monitor:
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger such as ``processingTime="1 minute"``."""
-        with _unless_configured(self.spark, LARGE_STATE_SETTINGS if self.large_state else {}):
+        settings = dict(LARGE_STATE_SETTINGS) if self.large_state else {}
+        if on_one_machine(self.spark):
+            # Adaptive execution cannot merge state partitions, and the default 200 swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _unless_configured(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:

@@ -20,13 +20,13 @@ PROJECTS = {
     "books": (datetime(2024, 2, 28), "as400db2", "AZURE_SQLDB,HIVE", {"frequency_mins": 5}),
     "prefixed": (datetime(2024, 3, 1), None, "SqlServer", {"tbl_nm_prefix": "a_", "tbl_nm_suffix": "x"}),
     "sharing": (datetime(2024, 3, 30, 12), "ORACLE", "ORACLE", {"enable_dsn": "Y", "dsn_condition": "N"}),
-    "no origin/ü=%": (datetime(2023, 12, 31), "POSTGRES", "ORACLE", {"enable_dsn": "Y", "frequency_mins": 0}),
-    "ahead": (RUN_TIME + HOUR, "TERADATA", "warehouse", FILTERED),
+    "no origin/ü=%": (datetime(2023, 12, 31), "POSTGRES", "ORACLE", {"enable_dsn": "Y"}),
+    "ahead": (RUN_TIME + HOUR, "TERADATA", "warehouse", FILTERED | {"frequency_mins": 0}),
     "no_lake": (RUN_TIME, "ORACLE", None, {"db_name": " ", "schema_name": None}),
     "no_checkpoint": (None, "ORACLE", "hive", {}),
     "no_tables": (datetime(2024, 3, 1), "ORACLE", "ORACLE", {}),
 }
-AUDIT_COLUMNS = ("updated_at", "UPDATED_AT\r", " created_at", "updated_at", "changed_ymd", "touched", "", None)
+AUDIT_COLUMNS = ("updated_at", "UPDATED_AT\r", " created_at", "updated_at", "changed_ymd", "other", "", None)
 ROUTES = ("HIVE", " oracle", "Azure_Sqldb", "warehouse", "", None)
 
 ODD_TIMES = (
@@ -72,6 +72,7 @@ def write_awkward_estate(folder: Path, seed: int) -> str:
     _add_settings(estate, chance)
     _add_rows(estate, chance)
     _add_history(estate, chance)
+    _add_shifted_table(estate)
     return estate.folder
 
 
@@ -134,8 +135,9 @@ def _add_rows(estate: SmallEstate, chance: random.Random) -> None:
     def copies(row: dict, schema: str) -> list[dict]:
         usual = row["updated_at"] and row["updated_at"].year == 2024
         fault = chance.choice(({}, {}, {}, {}, {"updated_at": some_time()}, {"row_id": -row["row_id"]}))
+        sent_at = row["updated_at"] if usual else RUN_TIME
         return [
-            row | fault | {"schema_name": schema, "loaded_at": (row["updated_at"] if usual else RUN_TIME) + delay}
+            row | fault | {"schema_name": schema, "loaded_at": sent_at + delay}
             for delay in chance.choices(DELAYS, k=chance.choice((0, 1, 1, 1, 1, 1, 2)))
         ]
 
@@ -166,6 +168,13 @@ def _add_rows(estate: SmallEstate, chance: random.Random) -> None:
             estate.add(name, rows[part::3])
 
 
+def _add_shifted_table(estate: SmallEstate) -> None:
+    estate.project({"shifted": "updated_at"}, name="abroad")
+    times = [datetime(2024, 3, 1) + nth * HOUR for nth in range(4)]
+    estate.source("shifted", *times, None)
+    estate.replica("shifted", times[0], *(moment - 5 * HOUR for moment in times[1:]), times[0])
+
+
 def _add_history(estate: SmallEstate, chance: random.Random) -> None:
     records = []
     for project in ("shop", "shop_a", "mart", "books", "no_checkpoint", "no_control_row", "retired"):
@@ -173,7 +182,8 @@ def _add_history(estate: SmallEstate, chance: random.Random) -> None:
         for run_no in range(45):
             started_at += chance.choice((MICROSECOND, HOUR / 7, 3 * HOUR, DAY, DAY, 4 * DAY))
             started_at += 40 * DAY * (run_no == 20)
-            checkpoint = chance.choice((None, *[datetime(2024, 2, 20) + (run_no // 2 - n) * DAY for n in (0, 0, 0, 3)]))
+            reached = datetime(2024, 2, 20) + run_no // 2 * DAY
+            checkpoint = chance.choice((None, reached, reached, reached, reached - 3 * DAY))
             for table in chance.sample(TABLE_NAMES, chance.choice((2, 7, 8, 8))):
                 failing ^= {table} if chance.random() < 0.25 else set()
                 for _ in range(chance.choice((1, 1, 1, 1, 2, 3))):

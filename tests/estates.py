@@ -58,8 +58,8 @@ class SmallEstate:
         self.add("table_lists", lines)
         self.add("audit_column_map", lines)
         schemas = {"SOURCE": "live", "DATABASE": "copy", "LAKE": "lake_RAW"}
-        entries = itertools.product(schemas, tables)
-        self.add("table_catalog", ({"side": s, "schema_name": schemas[s], "table_name": t} for s, t in entries))
+        entries = [{"side": s, "schema_name": schemas[s], "table_name": t} for s in schemas for t in tables]
+        self.add("table_catalog", entries)
 
     def source(self, table: str, *times: datetime | None, **columns: object) -> None:
         """Add a source row per ``updated_at`` time, with keys from 1 on."""

@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 
 from countersign.errors import SchemaMismatchError, SetupError
 from countersign.operators.manifest import load_manifest
-from countersign.plans.history import repair
-from countersign.plans.keys.resend import export_resend_rows
+from countersign.plans.history import upkeep
+from countersign.plans.keys.repairs import export_resend_rows
 from countersign.plans.scope.replica_filters import export_counted_target_rows
 from countersign.plans.setup.audit_values import quarantine_bad_audit_values
 from countersign.plans.timeline.days import backfill_daily_windows
@@ -18,6 +18,7 @@ from countersign.plans.timeline.ledger import DailyLedger
 from countersign.sources.estate import Estate
 from countersign.sources.local import local_frame
 from countersign.sources.schemas import AUDIT, BIGINT, TEXT, schema
+from countersign.stores.append_once import ParquetLog
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable, VersionedTable, read_published
 from tests.comparing import bag, stored_files
@@ -56,6 +57,14 @@ def test_upserts_keep_the_newest_rows_and_are_folded(spark, work_dir):
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 
 
+def test_the_leftovers_of_a_killed_append_never_become_rows(spark, work_dir):
+    log = ParquetLog(spark, work_dir, PAIRS, ["key"])
+    # Where a job that was killed between its tasks' commits and its own leaves its files.
+    pairs(spark, a=1).write.parquet(f"{work_dir}/_temporary/0/task_202404010600_0001_m_000000")
+    log.append(pairs(spark, a=1, b=2))
+    assert bag(log.read()) == {("a", 1): 1, ("b", 2): 1}
+
+
 def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name():
     def cluster(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -69,7 +78,7 @@ def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name():
 
 def test_an_audit_id_is_stored_once_and_never_changes(spark, work_dir):
     def deliver(delivery_no: int, *records: dict):
-        stored = repair.append_audit_delivery(local_frame(spark, AUDIT, records), delivery_no, work_dir)
+        stored = upkeep.append_audit_delivery(local_frame(spark, AUDIT, records), delivery_no, work_dir)
         return bag(stored.select("delivery_no", "source_count", "target_count"))
 
     first = [audit_record(CHECKPOINT, *counts) for counts in ((9, None), (1, 2), (3, 2))]
@@ -83,14 +92,14 @@ def test_an_audit_id_is_stored_once_and_never_changes(spark, work_dir):
 )
 def test_an_audit_delivery_of_another_shape_is_refused(spark, work_dir, columns):
     with pytest.raises(SchemaMismatchError):
-        repair.append_audit_delivery(local_frame(spark, AUDIT).selectExpr(*columns), 1, work_dir)
+        upkeep.append_audit_delivery(local_frame(spark, AUDIT).selectExpr(*columns), 1, work_dir)
     assert not Path(work_dir).exists()
 
 
 def test_regrading_stores_true_verdicts_and_sets_foreign_records_aside(spark, estate, work_dir):
     foreign = audit_record(CHECKPOINT, 1, 1, recon_id="LOAD_1")
     estate.add("recon_audit", [audit_record(CHECKPOINT, 5, 3), audit_record(CHECKPOINT, 5, 2), foreign])
-    repair.regrade_audit_history(spark, estate.folder, work_dir)
+    upkeep.regrade_audit_history(spark, estate.folder, work_dir)
     regraded = read_published(spark, f"{work_dir}/regraded_audit")
     assert regraded.schema == AUDIT
     assert bag(regraded.select("diff_count", "recon_status", "remark")) == {(2, "FAILED", None): 1}
@@ -103,10 +112,10 @@ def test_restoring_keeps_other_columns_and_a_second_merge_changes_nothing(spark,
     estate.add("recon_projects", [{"task_name": "shop", "db_type": "MYSQL"}])
     estate.add("recon_control", [stored])
     estate.add("recon_audit", [audit_record(CHECKPOINT, 2, 1, checkpoint_value=CHECKPOINT - DAY)])
-    assert repair.restore_control_from_audit(spark, estate.folder, work_dir).first().action == "UPDATED"
+    assert upkeep.restore_control_from_audit(spark, estate.folder, work_dir).first().action == "UPDATED"
     control, files = read_published(spark, f"{work_dir}/control"), stored_files(work_dir)
     assert bag(control) == {("shop", CHECKPOINT - DAY, CHECKPOINT, "old", None): 1}
-    assert repair.restore_control_from_audit(spark, estate.folder, work_dir).first().action == "KEPT"
+    assert upkeep.restore_control_from_audit(spark, estate.folder, work_dir).first().action == "KEPT"
     assert stored_files(work_dir) == files
 
 
