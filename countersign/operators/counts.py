@@ -7,7 +7,7 @@ the shuffle carries one row per task and group, and a table's share of the rows
 from pyspark.sql import DataFrame
 
 from countersign.functions import times
-from countersign.functions.expressions import exprs
+from countersign.functions.expressions import exprs, literal
 from countersign.functions.scopes import DELETED, DateWindow, last_covered
 from countersign.operators.manifest import Manifest
 from countersign.operators.resolve import with_catalog_flags
@@ -21,6 +21,12 @@ HAS_UNKNOWN_AUDIT_COLUMN = "audit_column IS NOT NULL AND audit_field IS NULL"
 SIDE_COUNTS = ("count_if(is_source) AS source_count", "count_if(NOT is_source) AS target_count")
 NET_COUNT = "sum(IF(is_source, 1, -1))"
 
+_QUOTE = literal("'")
+_FILTER_TEXTS = (
+    f"IF(origin_filter, concat('dsn = ', coalesce({_QUOTE} || origin || {_QUOTE}, 'NULL')), NULL)",
+    f"concat(delete_column, {literal(f' <> {literal(DELETED)}')})",
+)
+
 
 def count_tables(rows: ListedRows, scope: str = "in_scope") -> DataFrame:
     """Every listed table with its ``source_count`` and ``target_count`` of rows in ``scope``."""
@@ -97,16 +103,10 @@ class StackedCounter:
         source = _evidence("source", "table_name", [_scope_text("source", window)])
         target = _evidence("target", "target_table", [_scope_text("target", window), *_FILTER_TEXTS])
         return blank_unreadable(counts, self._estate.table("table_catalog")).selectExpr(
-            "task_name", "table_name", f"inline(array({source}, {target}))"
+            "task_name", "table_name", f"inline(array({source}, {target}))", "checkpoint_value"
         )
 
 
-_FILTER_TEXTS = (
-    """IF(origin_filter, concat('dsn = ', coalesce(concat("'", origin, "'"), 'NULL')), NULL)""",
-    f"""concat(delete_column, " <> '{DELETED}'")""",
-)
-
-
 def _scope_text(side: str, window: DateWindow | None) -> str:
     if window:
         return f"concat(audit_column, ' BETWEEN {window.start} AND {window.end}')"

@@ -1,7 +1,7 @@
 """The manifest: the resolved listed tables, computed once and with a checked size."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, Row
@@ -21,8 +21,11 @@ from countersign.stores.state import current_control
 TABLE_KEY = ["task_name", "table_name"]
 TIMED = "audit_field IS NOT NULL"
 
-# Up to this many tables, some 20 MB of names and settings, a manifest is broadcast.
-BROADCAST_TABLES = 50_000
+# Up to this many tables, a manifest is held in memory; beyond, in a table on shared storage.
+INLINE_TABLES = 10_000
+
+# Up to this many tables, some 100 MB of names and settings, a manifest is broadcast.
+BROADCAST_TABLES = 250_000
 
 # Up to this many schema or table names are handed to the scan as a filter.
 PUSHED_NAMES = 100
@@ -33,40 +36,37 @@ class Manifest:
     """One row per listed table, numbered by ``table_id`` so that shuffles need not carry names."""
 
     tables: DataFrame
-    _entries: list[Row] | None
+    size: int
+    inline: list[Row] | None = field(default=None, repr=False)
 
     @classmethod
     def pin(cls, tables: DataFrame) -> Self:
         """Compute the resolved tables now, so that every later use sees the same rows.
 
-        A small manifest becomes part of the plans that use it; a large one, a stored table.
-        Neither depends on an executor staying alive.
+        The result does not depend on any executor staying alive.
         """
         if "table_id" not in tables.columns:
             tables = tables.selectExpr("monotonically_increasing_id() AS table_id", "*")
-        entries = tables.take(BROADCAST_TABLES + 1)
-        if len(entries) > BROADCAST_TABLES:
+        head = tables.take(INLINE_TABLES + 1)
+        if len(head) > INLINE_TABLES:
             stored = materialize(tables, "manifest")
-            _refuse_repeats(stored.count(), stored.select(TABLE_KEY).distinct().count())
-            return cls(stored, None)
-        _refuse_repeats(len(entries), len({(e.task_name, e.table_name) for e in entries}))
-        # Nullable like a stored manifest, so that a restarted stream's state keys keep their type.
-        schema = tables.schema.toNullable()
-        return cls(local_frame(tables.sparkSession, schema, map(Row.asDict, entries)), entries)
+            manifest, distinct = cls(stored, stored.count()), stored.select(TABLE_KEY).distinct().count()
+        else:
+            # Nullable like a stored manifest, so that a restarted stream's state keys keep their type.
+            local = local_frame(tables.sparkSession, tables.schema.toNullable(), map(Row.asDict, head))
+            manifest, distinct = cls(local, len(head), head), len({(t.task_name, t.table_name) for t in head})
+        if distinct < manifest.size:
+            raise SetupError("a project has more than one settings row or more than one control row")
+        return manifest
 
     @property
     def is_small(self) -> bool:
-        """Whether the manifest passed the size check for broadcasting."""
-        return self._entries is not None
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is no table at all."""
-        return self._entries == []
+        """Whether the manifest may be broadcast."""
+        return self.size <= BROADCAST_TABLES
 
     def entries(self) -> Iterable[Row]:
-        """The tables as pinned, for work that is done by name. A large manifest is streamed."""
-        return self._entries if self.is_small else self.tables.toLocalIterator()
+        """The tables as pinned, for work that is done by name. A stored manifest is streamed."""
+        return self.tables.toLocalIterator() if self.inline is None else self.inline
 
     def with_columns(self, *columns: str) -> Self:
         """Add expressions that are then worked out once per table and not once per row."""
@@ -78,11 +78,11 @@ class Manifest:
 
     def uses(self, side: Side) -> bool:
         """Whether a listed table may have rows on this side."""
-        return not self.is_small or bool(self._names(side))
+        return self.inline is None or bool(self._names(side))
 
     def narrow(self, rows: DataFrame, side: Side) -> DataFrame:
         """Filter stacked rows so that the scan can skip other tables. No listed row is lost."""
-        if not self.is_small:
+        if self.inline is None:
             return rows
         names = self._names(side)
         wanted = {"schema_name": {n[0] for n in names}, "table_name": {n[1] for n in names}}
@@ -105,9 +105,9 @@ class Manifest:
 
     def _names(self, side: Side) -> list[tuple[str, str]]:
         if side is Side.SOURCE:
-            names = ((e.source_schema, e.table_name) for e in self._entries)
+            names = ((t.source_schema, t.table_name) for t in self.inline)
         else:
-            names = ((e.target_schema, e.target_table) for e in self._entries if e.target_side == side)
+            names = ((t.target_schema, t.target_table) for t in self.inline if t.target_side == side)
         return [name for name in names if None not in name]
 
 
@@ -124,8 +124,3 @@ def load_checkpointed_manifest(estate: Estate, where: str = "true") -> Manifest:
     projects = project_settings(settings.recon_projects)
     projects = with_checkpoints(projects, current_control(estate))
     return Manifest.pin(resolve_tables(projects, settings).where(where))
-
-
-def _refuse_repeats(rows: int, distinct_tables: int) -> None:
-    if rows != distinct_tables:
-        raise SetupError("a project has more than one settings row or more than one control row")

@@ -15,7 +15,8 @@ from countersign.sources.schemas import REPLICA_SIDES, Side
 RowReader = Callable[[Side], DataFrame]
 
 # A manifest too large to broadcast is joined by a shuffle that splits each table this many ways.
-SALT_BUCKETS = 256
+# Adaptive execution splits further whatever is then still too large.
+SALT_BUCKETS = 32
 
 # The earliest checkpoint at which a row is in scope; null if it never is.
 FIRST_CHECKPOINT = f"""CASE

@@ -1,6 +1,7 @@
 """Jobs that load or correct the audit log, or rebuild the control table from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from countersign.functions.expressions import exprs
@@ -24,6 +25,10 @@ from countersign.stores.versioned import publish
 
 DELIVERED_AUDIT = StructType([*AUDIT, StructField("delivery_no", INT)])
 
+# The ids of a delivery of up to this many records are broadcast. The stored log is then only
+# scanned for them, and not shuffled.
+SMALL_DELIVERY = 500_000
+
 
 def append_audit_delivery(delivery: DataFrame, delivery_no: int, folder: str) -> DataFrame:
     """Append the records whose ``recon_id`` the audit table in ``folder`` lacks, and return it.
@@ -32,11 +37,13 @@ def append_audit_delivery(delivery: DataFrame, delivery_no: int, folder: str) ->
     highest counts is stored, marked with ``delivery_no``. Other columns or types are refused.
     """
     require_columns(delivery, AUDIT)
-    others = [name for name in AUDIT.names if name != "recon_id"]
-    best = f"max_by(struct({', '.join(others)}), struct(target_count, source_count)) AS record"
-    records = delivery.groupBy("recon_id").agg(*exprs(best))
     table = ParquetLog(delivery.sparkSession, folder, DELIVERED_AUDIT, ["recon_id"])
-    table.append(records.selectExpr("recon_id", "record.*", f"{delivery_no} AS delivery_no"))
+    if table.exists() and delivery.count() <= SMALL_DELIVERY:
+        offered = F.broadcast(delivery.select(table.key))
+        known = table.read().select(table.key).join(offered, table.key, "left_semi")
+        table.insert(_best_records(delivery.join(F.broadcast(known), table.key, "left_anti"), delivery_no))
+    else:
+        table.append(_best_records(delivery, delivery_no))
     return table.read()
 
 
@@ -104,3 +111,12 @@ def restore_control_from_audit(
     if not merged.where("action <> 'KEPT'").isEmpty():
         control.table.publish(merged.select(CONTROL.names), "restored")
     return merged.select("task_name", "action", "previous_value", "last_upd_value")
+
+
+def _best_records(delivery: DataFrame, delivery_no: int) -> DataFrame:
+    others = ", ".join(name for name in AUDIT.names if name != "recon_id")
+    return (
+        delivery.groupBy("recon_id")
+        .agg(*exprs(f"max_by(struct({others}), struct(target_count, source_count)) AS record"))
+        .selectExpr("recon_id", "record.*", f"{delivery_no} AS delivery_no")
+    )

@@ -29,7 +29,7 @@ class AppendOnceTable(ABC):
         require_columns(rows, self.schema)
         if self.exists():
             rows = rows.join(self.read(), self.key, "left_anti")
-        self._write(rows if rows.columns == self.schema.names else rows.select(self.schema.names))
+        self.insert(rows if rows.columns == self.schema.names else rows.select(self.schema.names))
 
     @abstractmethod
     def exists(self) -> bool:
@@ -40,7 +40,8 @@ class AppendOnceTable(ABC):
         """The stored rows."""
 
     @abstractmethod
-    def _write(self, rows: DataFrame) -> None: ...
+    def insert(self, rows: DataFrame) -> None:
+        """Store rows, in the table's column order, whose keys are known to be new."""
 
 
 class ParquetLog(AppendOnceTable):
@@ -64,7 +65,7 @@ class ParquetLog(AppendOnceTable):
             return local_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/append-{uuid.uuid4().hex}")
 
 
@@ -103,7 +104,7 @@ class DatabaseLog(AppendOnceTable):
         """
         return materialize(self._stored.dropDuplicates(self.key), "database-rows")
 
-    def _write(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame) -> None:
         self._database.append(rows.toDF(*self._columns), self._table)
 
 

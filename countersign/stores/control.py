@@ -1,6 +1,5 @@
 """The control table: one row per project, holding its checkpoint."""
 
-from contextlib import closing
 from datetime import datetime
 from typing import Protocol
 
@@ -103,17 +102,9 @@ class DatabaseControl:
             " source_db_type = ?, audit_col_type = ? WHERE task_name = ? AND last_upd_value = ?"
             " AND (recon_datetime IS NULL OR recon_datetime < ?)"
         )
-        now = literal(run_time)
-        values = ("next_checkpoint", now, "db_type", "audit_col_type")
-        values += ("task_name", "checkpoint_value", now)
-        parameters = moves.selectExpr(*(f"CAST({value} AS STRING)" for value in values))
-        # Spark's JDBC writer cannot update rows, so this one row per project goes by plain JDBC.
-        with (
-            self._database.transaction() as connection,
-            closing(connection.prepareStatement(statement)) as update,
-        ):
-            for row in parameters.toLocalIterator():
-                for position, value in enumerate(row, start=1):
-                    update.setString(position, value)
-                update.addBatch()
-            update.executeBatch()
+        parameters = (
+            (move.next_checkpoint, run_time, move.db_type, move.audit_col_type)
+            + (move.task_name, move.checkpoint_value, run_time)
+            for move in moves.toLocalIterator()
+        )
+        self._database.execute(statement, parameters)

@@ -12,12 +12,14 @@ from tests.estates import SmallEstate
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
+    # Tiny queries are over before the optimising compiler pays off.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "countersign-tests",
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {quick_start}",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

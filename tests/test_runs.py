@@ -100,6 +100,14 @@ def test_a_finished_run_submitted_after_later_ones_changes_nothing(spark, shop,
     assert Estate(spark, work_dir).table("recon_audit").count() == 4
 
 
+def test_a_run_resumed_after_a_later_one_records_its_own_checkpoint_and_moves_none(spark, shop, work_dir):
+    scheduled.write_count_snapshot(spark, shop.folder, RUN_TIME, work_dir)
+    advance_checkpoints(spark, shop.folder, RUN_TIME + STEP, work_dir)
+    records = scheduled.reconcile_all_projects(spark, shop.folder, RUN_TIME, work_dir)
+    assert bag(records.select("checkpoint_value", "source_count")) == {(CHECKPOINT, 2): 2}
+    assert checkpoints(spark, shop, work_dir) == {"shop": CHECKPOINT + STEP}
+
+
 def test_other_jobs_see_the_state_kept_in_the_estate_folder(spark, shop):
     shop.add("recon_audit", [audit_record(RUN_TIME - DAY, 1, 1)])
     scheduled.reconcile_all_projects(spark, shop.folder, work_dir=shop.folder)
