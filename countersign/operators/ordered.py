@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from countersign.functions.expressions import exprs
-from countersign.functions.times import EPOCH, MINUTES_PER_DAY, whole_steps
+from countersign.functions.times import EARLIEST
+from countersign.stores.scratch import materialize
+
+# A series, or a span of it, with more rows than this is cut into spans of the next length.
+# Times are unique within a series, so the shortest span cannot hold more than a million rows.
+CROWDED_ROWS = 100_000
+SPAN_SECONDS = (86_400, 300, 1)
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -16,7 +22,6 @@ def look_back(
     time: str,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
-    span_mins: int = MINUTES_PER_DAY,
 ) -> DataFrame:
     """Give each row sums and maxima over all strictly earlier rows of its series.
 
@@ -24,32 +29,45 @@ def look_back(
     and a maximum null. The maximum of a struct that starts with ``time`` is the previous row.
     ``series`` and ``time`` must not be null, and together must be unique.
 
-    A window over the series would put all of it in one task. Instead the series is cut into
-    spans of time. Each span is ordered on its own, and what came before it is carried in from a
-    second window, which sees just one row per span.
+    A long series is cut into spans of time. Each span is ordered on its own, and what came before
+    it is carried in from a second window, which sees just one row per span.
     """
-    figures = {name: f"sum({value})" for name, value in (sums or {}).items()}
-    figures |= {name: f"max({value})" for name, value in (maxima or {}).items()}
-    merges = dict.fromkeys(sums or {}, "sum") | dict.fromkeys(maxima or {}, "max")
-    keys = ", ".join(series)
-
-    # With a span that cannot be null, the join adds no filter to just one of the two branches.
-    # They then share the shuffle that produced the rows, and the input is scanned once.
-    spanned = rows.selectExpr("*", f"coalesce({whole_steps(EPOCH, time, span_mins)}, 0) AS span")
-    in_span = f"OVER (PARTITION BY span, {keys} ORDER BY {time} {_EARLIER})"
-    local = spanned.selectExpr("*", *(f"{f} {in_span} AS local_{n}" for n, f in figures.items()))
-
-    over_spans = f"OVER (PARTITION BY {keys} ORDER BY span {_EARLIER})"
-    carried = (
-        spanned.groupBy(*series, "span")
-        .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
-        .selectExpr(
-            *series, "span", *(f"{m}({n}) {over_spans} AS carried_{n}" for n, m in merges.items())
-        )
-    )
+    figures = {name: ("sum", value) for name, value in (sums or {}).items()}
+    figures |= {name: ("max", value) for name, value in (maxima or {}).items()}
+    span_key = ["span", *series]
+    spanned, is_cut = _with_spans(materialize(rows, "series"), series, time)
 
-    return local.join(carried, ["span", *series]).selectExpr(
+    in_span = f"OVER (PARTITION BY {', '.join(span_key if is_cut else series)} ORDER BY {time} {_EARLIER})"
+    local = (f"{merge}({value}) {in_span} AS local_{name}" for name, (merge, value) in figures.items())
+    found = spanned.selectExpr("*", *local)
+    if is_cut:
+        found = found.join(_carried(spanned, series, figures), span_key)
+    else:
+        found = found.selectExpr("*", *(f"NULL AS carried_{name}" for name in figures))
+    return found.selectExpr(
         *rows.columns,
-        *(f"coalesce(local_{n}, 0) + coalesce(carried_{n}, 0) AS {n}" for n in sums or {}),
-        *(f"greatest(local_{n}, carried_{n}) AS {n}" for n in maxima or {}),
+        *(f"coalesce(local_{name}, 0) + coalesce(carried_{name}, 0) AS {name}" for name in sums or {}),
+        *(f"greatest(local_{name}, carried_{name}) AS {name}" for name in maxima or {}),
     )
+
+
+def _with_spans(rows: DataFrame, series: Sequence[str], time: str) -> tuple[DataFrame, bool]:
+    """Add ``span``, the second at which each row's span starts, and say whether any series was cut."""
+    span_key, spanned, is_cut = ["span", *series], rows.selectExpr("*", "0L AS span"), False
+    for seconds in SPAN_SECONDS:
+        judged = spanned.groupBy(span_key).agg(*exprs(f"count(*) > {CROWDED_ROWS} AS cut"))
+        crowded = materialize(judged.where("cut"), "crowded-spans")
+        if crowded.isEmpty():
+            break
+        shorter = f"({time} - {EARLIEST}) DIV INTERVAL '{seconds}' SECOND * {seconds}"
+        marked = spanned.join(crowded, span_key, "left")
+        spanned, is_cut = marked.selectExpr(*rows.columns, f"IF(cut, {shorter}, span) AS span"), True
+    return spanned, is_cut
+
+
+def _carried(spanned: DataFrame, series: Sequence[str], figures: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """For each span, the figures over all earlier spans of its series."""
+    totals = (f"{merge}({value}) AS {name}" for name, (merge, value) in figures.items())
+    over_spans = f"OVER (PARTITION BY {', '.join(series)} ORDER BY span {_EARLIER})"
+    carried = (f"{merge}({name}) {over_spans} AS carried_{name}" for name, (merge, _) in figures.items())
+    return spanned.groupBy("span", *series).agg(*exprs(*totals)).selectExpr("span", *series, *carried)

@@ -81,7 +81,7 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = past_checks(Estate(spark, data_dir).table("recon_audit"))
     checks = materialize(checks.select(CHECK_KEY), "checks")
     sizes = checks.groupBy(RUN_KEY).agg(*exprs("count(*) AS recorded_tables"))
-    runs = materialize(look_back(sizes, ["task_name"], "job_started_at", {"run_no": "1"}), "runs")
+    runs = look_back(sizes, ["task_name"], "job_started_at", {"run_no": "1"})
     numbered = checks.join(runs.drop("recorded_tables"), RUN_KEY)
     skipped = (
         look_back(numbered, TABLE_KEY, "job_started_at", maxima={"previous_no": "run_no"})

@@ -9,23 +9,13 @@ from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, wi
 from countersign.operators.manifest import TABLE_KEY
 from countersign.operators.ordered import look_back
 from countersign.sources.estate import Estate
+from countersign.stores.scratch import materialize
 
 
 def latest_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A status board of all tables that are listed or were ever checked.
-
-    The failures since the last pass are counted within each day first and then over a table's
-    days, so no task holds a table's whole history.
-    """
+    """A status board of all tables that are listed or were ever checked."""
     estate = Estate(spark, data_dir)
-    checks = past_checks(estate.table("recon_audit")).selectExpr(
-        *TABLE_KEY,
-        "date(job_started_at) AS day",
-        f"struct(job_started_at, {DIFF_COUNT}) AS latest",
-        "IF(failed, NULL, job_started_at) AS last_passed_at",
-        "bigint(failed) AS failures_since",
-    )
-    status = _fold_status(_fold_status(checks, [*TABLE_KEY, "day"]), TABLE_KEY)
+    status = _checked_status(past_checks(estate.table("recon_audit")))
     listed = (
         estate.table("table_lists")
         .join(estate.table("recon_projects"), "task_name", "left_semi")
@@ -37,13 +27,13 @@ def latest_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
         *TABLE_KEY,
         "is_listed IS NOT NULL AS is_listed",
         """CASE
-            WHEN latest IS NULL THEN 'NEVER_CHECKED'
-            WHEN latest.diff_count IS NULL THEN 'ERROR'
-            WHEN latest.diff_count = 0 THEN 'PASSED'
+            WHEN last_checked_at IS NULL THEN 'NEVER_CHECKED'
+            WHEN diff_count IS NULL THEN 'ERROR'
+            WHEN diff_count = 0 THEN 'PASSED'
             ELSE 'FAILED'
         END AS table_status""",
-        "latest.job_started_at AS last_checked_at",
-        "latest.diff_count",
+        "last_checked_at",
+        "diff_count",
         "last_passed_at",
         "coalesce(failures_since, 0) AS failures_since",
     )
@@ -51,15 +41,16 @@ def latest_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken series of a table's failed checks, with its size and its time to recover."""
+    checks = past_checks(Estate(spark, data_dir).table("recon_audit"))
     figures = {
         "first_failed_at": "min(job_started_at) FILTER (WHERE failed)",
         "last_failed_at": "max(job_started_at) FILTER (WHERE failed)",
         "failed_checks": "count_if(failed)",
-        "max_abs_diff": "max(abs(source_count - target_count)) FILTER (WHERE failed)",
+        "max_abs_diff": "max(abs(diff_count)) FILTER (WHERE failed)",
         "recovered_at": "max(job_started_at) FILTER (WHERE NOT failed)",
     }
     return (
-        with_streaks(past_checks(Estate(spark, data_dir).table("recon_audit")))
+        with_streaks(checks.selectExpr(*CHECK_KEY, DIFF_COUNT, "failed"))
         .groupBy(STREAK_KEY)
         .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
         .where("failed_checks > 0")
@@ -91,17 +82,23 @@ def shrinking_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fold_status(periods: DataFrame, key: list[str]) -> DataFrame:
-    """Merge the statuses of consecutive periods: failures count from the last period with a pass."""
-    last_pass = f"max(last_passed_at) OVER (PARTITION BY {', '.join(key)})"
-    return (
-        periods.selectExpr("*", f"coalesce(latest.job_started_at >= {last_pass}, true) AS recent")
-        .groupBy(key)
-        .agg(
-            *exprs(
-                "max(latest) AS latest",
-                "max(last_passed_at) AS last_passed_at",
-                "sum(failures_since) FILTER (WHERE recent) AS failures_since",
-            )
+def _checked_status(checks: DataFrame) -> DataFrame:
+    """Each checked table's latest check, its last pass and the number of failures since.
+
+    The summaries are stored before the join, so that Spark knows that it can broadcast them.
+    """
+    checks = materialize(checks.selectExpr(*CHECK_KEY, DIFF_COUNT, "failed"), "checks")
+    summaries = checks.groupBy(TABLE_KEY).agg(
+        *exprs(
+            "max(job_started_at) AS last_checked_at",
+            "max_by(diff_count, job_started_at) AS diff_count",
+            "max(job_started_at) FILTER (WHERE NOT failed) AS last_passed_at",
         )
     )
+    return (
+        checks.drop("diff_count")
+        .join(materialize(summaries, "table-summaries"), TABLE_KEY)
+        .where("last_passed_at IS NULL OR job_started_at >= last_passed_at")
+        .groupBy(summaries.columns)
+        .agg(*exprs("count_if(failed) AS failures_since"))
+    )

@@ -20,8 +20,8 @@ def with_prior_state(checks: DataFrame) -> DataFrame:
 
     Checks that could not count say nothing about the replica, so they leave the state alone.
     """
-    counted = "source_count IS NOT NULL AND target_count IS NOT NULL"
-    last = {"last_counted": f"IF({counted}, struct(job_started_at, failed), NULL)"}
+    checks = checks.selectExpr(*CHECK_KEY, "failed", "source_count - target_count IS NOT NULL AS counted")
+    last = {"last_counted": "IF(counted, struct(job_started_at, failed), NULL)"}
     return look_back(checks, TABLE_KEY, "job_started_at", maxima=last).selectExpr(
         *CHECK_KEY,
         "failed",
@@ -59,7 +59,7 @@ def predict_check_failure(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
     """Learn from the checks before a time, and predict each later one beside its true outcome."""
-    checks = past_checks(Estate(spark, data_dir).table("recon_audit"))
-    checks = materialize(with_prior_state(checks), "check-states")
+    checks = with_prior_state(past_checks(Estate(spark, data_dir).table("recon_audit")))
+    checks = materialize(checks, "check-states")
     is_learnt = f"job_started_at < {literal(learn_before)}"
     return predict_failures(checks.where(is_learnt), checks.where(f"NOT ({is_learnt})"))

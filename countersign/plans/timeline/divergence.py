@@ -15,11 +15,10 @@ from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate
 
 
-def first_divergence(spark: SparkSession, data_dir: str, span_mins: int = 60) -> DataFrame:
+def first_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first moment at which each table's running counts differed, and the last they agreed.
 
-    Rows of equal time are netted before the shuffle, and the running difference is worked out in
-    spans of ``span_mins``, so no task sorts more than one span of a table.
+    Rows of equal time enter together, and are netted before the shuffle.
     """
     estate = Estate(spark, data_dir)
     manifest = load_manifest(estate, TIMED)
@@ -37,7 +36,7 @@ def first_divergence(spark: SparkSession, data_dir: str, span_mins: int = 60) ->
         "final_diff": "sum(net)",
     }
     divergence = (
-        look_back(moments, ["table_id"], "audit_time", {"net_before": "net"}, span_mins=span_mins)
+        look_back(moments, ["table_id"], "audit_time", {"net_before": "net"})
         .groupBy("table_id")
         .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
     )
