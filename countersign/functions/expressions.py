@@ -1,6 +1,6 @@
 """Putting Python values and names safely into Spark SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +19,11 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def named(expressions: Mapping[str, str], template: str = "{}") -> list[Column]:
+    """Parse expressions that are keyed by their column names, each put into ``template`` first."""
+    return exprs(*(f"{template.format(text)} AS {name}" for name, text in expressions.items()))
+
+
 def casts(schema: StructType) -> list[str]:
     """Expressions that pick the columns of ``schema`` and give them its types."""
     return [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

@@ -9,6 +9,7 @@ EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 NO_TIME = "CAST(NULL AS TIMESTAMP_NTZ)"
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 MINUTES_PER_DAY = 1440
+MICROS_PER_MINUTE = 60_000_000
 
 # yyyy-MM-dd HH:mm:ss with up to six decimals. A cast alone also takes zones and partial times.
 _TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\z|\.\d{1,6}\z)"
@@ -66,11 +67,5 @@ def whole_steps(start: str, end: str, step_mins: str | int) -> str:
 def steps_to_reach(start: str, time: str, step_mins: str | int) -> str:
     """The lowest k, negative too, for which ``start`` plus k steps is at or after ``time``."""
     distance = micros_between(start, time)
-    step = f"(({step_mins}) * 60000000L)"
+    step = f"(({step_mins}) * {MICROS_PER_MINUTE}L)"
     return f"(({distance} + pmod(-{distance}, {step})) DIV {step})"
-
-
-def interval_end(start: str, time: str, step_mins: str | int) -> str:
-    """The earliest time at or after ``time`` that lies a whole number of steps from ``start``."""
-    remaining = f"pmod({micros_between(time, start)}, ({step_mins}) * 60000000L)"
-    return f"({time} + {remaining} * {MICROSECOND})"

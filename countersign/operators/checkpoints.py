@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from countersign.functions.times import plus_minutes, whole_steps
+from countersign.functions.times import plus_minutes, steps_to_reach, whole_steps
+
+# Checkpoints cut time into intervals that include their end. Interval 0 ends at the stored one.
+INTERVAL_NO = steps_to_reach("checkpoint_value", "audit_time", "step_mins")
 
 
 def with_checkpoints(projects: DataFrame, control: DataFrame) -> DataFrame:
@@ -15,10 +18,14 @@ def without_checkpoints(projects: DataFrame, control: DataFrame) -> DataFrame:
     return projects.join(_checkpoints(control), "task_name", "left_anti")
 
 
+def checkpoint_after(steps: str | int) -> str:
+    """The checkpoint that lies so many steps, negative too, from the stored one."""
+    return plus_minutes("checkpoint_value", f"({steps}) * step_mins")
+
+
 def one_step_ahead(projects: DataFrame) -> DataFrame:
     """Add ``next_checkpoint``, one step on. Neither the clock nor the data plays a role."""
-    ahead = plus_minutes("checkpoint_value", "step_mins")
-    return projects.selectExpr("*", f"{ahead} AS next_checkpoint")
+    return projects.selectExpr("*", f"{checkpoint_after(1)} AS next_checkpoint")
 
 
 def runs_due(now: str) -> str:

@@ -7,7 +7,7 @@ the shuffle carries one row per task and group, and a table's share of the rows
 from pyspark.sql import DataFrame
 
 from countersign.functions import times
-from countersign.functions.expressions import exprs, literal
+from countersign.functions.expressions import computed_once, exprs, literal
 from countersign.functions.scopes import DELETED, DateWindow, last_covered
 from countersign.operators.manifest import Manifest
 from countersign.operators.resolve import with_catalog_flags
@@ -54,21 +54,21 @@ def count_steps(rows: ListedRows, steps: str | int) -> DataFrame:
 
     Step 0 is the stored checkpoint and takes all older rows. Steps from ``steps`` on are left out.
     """
-    step_no = times.steps_to_reach("checkpoint_value", "covered_from", "step_mins")
+    later_step = times.steps_to_reach("checkpoint_value", "covered_from", "step_mins")
     return (
         rows.both(
             "table_id",
             "is_source",
+            "in_scope",
             "checkpoint_value",
             "step_mins",
             f"{steps} AS steps",
-            f"IF(in_scope, checkpoint_value, {FIRST_CHECKPOINT}) AS covered_from",
+            f"IF(in_scope, NULL, {FIRST_CHECKPOINT}) AS covered_from",
         )
-        .selectExpr("table_id", "is_source", "steps", f"{step_no} AS step_no")
-        .groupBy("table_id", *exprs("least(step_no, steps) AS step_no"))
-        .agg(*exprs(*SIDE_COUNTS, "max(steps) AS steps"))
+        .selectExpr("*", f"{computed_once(f'IF(in_scope, 0, {later_step})')} AS step_no")
         .where("step_no < steps")
-        .drop("steps")
+        .groupBy("table_id", "step_no")
+        .agg(*exprs(*SIDE_COUNTS))
     )
 
 

@@ -44,7 +44,11 @@ def approx_quantiles(rows: DataFrame, key: list[str], value: str, shares: Sequen
 
 
 def approx_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and tail delays from a row's update to its arrival, by project and route."""
+    """Typical and tail delays from a row's update to its arrival, by project and route.
+
+    They show how far checkpoints should trail the clock. Rows without a readable update time, or loaded
+    before it, have no lag.
+    """
     estate, key = Estate(spark, data_dir), ["task_name", "route"]
     lags = (
         ListedRows(load_manifest(estate), estate.rows, audit_expression="updated_at")

@@ -14,7 +14,10 @@ GAP_PIECE = 4096
 
 
 def monthly_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's true pass rate by month, beside the month before and with its worst table."""
+    """Each project's true pass rate by month, beside the month before and with its worst table.
+
+    The worst table is the one with the most failed checks, errors included; ties go to the first name.
+    """
     month = ["task_name", "month_start"]
     checks = past_checks(Estate(spark, data_dir).table("recon_audit")).selectExpr(
         "*", "trunc(date(job_started_at), 'MM') AS month_start"
@@ -54,7 +57,11 @@ def monthly_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs that checked nothing new: their checkpoint was missing, stood still or went back."""
+    """The runs that checked nothing new: their checkpoint was missing, stood still or went back.
+
+    Each run is compared with the highest checkpoint of its project's earlier runs. The log does not
+    tell window runs apart, so they usually show as REWOUND.
+    """
     runs = past_runs(past_checks(Estate(spark, data_dir).table("recon_audit")))
     return (
         look_back(runs, ["task_name"], "job_started_at", maxima={"previous_high": "checkpoint_value"})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs, setting
+from countersign.functions.expressions import exprs, named, setting
 from countersign.functions.times import whole_steps
 from countersign.functions.verdicts import DIFF_COUNT
 from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, with_streaks
@@ -13,7 +13,10 @@ from countersign.stores.scratch import materialize
 
 
 def latest_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A status board of all tables that are listed or were ever checked."""
+    """A status board of all tables that are listed or were ever checked.
+
+    It gives each one's latest verdict, when it last passed, and how many checks have failed since.
+    """
     estate = Estate(spark, data_dir)
     status = _checked_status(past_checks(estate.table("recon_audit")))
     listed = (
@@ -40,7 +43,10 @@ def latest_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unbroken series of a table's failed checks, with its size and its time to recover."""
+    """Each unbroken series of a table's failed checks, with its size and its time to recover.
+
+    Only a passed check ends an episode; a pause does not. ``recovered_at`` is null while it lasts.
+    """
     checks = past_checks(Estate(spark, data_dir).table("recon_audit"))
     figures = {
         "first_failed_at": "min(job_started_at) FILTER (WHERE failed)",
@@ -52,7 +58,7 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_streaks(checks.selectExpr(*CHECK_KEY, DIFF_COUNT, "failed"))
         .groupBy(STREAK_KEY)
-        .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*named(figures))
         .where("failed_checks > 0")
         .selectExpr(
             *TABLE_KEY,
@@ -63,7 +69,11 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shrinking_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purges at the source: checks whose source count fell although the checkpoint did not."""
+    """Purges at the source: checks whose source count fell although the checkpoint did not.
+
+    ``target_followed`` says whether the replica lost as many rows. Checks without a source count or a
+    checkpoint are skipped.
+    """
     checks = past_checks(Estate(spark, data_dir).table("recon_audit")).where(
         "source_count IS NOT NULL AND checkpoint_value IS NOT NULL"
     )

@@ -24,7 +24,11 @@ CAUSES = {
 
 
 def row_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the keys that are missing, short, duplicated or orphaned in a replica at its checkpoint."""
+    """Name the keys that are missing, short, duplicated or orphaned in a replica at its checkpoint.
+
+    A table's rows add up to the difference of its counts. Rows that are filtered or out of scope are as
+    good as absent.
+    """
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate)
     mismatches = (
@@ -50,7 +54,12 @@ def row_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_count_difference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each table's difference into ``CAUSES``; ``masked`` tables pass because they cancel."""
+    """Split each table's difference into ``CAUSES``; ``masked`` tables pass because they cancel.
+
+    A key is short because its replica row is out of scope, is marked deleted, or was lost. It has a
+    surplus because it is duplicated, because its source row has moved out of scope (stale), or because
+    it has no source row (orphan).
+    """
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate)
     flags = ("is_source", "in_scope", "from_origin", "not_deleted")

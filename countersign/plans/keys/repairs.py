@@ -42,7 +42,10 @@ def rows_to_resend(rows: ListedRows) -> DataFrame:
 
 
 def export_resend_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export, by project, the source rows that must be sent again."""
+    """Export, by project, the source rows that must be sent again.
+
+    A rerun replaces the export. ``rows_to_resend`` says which rows those are.
+    """
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "export")
     rows = ListedRows(load_checkpointed_manifest(estate), estate.rows)
     return export_by_project(rows_to_resend(rows), f"{work_dir}/resend_rows")

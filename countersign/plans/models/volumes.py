@@ -71,7 +71,10 @@ def forecast_daily_volume(
     last_date: str = "2024-02-29",
     horizon_days: int = 14,
 ) -> DataFrame:
-    """Learn each project's source volume between two dates, and forecast the days that follow."""
+    """Learn each project's source volume between two dates, and forecast the days that follow.
+
+    A day whose ``actual_rows`` fall far below its forecast points to a source that has gone quiet.
+    """
     learning = DateWindow.parse(first_date, last_date)
     days = DateWindow(learning.lower, learning.upper + timedelta(days=horizon_days))
     estate = Estate(spark, data_dir)

@@ -36,14 +36,21 @@ def estate_run(estate: Estate, run_time: datetime, work_dir: str | None) -> Run:
 def reconcile_all_projects(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """The scheduled run: check every project that has a checkpoint, and return the audit records."""
+    """The scheduled run: check every project that has a checkpoint, and return the audit records.
+
+    Counts, audit records and checkpoints are stored in that order. A table that cannot be read gets an
+    ERROR record and holds back its project's checkpoint; the other tables are still checked.
+    """
     return _reconcile(Estate(spark, data_dir), run_time, work_dir, "true").select(AUDIT.names)
 
 
 def reconcile_database_to_checkpoint(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Check and advance the projects that replicate into one database."""
+    """Check and advance the projects that replicate into one database.
+
+    Returns a verdict per listed table, with the project's stored checkpoint afterwards.
+    """
     projects = one_of("target_type", DATABASE_TARGETS)
     return _reconcile(Estate(spark, data_dir), run_time, work_dir, projects).select(
         *TABLE_KEY, "target_table", "checkpoint_value", *VERDICT, "next_checkpoint"
@@ -53,7 +60,10 @@ def reconcile_database_to_checkpoint(
 def reconcile_lake_to_checkpoint(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Check and advance the projects that replicate into the lake, each in its own raw zone."""
+    """Check and advance the projects that replicate into the lake, each in its own raw zone.
+
+    The other zone is never a fallback, and name affixes and replica filters do not apply.
+    """
     projects = f"target_type = '{LAKE_TARGET}'"
     return _reconcile(Estate(spark, data_dir), run_time, work_dir, projects).select(
         *TABLE_KEY, "target_schema", "target_table", "checkpoint_value", *VERDICT, "next_checkpoint"
@@ -63,7 +73,10 @@ def reconcile_lake_to_checkpoint(
 def reconcile_mixed_targets(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Check and advance the projects with several target systems, each table on its own route."""
+    """Check and advance the projects with several target systems, each table on its own route.
+
+    The route decides the table's target name, filters and cutoff rule. Without one, it is the lake.
+    """
     target = ("route", "target_schema", "target_table")
     projects = "contains(target_type, ',')"
     return _reconcile(Estate(spark, data_dir), run_time, work_dir, projects).select(
@@ -79,7 +92,11 @@ def reconcile_date_window(
     run_time: datetime = RUN_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Check every listed table between two midnights, both included, and move no checkpoint."""
+    """Check every listed table between two midnights, both included, and move no checkpoint.
+
+    This is for looking into a past period. The audit records carry the window's start as their
+    checkpoint, and a table without an audit column is counted whole.
+    """
     window = DateWindow.parse(lower, upper)
     estate = Estate(spark, data_dir)
     state = FolderState(spark, work_dir or scratch_folder(spark, "state"))
@@ -94,7 +111,11 @@ def reconcile_successive_runs(
     run_times: Sequence[datetime] = THREE_RUNS,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Work off several scheduled runs, each from the checkpoints that the one before it stored."""
+    """Work off several scheduled runs, each from the checkpoints that the one before it stored.
+
+    Each is a full run with its own audit records. For the verdicts alone, ``reconcile_catch_up`` needs
+    just one scan.
+    """
     estate = Estate(spark, data_dir)
     settings, state = estate.settings(), estate_state(estate, work_dir)
     results = [
@@ -109,7 +130,10 @@ def reconcile_successive_runs(
 def write_count_snapshot(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep each side's count at the checkpoint as evidence, with the relation and filter behind it."""
+    """Keep each side's count at the checkpoint as evidence, with the relation and filter behind it.
+
+    This is the first step of a run. Repeating it with the same ``run_time`` adds nothing.
+    """
     estate = Estate(spark, data_dir)
     settings, run = estate.settings(), estate_run(estate, run_time, work_dir)
     manifest = Manifest.pin(resolve_tables(run.checkpointed_projects(settings), settings))

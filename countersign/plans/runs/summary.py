@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs
+from countersign.functions.expressions import exprs, named
 from countersign.functions.verdicts import DIFF_COUNT
 from countersign.operators.counts import blank_unreadable, count_tables
 from countersign.operators.manifest import load_checkpointed_manifest
@@ -26,7 +26,7 @@ def summarise(verdicts: DataFrame) -> DataFrame:
     level = "elt(int(grouping_id()) + 1, 'PROJECT_ROUTE', 'PROJECT', 'ROUTE', 'TOTAL') AS level"
     return (
         verdicts.cube("task_name", "route")
-        .agg(*exprs(level, *(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*exprs(level), *named(figures))
         .selectExpr(
             "level",
             "coalesce(task_name, '') AS task_name",
@@ -38,7 +38,10 @@ def summarise(verdicts: DataFrame) -> DataFrame:
 
 
 def run_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the verdicts that a run at the stored checkpoints reaches."""
+    """Summarise the verdicts that a run at the stored checkpoints reaches.
+
+    Nothing is stored. Tables that cannot be read count as ``error_tables`` and lower the pass rate.
+    """
     estate = Estate(spark, data_dir)
     counts = count_tables(ListedRows(load_checkpointed_manifest(estate), estate.rows))
     counts = blank_unreadable(counts, estate.table("table_catalog"))

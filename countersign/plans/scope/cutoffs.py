@@ -11,7 +11,11 @@ from countersign.sources.schemas import Side
 
 
 def compare_cutoff_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each timed table's source rows every cutoff rule would keep at its checkpoint."""
+    """How many of each timed table's source rows every cutoff rule would keep at its checkpoint.
+
+    Where the figures differ, two systems can disagree about identical tables. ``number_rows`` is given
+    only for tables that are audited by a day number.
+    """
     estate = Estate(spark, data_dir)
     rules = {rule.lower(): rule for rule in Cutoff}
     manifest = load_checkpointed_manifest(estate, TIMED).with_columns(
@@ -40,7 +44,11 @@ def compare_cutoff_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_cutoff_false_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the lake verdicts that would change if the lake used its source's cutoff rule."""
+    """Find the lake verdicts that would change if the lake used its source's cutoff rule.
+
+    A FALSE_ALARM fails only because the lake compares by whole seconds. A FALSE_PASS passes only
+    because it does.
+    """
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate, f"{TIMED} AND target_side = '{Side.LAKE}'")
     manifest = manifest.with_columns(*scope_limit("source", "checkpoint_value", "source_cutoff"))

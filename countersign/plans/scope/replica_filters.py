@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs
+from countersign.functions.expressions import named
 from countersign.operators.manifest import TABLE_KEY, load_checkpointed_manifest
 from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate
@@ -12,7 +12,11 @@ from countersign.stores.scratch import scratch_folder
 
 
 def target_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class each database replica's rows by the first filter that removes them, if any does."""
+    """Class each database replica's rows by the first filter that removes them, if any does.
+
+    The classes add up to ``all_rows``. Use it when a target count is lower than the table's size
+    suggests.
+    """
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate, f"target_side = '{Side.DATABASE}'")
     classes = {
@@ -28,7 +32,7 @@ def target_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         ListedRows(manifest, estate.rows)
         .target("table_id", *flags, live_only=False)
         .groupBy("table_id")
-        .agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in classes.items())))
+        .agg(*named(classes, "count_if({})"))
     )
     return manifest.complete(counts).select(*TABLE_KEY, *classes)
 

@@ -63,7 +63,11 @@ def audit_column_fitness(
 def quarantine_bad_audit_values(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Store, whole, the rows whose audit value is missing, malformed or after ``run_time``."""
+    """Store, whole, the rows whose audit value is missing, malformed or after ``run_time``.
+
+    Checkpoint counts silently miss or misplace such rows. The result names each one, with the
+    ``raw_value`` of those that are malformed.
+    """
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "quarantine")
     as_text = {
         "created_at": "coalesce(created_text, string(created_at))",

@@ -31,7 +31,11 @@ def catalogued_sizes(estate: Estate, *sides: Side) -> DataFrame:
 
 
 def unlisted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogued tables that are no listed table's source or target, and how big they are."""
+    """The catalogued tables that are no listed table's source or target, and how big they are.
+
+    Nothing checks these. Names match exactly, so a table listed in the wrong case is among them, and so
+    is a copy in the unused lake zone.
+    """
     estate = Estate(spark, data_dir)
     settings = estate.settings()
     checked = resolve_tables(project_settings(settings.recon_projects), settings).selectExpr(
@@ -42,7 +46,11 @@ def unlisted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_lake_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each lake database that has both raw zones, compare the zones table by table."""
+    """For each lake database that has both raw zones, compare the zones table by table.
+
+    Run this before switching a project from one zone to the other. A count is null where the zone lacks
+    the table.
+    """
     in_zones = (
         catalogued_sizes(Estate(spark, data_dir), Side.LAKE)
         .where("endswith(schema_name, '_RAW') OR endswith(schema_name, '_RAW_ATT')")

@@ -34,7 +34,10 @@ def judge_lines(table_lists: DataFrame, recon_projects: DataFrame) -> DataFrame:
 
 
 def load_table_lists(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the accepted names and the rejected lines, and say what became of every line."""
+    """Store the accepted names and the rejected lines, and say what became of every line.
+
+    A line is rejected if its project has no settings, if it is blank, or if it repeats an earlier one.
+    """
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "lists")
     lines = judge_lines(estate.table("table_lists"), estate.table("recon_projects"))
     accepted = lines.where("line_status = 'ACCEPTED'").select("task_name", "line_no", "table_name")

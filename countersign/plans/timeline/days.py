@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs, literal
+from countersign.functions.expressions import exprs, literal, named
 from countersign.functions.scopes import DateWindow
 from countersign.functions.times import MINUTES_PER_DAY, midnight, plus_minutes
 from countersign.functions.verdicts import COUNTS_AND_VERDICT, DIFF_COUNT
@@ -82,6 +82,6 @@ def mismatch_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", DIFF_COUNT, f"count_if(source_count = target_count) {so_far} AS good_days")
         .where("diff_count <> 0")
         .groupBy("table_id", "good_days")
-        .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*named(figures))
     )
     return manifest.label(periods).select(*TABLE_KEY, *figures)

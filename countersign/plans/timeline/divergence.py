@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.defaults import RUN_TIME
-from countersign.functions.expressions import exprs, literal
+from countersign.functions.expressions import exprs, literal, named
 from countersign.functions.times import plus_minutes, seconds_between, whole_steps
 from countersign.functions.verdicts import DIFF_COUNT
 from countersign.operators.counts import NET_COUNT, SIDE_COUNTS
@@ -38,7 +38,7 @@ def first_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     divergence = (
         look_back(moments, ["table_id"], "audit_time", {"net_before": "net"})
         .groupBy("table_id")
-        .agg(*exprs(*(f"{figure} AS {name}" for name, figure in figures.items())))
+        .agg(*named(figures))
     )
     return manifest.complete(divergence).select(*TABLE_KEY, *figures)
 

@@ -8,6 +8,7 @@ from countersign.errors import SetupError
 from countersign.functions.expressions import exprs
 from countersign.functions.times import plus_minutes
 from countersign.functions.verdicts import COUNTS_AND_VERDICT, DIFF_COUNT, RECON_STATUS
+from countersign.operators.checkpoints import checkpoint_after
 from countersign.operators.counts import SIDE_COUNTS, blank_unreadable, count_steps
 from countersign.operators.manifest import TABLE_KEY, TIMED, load_checkpointed_manifest
 from countersign.operators.rows import ListedRows
@@ -36,7 +37,7 @@ def reconcile_catch_up(spark: SparkSession, data_dir: str, steps: int = 42) -> D
     return blank_unreadable(counts, estate.table("table_catalog")).selectExpr(
         *TABLE_KEY,
         "int(step_no) AS step_no",
-        f"{plus_minutes('checkpoint_value', 'step_no * step_mins')} AS checkpoint_value",
+        f"{checkpoint_after('step_no')} AS checkpoint_value",
         *COUNTS_AND_VERDICT,
     )
 
@@ -44,7 +45,10 @@ def reconcile_catch_up(spark: SparkSession, data_dir: str, steps: int = 42) -> D
 def verdicts_by_settle_delay(
     spark: SparkSession, data_dir: str, delays_mins: Sequence[int] = (0, 15, 60, 240, 1440)
 ) -> DataFrame:
-    """The verdict of each timed table had its run waited so many minutes after the checkpoint."""
+    """The verdict of each timed table had its run waited so many minutes after the checkpoint.
+
+    The shortest delay without ``late_rows`` is how long a run should wait for the replicas to settle.
+    """
     estate = Estate(spark, data_dir)
     delays = list(enumerate(delays_mins))
     manifest = load_checkpointed_manifest(estate, TIMED).with_columns(

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.defaults import RUN_TIME
-from countersign.functions.expressions import exprs
-from countersign.functions.times import MINUTES_PER_DAY, interval_end, plus_minutes
+from countersign.functions.expressions import computed_once, exprs
+from countersign.functions.times import MICROS_PER_MINUTE, MINUTES_PER_DAY, micros_between, plus_minutes
+from countersign.operators.checkpoints import INTERVAL_NO, checkpoint_after
 from countersign.operators.manifest import (
     TABLE_KEY,
     TIMED,
@@ -28,27 +29,28 @@ def late_row_monitor(estate: Estate, feed: Feed, work_dir: str, grace_mins: int
     """
     spark = estate.spark
     manifest = fixed_manifest(spark, work_dir, lambda: load_checkpointed_manifest(estate, TIMED))
-    end = f"{interval_end('checkpoint_value', 'audit_time', 'step_mins')} AS interval_end"
     rows = (
         ListedRows(manifest, feed.rows)
-        .target(*TABLE_KEY, end, "row_id", "audit_time", "loaded_at", "payload")
-        .where("audit_time IS NOT NULL")
+        .target("*", f"{computed_once(INTERVAL_NO)} AS interval_no")
+        .where("interval_no IS NOT NULL")
     )
-    late = f"loaded_at > {plus_minutes('interval_end', grace_mins)}"
-    key = [*TABLE_KEY, "interval_end"]
-    totals = rows.groupBy(key).agg(
-        *exprs(
-            f"count_if({late}) AS late_rows",
-            f"count(*) - count_if({late}) AS on_time_rows",
-            "max(loaded_at) AS last_loaded_at",
-        )
+    due_micros = f"(interval_no * step_mins + {grace_mins}) * {MICROS_PER_MINUTE}"
+    late = f"{micros_between('checkpoint_value', 'loaded_at')} > {due_micros}"
+    interval = (*TABLE_KEY, f"{checkpoint_after('interval_no')} AS interval_end")
+    late_rows = rows.where(late).selectExpr(*interval, "row_id", "audit_time", "loaded_at", "payload")
+
+    totals = rows.groupBy("table_id", "interval_no").agg(
+        *exprs(f"count_if({late}) AS late_rows", "count(*) AS all_rows", "max(loaded_at) AS last_loaded_at")
+    )
+    to_recount = manifest.label(totals.where("late_rows > 0")).selectExpr(
+        *interval, "late_rows", "all_rows - late_rows AS on_time_rows", "last_loaded_at"
     )
-    intervals = KeyedTable(spark, f"{work_dir}/late_intervals", totals.schema, key)
+    table = KeyedTable(spark, f"{work_dir}/late_intervals", to_recount.schema, [*TABLE_KEY, "interval_end"])
     writers = [
-        to_files(rows.where(late), f"{work_dir}/late_rows"),
-        on_changes(totals.where("late_rows > 0"), intervals.upsert, f"{work_dir}/progress"),
+        to_files(late_rows, f"{work_dir}/late_rows"),
+        on_changes(to_recount, table.upsert, f"{work_dir}/progress"),
     ]
-    return Monitor(spark, writers, intervals.read)
+    return Monitor(spark, writers, table.read)
 
 
 def overdue_row_monitor(

@@ -8,6 +8,7 @@ from countersign.defaults import RUN_TIME, STEP_MINS
 from countersign.functions import times
 from countersign.functions.expressions import exprs
 from countersign.functions.verdicts import COUNTS_AND_VERDICT, DIFF_COUNT, RECON_STATUS
+from countersign.operators.checkpoints import INTERVAL_NO, checkpoint_after
 from countersign.operators.counts import SIDE_COUNTS, blank_unreadable
 from countersign.operators.manifest import (
     TABLE_KEY,
@@ -58,19 +59,18 @@ def interval_verdict_monitor(estate: Estate, feed: Feed, work_dir: str) -> Monit
     State is one row per table and interval, so it grows with time and not with the rows.
     """
     manifest = fixed_manifest(estate.spark, work_dir, lambda: load_checkpointed_manifest(estate, TIMED))
-    end = times.interval_end("checkpoint_value", "audit_time", "step_mins")
-    verdicts = (
+    totals = (
         ListedRows(manifest, feed.rows)
-        .both(*TABLE_KEY, "step_mins", "is_source", "audit_time", f"{end} AS interval_end")
+        .both("table_id", "is_source", "audit_time", f"{INTERVAL_NO} AS interval_no")
         .where("audit_time IS NOT NULL")
-        .groupBy(*TABLE_KEY, "step_mins", "interval_end")
+        .groupBy("table_id", "interval_no")
         .agg(*exprs(*SIDE_COUNTS))
-        .selectExpr(
-            *TABLE_KEY,
-            f"{times.plus_minutes('interval_end', '-step_mins')} AS interval_start",
-            "interval_end",
-            *COUNTS_AND_VERDICT,
-        )
+    )
+    verdicts = manifest.label(totals).selectExpr(
+        *TABLE_KEY,
+        f"{checkpoint_after('interval_no - 1')} AS interval_start",
+        f"{checkpoint_after('interval_no')} AS interval_end",
+        *COUNTS_AND_VERDICT,
     )
     key = [*TABLE_KEY, "interval_end"]
     table = KeyedTable(estate.spark, f"{work_dir}/interval_verdicts", verdicts.schema, key)
@@ -130,18 +130,18 @@ def _closed_intervals(
     event_time = f"timestamp_micros({times.micros_between(origin, 'audit_time')} - 1) AS event_time"
     listed = ListedRows(manifest, feed.rows)
     source, target = (
-        side(*TABLE_KEY, "is_source", "audit_time", event_time)
+        side("table_id", "is_source", "audit_time", event_time)
         .where(f"audit_time <= {now}")
         .withWatermark("event_time", f"{delay_mins} minutes")
         for side in (listed.source, listed.target)
     )
-    return (
+    totals = (
         source.unionByName(target)
-        .groupBy(*TABLE_KEY, *exprs(f"window(event_time, '{interval_mins} minutes')"))
+        .groupBy("table_id", *exprs(f"window(event_time, '{interval_mins} minutes')"))
         .agg(*exprs(*SIDE_COUNTS))
-        .selectExpr(
-            *TABLE_KEY,
-            f"{origin} + unix_micros(window.end) * {times.MICROSECOND} AS interval_end",
-            *COUNTS_AND_VERDICT,
-        )
+    )
+    return manifest.label(totals).selectExpr(
+        *TABLE_KEY,
+        f"{origin} + unix_micros(window.end) * {times.MICROSECOND} AS interval_end",
+        *COUNTS_AND_VERDICT,
     )

@@ -11,6 +11,7 @@ from countersign.functions import record_ids, scopes, times
 from countersign.functions.expressions import keyword, literal, one_of, setting
 from countersign.functions.scopes import Cutoff, DateWindow
 from countersign.functions.verdicts import DIFF_COUNT, JOB_STATUS, RECON_STATUS
+from countersign.operators.checkpoints import INTERVAL_NO, checkpoint_after
 from countersign.sources.local import local_frame
 from countersign.sources.schemas import BIGINT, INT, TEXT, TIME, schema
 from tests.awkward import ODD_TEXTS
@@ -94,8 +95,8 @@ def test_the_three_forms_of_a_cutoff_agree(spark, rule, pairs):
 def test_intervals_exclude_their_start_and_include_their_end(spark, cases):
     rows = [(start, start + offset, step) for start, offset, step in cases]
     steps = [-(-offset // timedelta(minutes=step)) for _, offset, step in cases]
-    expressions = times.steps_to_reach("w", "t", "m"), times.interval_end("w", "t", "m")
-    assert evaluate(spark, {"w": TIME, "t": TIME, "m": INT}, rows, *expressions) == [
+    columns = {"checkpoint_value": TIME, "audit_time": TIME, "step_mins": INT}
+    assert evaluate(spark, columns, rows, INTERVAL_NO, checkpoint_after(INTERVAL_NO)) == [
         (k, w + k * timedelta(minutes=m)) for k, (w, _, m) in zip(steps, rows, strict=True)
     ]
 
