@@ -1,7 +1,7 @@
 """Check that replicated tables hold as many rows as their sources.
 
-The exit status is 0 on success, 1 if a project's run found a table that did not pass, and 2 if
-the arguments or settings were refused.
+The exit status is 0 on success, 1 if the job crashed, 2 if the arguments or settings were refused,
+and 3 if a project's run finished but a table did not pass.
 """
 
 import argparse
@@ -28,6 +28,8 @@ from countersign.stores.versioned import publish
 AUDIT_KEYS = ("AUDIT_CONN_STRING", "AUDIT_RECON_TABLE", "AUDIT_CONTROL_TABLE")
 AUDIT_CREDENTIAL_KEYS = ("AUDIT_USERNAME", "AUDIT_PASSWD")
 
+REFUSED, NOT_PASSED = 2, 3
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             _run_job(spark, JOBS[options.command], options)
     except SetupError as error:
         print(f"countersign: {error}", file=sys.stderr)
-        return 2
+        return REFUSED
     return 0
 
 
@@ -65,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     project.add_argument("--state", required=True, help="folder for what the runs store")
     project.add_argument("--audit-database", help="file that describes an audit database")
     project.add_argument("--hive", action="store_true", help="find lake tables in a Hive metastore")
+    project.add_argument("--advance", action="store_true", help="move the checkpoint after a window run too")
     project.add_argument("--run-time", type=_time, default=now, help="default: now, in UTC")
 
     enrol = commands.add_parser("enrol", help="Give a project its first checkpoint.")
@@ -87,9 +90,9 @@ def _run_project(options: argparse.Namespace, arguments: list[str]) -> int:
     catalog = {"spark.sql.catalogImplementation": "hive"} if options.hive else {}
     spark = build_session(f"countersign {name}", catalog)
     state = _project_state(spark, options)
-    verdicts = reconcile_project(spark, arguments, options.home, state, options.run_time)
+    verdicts = reconcile_project(spark, arguments, options.home, state, options.run_time, options.advance)
     summarise(verdicts).where("level = 'PROJECT_ROUTE'").drop("level").show(truncate=False)
-    return 0 if verdicts.where("recon_status <> 'PASSED'").isEmpty() else 1
+    return 0 if verdicts.where("recon_status <> 'PASSED'").isEmpty() else NOT_PASSED
 
 
 def _project_state(spark: SparkSession, options: argparse.Namespace) -> State:

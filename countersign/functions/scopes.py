@@ -76,6 +76,10 @@ class DateWindow:
         """Whether ``audit_time`` lies in the window."""
         return f"{audit_time} BETWEEN {literal(self.start)} AND {literal(self.end)}"
 
+    def every_date(self) -> str:
+        """A generator of the dates from ``lower`` to ``upper``."""
+        return f"explode(sequence({literal(self.lower)}, {literal(self.upper)}))"
+
 
 def _parse_date(text: str) -> date:
     try:

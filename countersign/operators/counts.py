@@ -99,7 +99,7 @@ class StackedCounter:
     def count(self, manifest: Manifest, window: DateWindow | None) -> DataFrame:
         """Two rows per table, in the columns of a count snapshot."""
         scope = f"audit_column IS NULL OR {window.contains('audit_time')}" if window else "in_scope"
-        counts = count_tables(ListedRows(manifest, self._estate.rows), scope)
+        counts = count_tables(ListedRows(manifest, self._estate.rows, dates=window), scope)
         source = _evidence("source", "table_name", [_scope_text("source", window)])
         target = _evidence("target", "target_table", [_scope_text("target", window), *_FILTER_TEXTS])
         return blank_unreadable(counts, self._estate.table("table_catalog")).selectExpr(

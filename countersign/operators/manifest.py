@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
-from typing import Self
+from datetime import timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from countersign.errors import SetupError
-from countersign.functions.expressions import one_of
-from countersign.functions.times import NO_TIME
+from countersign.functions.expressions import literal, one_of
+from countersign.functions.scopes import DateWindow
+from countersign.functions.times import NO_TIME, day_number
 from countersign.operators.checkpoints import with_checkpoints
 from countersign.operators.resolve import project_settings, resolve_tables
 from countersign.sources.estate import Estate
@@ -30,6 +32,17 @@ BROADCAST_TABLES = 250_000
 # Up to this many schema or table names are handed to the scan as a filter.
 PUSHED_NAMES = 100
 
+_SOURCE_NAME, _TARGET_NAME = ("source_schema", "table_name"), ("target_schema", "target_table")
+
+
+class _Reader(NamedTuple):
+    """What one listed table wants from one side's stack."""
+
+    schema: str
+    table: str
+    audit_field: str | None
+    is_unlimited: bool
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -78,15 +91,22 @@ class Manifest:
 
     def uses(self, side: Side) -> bool:
         """Whether a listed table may have rows on this side."""
-        return self.inline is None or bool(self._names(side))
+        return self.inline is None or bool(self._readers(side))
+
+    def narrow(self, rows: DataFrame, side: Side, dates: DateWindow | None = None) -> DataFrame:
+        """Filter stacked rows on their bare columns, so that the scan can skip files and row groups.
 
-    def narrow(self, rows: DataFrame, side: Side) -> DataFrame:
-        """Filter stacked rows so that the scan can skip other tables. No listed row is lost."""
+        No row of a listed table is lost, unless its audit time lies on none of the ``dates``.
+        """
         if self.inline is None:
             return rows
-        names = self._names(side)
-        wanted = {"schema_name": {n[0] for n in names}, "table_name": {n[1] for n in names}}
-        tests = [one_of(c, sorted(v)) for c, v in wanted.items() if len(v) <= PUSHED_NAMES]
+        readers = self._readers(side)
+        wanted = {"schema_name": {r.schema for r in readers}, "table_name": {r.table for r in readers}}
+        tests = [one_of(c, sorted(names)) for c, names in wanted.items() if len(names) <= PUSHED_NAMES]
+        if dates:
+            counted_whole = one_of("table_name", sorted({r.table for r in readers if r.is_unlimited}))
+            fields = sorted({r.audit_field for r in readers if r.audit_field})
+            tests.append(f"({' OR '.join([counted_whole, *(_on_dates(f, side, dates) for f in fields)])})")
         return rows.where(" AND ".join(tests)) if tests else rows
 
     def label(self, figures: DataFrame) -> DataFrame:
@@ -103,12 +123,13 @@ class Manifest:
         """A frame with at most one row per table is as small as the manifest."""
         return F.broadcast(frame) if self.is_small else frame
 
-    def _names(self, side: Side) -> list[tuple[str, str]]:
-        if side is Side.SOURCE:
-            names = ((t.source_schema, t.table_name) for t in self.inline)
-        else:
-            names = ((t.target_schema, t.target_table) for t in self.inline if t.target_side == side)
-        return [name for name in names if None not in name]
+    def _readers(self, side: Side) -> list[_Reader]:
+        schema, table = _SOURCE_NAME if side is Side.SOURCE else _TARGET_NAME
+        return [
+            _Reader(entry[schema], entry[table], entry.audit_field, entry.audit_column is None)
+            for entry in self.inline
+            if side in (Side.SOURCE, entry.target_side) and entry[schema] is not None
+        ]
 
 
 def load_manifest(estate: Estate, where: str = "true") -> Manifest:
@@ -124,3 +145,13 @@ def load_checkpointed_manifest(estate: Estate, where: str = "true") -> Manifest:
     projects = project_settings(settings.recon_projects)
     projects = with_checkpoints(projects, current_control(estate))
     return Manifest.pin(resolve_tables(projects, settings).where(where))
+
+
+def _on_dates(audit_field: str, side: Side, dates: DateWindow) -> str:
+    """Whether a stored audit value may lie on one of the dates. The lake's text sorts like its times."""
+    if audit_field == "changed_ymd":
+        first, last = day_number(literal(dates.lower)), day_number(literal(dates.upper))
+        return f"changed_ymd BETWEEN {first} AND {last}"
+    ends = dates.start, dates.end + timedelta(days=1)
+    first, after = (literal(str(end) if side is Side.LAKE else end) for end in ends)
+    return f"{audit_field} >= {first} AND {audit_field} < {after}"

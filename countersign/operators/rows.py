@@ -90,7 +90,8 @@ class ListedRows:
 
     ``audit_expression`` replaces the audit column by an expression over ``created_at`` and
     ``updated_at``, which it sees as times on every side. ``audit_times=False`` leaves out the
-    last two columns, and so spares parsing the lake's text.
+    last two columns, and so spares parsing the lake's text. A caller that needs only some
+    ``dates`` names them, and the scan may then skip timed rows of other dates.
     """
 
     def __init__(
@@ -99,11 +100,13 @@ class ListedRows:
         read: RowReader,
         audit_times: bool = True,
         audit_expression: str | None = None,
+        dates: scopes.DateWindow | None = None,
     ) -> None:
         self.manifest = manifest
         self._read = read
         self._audit_times = audit_times
         self._audit_expression = audit_expression
+        self._dates = dates
         self._replica_sides = list(filter(manifest.uses, REPLICA_SIDES)) or REPLICA_SIDES
 
     def source(self, *columns: str) -> DataFrame:
@@ -133,7 +136,7 @@ class ListedRows:
         return rows.selectExpr(*columns)
 
     def _matched(self, sides: Sequence[Side]) -> DataFrame:
-        rows = stored_rows(lambda side: self.manifest.narrow(self._read(side), side), sides)
+        rows = stored_rows(lambda side: self.manifest.narrow(self._read(side), side, self._dates), sides)
         readers = self._readers({side is Side.SOURCE for side in sides})
         # Looking up one number takes half the time of looking up two names. The names are still
         # compared; the coalesce only keeps Catalyst from making them part of the join key.

@@ -55,7 +55,7 @@ def regrade_audit_history(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     work_dir = work_dir or scratch_folder(spark, "regrade")
     audit = Estate(spark, data_dir).table("recon_audit")
-    publish(audit.where(f"{PROJECT} IS NULL"), f"{work_dir}/foreign_audit_records")
+    publish(audit.where(f"{PROJECT} IS NULL").hint("rebalance"), f"{work_dir}/foreign_audit_records")
 
     corrected = ("job_started_at", "diff_count", "job_status", "recon_status", "remark")
     kept = ", ".join(name for name in AUDIT.names if name not in corrected)

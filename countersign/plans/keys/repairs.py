@@ -48,7 +48,7 @@ def export_resend_rows(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "export")
     rows = ListedRows(load_checkpointed_manifest(estate), estate.rows)
-    return export_by_project(rows_to_resend(rows), f"{work_dir}/resend_rows")
+    return export_by_project(rows_to_resend(rows).hint("rebalance", "task_name"), f"{work_dir}/resend_rows")
 
 
 def export_surplus_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def export_surplus_rows(spark: SparkSession, data_dir: str, work_dir: str | None
         "target_count - source_count AS surplus_rows",
         "source_count AS keep_rows",
     )
-    return export_by_project(surplus, f"{work_dir}/surplus_rows")
+    return export_by_project(surplus.hint("rebalance", "task_name"), f"{work_dir}/surplus_rows")
 
 
 def _gaps(rows: ListedRows) -> DataFrame:

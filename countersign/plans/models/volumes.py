@@ -80,7 +80,7 @@ def forecast_daily_volume(
     estate = Estate(spark, data_dir)
     manifest = load_manifest(estate, TIMED)
     counts = (
-        ListedRows(manifest, estate.rows)
+        ListedRows(manifest, estate.rows, dates=days)
         .source("task_name", "date(audit_time) AS day")
         .groupBy("task_name", "day")
         .agg(*exprs("count(*) AS actual_rows"))
@@ -88,7 +88,7 @@ def forecast_daily_volume(
     volumes = (
         manifest.tables.select("task_name")
         .distinct()
-        .selectExpr("task_name", f"{_every_day(days)} AS day")
+        .selectExpr("task_name", f"{days.every_date()} AS day")
         .join(counts, ["task_name", "day"], "left")
         .fillna(0, ["actual_rows"])
     )
@@ -139,9 +139,10 @@ def flag_unusual_volumes(
     dates = DateWindow.parse(first_date, last_date)
     estate = Estate(spark, data_dir)
     manifest = load_manifest(estate, TIMED)
+    counts = count_days(ListedRows(manifest, estate.rows, dates=dates))
     days = (
-        manifest.tables.selectExpr("table_id", *TABLE_KEY, f"{_every_day(dates)} AS audit_date")
-        .join(count_days(ListedRows(manifest, estate.rows)), ["table_id", "audit_date"], "left")
+        manifest.tables.selectExpr("table_id", *TABLE_KEY, f"{dates.every_date()} AS audit_date")
+        .join(counts, ["table_id", "audit_date"], "left")
         .fillna(0, ["source_count", "target_count"])
     )
     return unusual_days(days, threshold).selectExpr(
@@ -154,7 +155,3 @@ def flag_unusual_volumes(
         "score",
         "source_count = target_count AS counts_agree",
     )
-
-
-def _every_day(dates: DateWindow) -> str:
-    return f"explode(sequence({literal(dates.lower)}, {literal(dates.upper)}))"

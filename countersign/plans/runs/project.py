@@ -49,13 +49,14 @@ def reconcile_project(
     home: str,
     state: State,
     run_time: datetime,
+    advance_after_window: bool = False,
     audit_columns: Collection[str] | None = None,
 ) -> DataFrame:
     """Reconcile the project in ``<home>/<project>`` and return a verdict per listed table.
 
     Bad arguments, missing files and a missing checkpoint raise ``SetupError`` before anything is
-    written. A window run needs no checkpoint and moves none. ``audit_columns`` restricts what
-    the audit lookup may name, for folders whose owners should not run their own SQL.
+    written. A window run needs no checkpoint, and by default moves none. ``audit_columns`` restricts
+    what the audit lookup may name, for folders whose owners should not run their own SQL.
     """
     request = ProjectArguments.parse(arguments)
     folder = ProjectFolder(spark, home, request.project)
@@ -68,7 +69,7 @@ def reconcile_project(
     )
     run = Run(counter, state, run_time)
     if request.window:
-        verdicts = reconcile_window(settings, run, request.window)
+        verdicts = reconcile_window(settings, run, request.window, advance_after_window)
     elif run.checkpointed_projects(settings).isEmpty():
         raise SetupError(f"project {request.project} has no checkpoint in the control table")
     else:

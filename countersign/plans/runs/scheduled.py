@@ -11,7 +11,7 @@ from countersign.functions.expressions import one_of
 from countersign.functions.scopes import DateWindow
 from countersign.functions.verdicts import VERDICT
 from countersign.operators.counts import StackedCounter
-from countersign.operators.history import latest_checks, past_checks
+from countersign.operators.history import latest_checks
 from countersign.operators.manifest import TABLE_KEY, Manifest
 from countersign.operators.resolve import (
     DATABASE_TARGETS,
@@ -150,7 +150,7 @@ def recheck_failed_tables(
     estate = Estate(spark, data_dir)
     settings, run = estate.settings(), estate_run(estate, run_time, work_dir)
     failures = (
-        latest_checks(past_checks(estate.table("recon_audit")))
+        latest_checks(estate.table("recon_audit"))
         .where("failed")
         .selectExpr(*TABLE_KEY, "job_started_at AS failed_at", "checkpoint_value AS failed_value")
     )

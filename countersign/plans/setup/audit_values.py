@@ -96,5 +96,5 @@ def quarantine_bad_audit_values(
         "payload",
     )
     bad = rows.where(f"audit_time IS NULL OR audit_time > {literal(run_time)}")
-    quarantine = publish(bad, f"{work_dir}/bad_audit_values")
+    quarantine = publish(bad.hint("rebalance"), f"{work_dir}/bad_audit_values")
     return quarantine.select(*TABLE_KEY, "side", "row_id", "reason", "raw_value")

@@ -1,28 +1,31 @@
 """Day-by-day comparison of the timed tables."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs, literal, named
+from countersign.functions.expressions import exprs, named
 from countersign.functions.scopes import DateWindow
-from countersign.functions.times import MINUTES_PER_DAY, midnight, plus_minutes
+from countersign.functions.times import midnight
 from countersign.functions.verdicts import COUNTS_AND_VERDICT, DIFF_COUNT
 from countersign.operators.counts import SIDE_COUNTS, count_days
-from countersign.operators.manifest import TABLE_KEY, TIMED, load_manifest
-from countersign.operators.rows import ListedRows
+from countersign.operators.manifest import TABLE_KEY, TIMED, Manifest, load_manifest
+from countersign.operators.rows import ListedRows, RowReader
 from countersign.sources.estate import Estate
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable
 
 
-def daily_window_verdicts(rows: ListedRows, dates: DateWindow) -> DataFrame:
+def daily_window_verdicts(manifest: Manifest, read: RowReader, dates: DateWindow) -> DataFrame:
     """The verdict of a one-day window run for each table and each date of ``dates``.
 
     Windows include both midnights, so a row exactly at midnight also counts for the day before.
     """
-    last_midnight = plus_minutes(literal(dates.end), MINUTES_PER_DAY)
+    covered = DateWindow(dates.lower, dates.upper + timedelta(days=1))
     counts = (
-        rows.both("table_id", "is_source", "audit_time")
-        .where(f"audit_time BETWEEN {literal(dates.start)} AND {last_midnight}")
+        ListedRows(manifest, read, dates=covered)
+        .both("table_id", "is_source", "audit_time")
+        .where(covered.contains("audit_time"))
         .groupBy(
             "table_id",
             *exprs("date(audit_time) AS day", f"audit_time = {midnight('audit_time')} AS shared"),
@@ -32,9 +35,8 @@ def daily_window_verdicts(rows: ListedRows, dates: DateWindow) -> DataFrame:
         .groupBy("table_id", "window_date")
         .agg(*exprs("sum(source_count) AS source_count", "sum(target_count) AS target_count"))
     )
-    every_date = f"explode(sequence({literal(dates.lower)}, {literal(dates.upper)})) AS window_date"
     return (
-        rows.manifest.tables.selectExpr("table_id", *TABLE_KEY, every_date)
+        manifest.tables.selectExpr("table_id", *TABLE_KEY, f"{dates.every_date()} AS window_date")
         .join(counts, ["table_id", "window_date"], "left")
         .fillna(0, ["source_count", "target_count"])
         .selectExpr(*TABLE_KEY, "window_date", *COUNTS_AND_VERDICT)
@@ -54,7 +56,7 @@ def backfill_daily_windows(
     """
     dates = DateWindow.parse(first_date, last_date)
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "backfill")
-    verdicts = daily_window_verdicts(ListedRows(load_manifest(estate, TIMED), estate.rows), dates)
+    verdicts = daily_window_verdicts(load_manifest(estate, TIMED), estate.rows, dates)
     by_date = ["window_date"]
     table = KeyedTable(spark, f"{work_dir}/daily_verdicts", verdicts.schema, by_date, by_date)
     table.upsert(verdicts.repartition(spark.sparkContext.defaultParallelism, *by_date))

@@ -1,11 +1,12 @@
 """When a replica left its source, and how far behind it is."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.defaults import RUN_TIME
 from countersign.functions.expressions import exprs, literal, named
+from countersign.functions.scopes import DateWindow
 from countersign.functions.times import plus_minutes, seconds_between, whole_steps
 from countersign.functions.verdicts import DIFF_COUNT
 from countersign.operators.counts import NET_COUNT, SIDE_COUNTS
@@ -57,15 +58,15 @@ def bisect_mismatch_windows(
     """
     estate, origin = Estate(spark, data_dir), literal(start)
     manifest = load_manifest(estate, TIMED)
-    end = plus_minutes(origin, window_mins * 2**splits)
+    end = start + timedelta(minutes=window_mins * 2**splits)
     ancestors_differ = (
         f"sum(diff_count) OVER (PARTITION BY table_id, shiftright(window_no, {level})) <> 0"
         for level in range(1, splits + 1)
     )
     windows = (
-        ListedRows(manifest, estate.rows)
+        ListedRows(manifest, estate.rows, dates=DateWindow(start.date(), end.date()))
         .both("table_id", "is_source", "audit_time")
-        .where(f"audit_time >= {origin} AND audit_time < {end}")
+        .where(f"audit_time >= {origin} AND audit_time < {literal(end)}")
         .groupBy("table_id", *exprs(f"{whole_steps(origin, 'audit_time', window_mins)} AS window_no"))
         .agg(*exprs(*SIDE_COUNTS))
         .selectExpr("*", DIFF_COUNT)

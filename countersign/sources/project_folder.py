@@ -55,9 +55,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
-    """The ``name=value`` lines of a connection file. A name's last line holds; blank is unset."""
-    pairs = (row.line.partition("=") for row in read_lines(spark, path).collect())
-    values = {name.strip(PADDING): value.strip(PADDING) for name, _, value in pairs}
+    """The values of a Java properties file, without padding. Blank ones are left out."""
+    text = "\n".join(row.line for row in read_lines(spark, path).collect())
+    properties = spark._jvm.java.util.Properties()
+    properties.load(spark._jvm.java.io.StringReader(text))
+    values = {name: value.strip(PADDING) for name, value in properties.items()}
     return {name: value for name, value in values.items() if value}
 
 

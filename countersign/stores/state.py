@@ -72,7 +72,7 @@ def estate_state(estate: Estate, work_dir: str | None) -> FolderState:
 
     With the estate's own folder as ``work_dir``, all other jobs see what the runs store.
     """
-    if work_dir == estate.folder:
+    if work_dir and work_dir.rstrip("/") == estate.folder.rstrip("/"):
         return FolderState(estate.spark, work_dir, estate.table("recon_control"))
     folder = work_dir or scratch_folder(estate.spark, "state")
     return FolderState(estate.spark, folder, current_control(estate))

@@ -87,9 +87,10 @@ def closed_interval_monitor(
 ) -> Monitor:
     """Append an interval's one verdict when both sides are ``delay_mins`` past it, and forget it.
 
-    Each side has its own watermark and the slower one counts. Rows dated in the future are left
-    out, as they would close everything. Rows that come after their verdict are dropped, so this
-    is an early signal; the scheduled run remains the record.
+    Each side has its own watermark and the slower one counts. Spark stores only that one, so after
+    a restart both sides must deliver again before more intervals close. Rows dated in the future
+    are left out, as they would close everything. Rows that come after their verdict are dropped,
+    so this is an early signal; the scheduled run remains the record.
     """
     spark = estate.spark
     manifest = fixed_manifest(spark, work_dir, lambda: load_manifest(estate, TIMED))

@@ -31,7 +31,7 @@ def home(spark, tmp_path_factory) -> Path:
             "shop_CONNECTION.txt": f"# source\r\nCONNECTION_STRING = {home}/db\r\nDB_TYPE=Oracle\r\n"
             "SCHEMA_NAME=live\r\nTARGET=SQLSERVER,HIVE\r\nDB_NAME=shop\r\nDB_NAME_ATT=yes\r\n",
             "shop_TARGET_CONNECTION.txt": f"CONNECTION_STRING={home}/db\nSCHEMA_NAME=copy\n"
-            "TBL_NM_PREFIX=stg_\nDELETE_COLUMN_NAME=op\nENABLE_DSN=Y\nDSN_CONDITION=a=b",
+            "TBL_NM_PREFIX=stg_\nDELETE_COLUMN_NAME=op\nENABLE_DSN=Y\nDSN_CONDITION: a\\=b",
             "Tables_List.txt": "\N{BYTE ORDER MARK}orders\r\n\r\n items \norders\n",
             "Audit_List.txt": "orders=wrong\n# note\norders = CHANGED\nitems=IF(id = 0, changed, NULL)\n",
             "Tables_List_Tgtwise.txt": "orders=azure_sqldb\n",
@@ -51,7 +51,7 @@ def home(spark, tmp_path_factory) -> Path:
 def test_a_project_is_enrolled_reconciled_and_advanced(spark, home, work_dir, capsys):
     assert main(["enrol", "shop", str(CHECKPOINT), "--state", work_dir]) == 0
     assert main(["enrol", "shop", "2020-01-01", "--state", work_dir]) == 2
-    assert main(["project", "shop", "-f", "60", "--home", str(home), "--state", work_dir]) == 1
+    assert main(["project", "shop", "-f", "60", "--home", str(home), "--state", work_dir]) == 3
     assert "mismatched_tables" in capsys.readouterr().out
     records = Estate(spark, work_dir).table("recon_audit")
     assert bag(records.select("target_db", "target_table", "source_count", "target_count")) == {
@@ -70,6 +70,13 @@ def test_a_window_run_needs_no_checkpoint(spark, home, work_dir):
     assert not Path(work_dir, "control").exists()
 
 
+def test_a_window_run_advances_when_asked_to(spark, home, work_dir):
+    main(["enrol", "shop", str(CHECKPOINT), "--state", work_dir])
+    window = ["INC", "2024-03-19", "2024-03-20"]
+    assert main(["project", "shop", *window, "--advance", "--home", str(home), "--state", work_dir]) == 0
+    assert FolderState(spark, work_dir).control.read().first().last_upd_value == CHECKPOINT + 4 * HOUR
+
+
 @pytest.mark.parametrize(
     "arguments, reason",
     [
