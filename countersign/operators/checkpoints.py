@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 
 from countersign.functions.times import plus_minutes, steps_to_reach, whole_steps
 
+HAS_CHECKPOINT = "checkpoint_value IS NOT NULL"
+
 # Checkpoints cut time into intervals that include their end. Interval 0 ends at the stored one.
 INTERVAL_NO = steps_to_reach("checkpoint_value", "audit_time", "step_mins")
 
 
 def with_checkpoints(projects: DataFrame, control: DataFrame) -> DataFrame:
-    """The projects that have a checkpoint, each with it as ``checkpoint_value``."""
-    return projects.join(_checkpoints(control), "task_name")
-
-
-def without_checkpoints(projects: DataFrame, control: DataFrame) -> DataFrame:
-    """The projects with no control row, or with one that holds no checkpoint."""
-    return projects.join(_checkpoints(control), "task_name", "left_anti")
+    """Add each project's ``checkpoint_value``, which is null without a control row or a value in it."""
+    checkpoints = control.selectExpr("task_name", "last_upd_value AS checkpoint_value")
+    return projects.join(checkpoints, "task_name", "left")
 
 
 def checkpoint_after(steps: str | int) -> str:
@@ -32,9 +30,3 @@ def runs_due(now: str) -> str:
     """How many of a project's checkpoints, the stored one included, lie at or before ``now``."""
     steps = whole_steps("checkpoint_value", now, "step_mins")
     return f"IF(checkpoint_value > {now}, 0, {steps} + 1)"
-
-
-def _checkpoints(control: DataFrame) -> DataFrame:
-    return control.where("last_upd_value IS NOT NULL").selectExpr(
-        "task_name", "last_upd_value AS checkpoint_value"
-    )

@@ -12,7 +12,7 @@ from countersign.errors import SetupError
 from countersign.functions.expressions import literal, one_of
 from countersign.functions.scopes import DateWindow
 from countersign.functions.times import NO_TIME, day_number
-from countersign.operators.checkpoints import with_checkpoints
+from countersign.operators.checkpoints import HAS_CHECKPOINT, with_checkpoints
 from countersign.operators.resolve import project_settings, resolve_tables
 from countersign.sources.estate import Estate
 from countersign.sources.local import local_frame
@@ -111,18 +111,14 @@ class Manifest:
 
     def label(self, figures: DataFrame) -> DataFrame:
         """Give any number of rows keyed by ``table_id`` their table's columns."""
-        return figures.join(self._per_table(self.tables), "table_id", "left")
+        return figures.join(F.broadcast(self.tables) if self.is_small else self.tables, "table_id", "left")
 
     def complete(self, figures: DataFrame) -> DataFrame:
         """Every table with its one row of ``figures``; where that is missing, counts are 0."""
         counts = [name for name, kind in figures.dtypes if kind == "bigint" and name != "table_id"]
-        joined = self.tables.join(self._per_table(figures), "table_id", "left")
+        joined = self.tables.join(figures, "table_id", "left")
         return joined.fillna(0, counts) if counts else joined
 
-    def _per_table(self, frame: DataFrame) -> DataFrame:
-        """A frame with at most one row per table is as small as the manifest."""
-        return F.broadcast(frame) if self.is_small else frame
-
     def _readers(self, side: Side) -> list[_Reader]:
         schema, table = _SOURCE_NAME if side is Side.SOURCE else _TARGET_NAME
         return [
@@ -143,7 +139,7 @@ def load_checkpointed_manifest(estate: Estate, where: str = "true") -> Manifest:
     """The listed tables of the projects that have a checkpoint, with its ``checkpoint_value``."""
     settings = estate.settings()
     projects = project_settings(settings.recon_projects)
-    projects = with_checkpoints(projects, current_control(estate))
+    projects = with_checkpoints(projects, current_control(estate)).where(HAS_CHECKPOINT)
     return Manifest.pin(resolve_tables(projects, settings).where(where))
 
 

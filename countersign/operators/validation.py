@@ -7,16 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from countersign.functions.expressions import one_of
+from countersign.operators.checkpoints import HAS_CHECKPOINT
+from countersign.operators.counts import HAS_UNKNOWN_AUDIT_COLUMN, UNKNOWN_AUDIT_COLUMN
 from countersign.operators.manifest import Manifest
 from countersign.operators.resolve import DATABASE_TARGETS, LAKE_TARGET, SOURCE_SYSTEMS
 
 logger = logging.getLogger(__name__)
 
 PROJECT_PROBLEMS = {
+    "NO_CHECKPOINT": f"NOT {HAS_CHECKPOINT}",
     "UNKNOWN_DB_TYPE": f"db_type IS NULL OR NOT {one_of('source_system', SOURCE_SYSTEMS)}",
     "ORIGIN_UNSET": "origin_filter AND origin IS NULL",
 }
-ROUTE_PROBLEMS = {
+LOOKUP_PROBLEMS = {
+    UNKNOWN_AUDIT_COLUMN: HAS_UNKNOWN_AUDIT_COLUMN,
     "UNKNOWN_ROUTE": f"NOT {one_of('route_setting', (*DATABASE_TARGETS, LAKE_TARGET))}",
 }
 
@@ -29,13 +33,13 @@ def findings(rows: DataFrame, table_name: str, problems: Mapping[str, str]) -> D
 
 
 def validated_manifest(tables: DataFrame) -> Manifest:
-    """Pin resolved tables, and log the settings that a run accepts but that look like mistakes."""
-    problems = _holding(PROJECT_PROBLEMS | ROUTE_PROBLEMS)
+    """Log what is wrong with the settings of resolved tables, and pin those that have a checkpoint."""
+    problems = _holding(PROJECT_PROBLEMS | LOOKUP_PROBLEMS)
     manifest = Manifest.pin(tables.selectExpr("*", f"{problems} AS problems"))
     found = Counter((t.task_name, problem) for t in manifest.entries() for problem in t.problems)
     for (task_name, problem), affected in sorted(found.items()):
         logger.warning("project %s: %s affects %d of its tables", task_name, problem, affected)
-    return manifest
+    return Manifest.pin(manifest.tables.where(HAS_CHECKPOINT)) if found else manifest
 
 
 def _holding(problems: Mapping[str, str]) -> str:

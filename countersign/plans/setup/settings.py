@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.expressions import setting
-from countersign.operators.counts import HAS_UNKNOWN_AUDIT_COLUMN, UNKNOWN_AUDIT_COLUMN
+from countersign.operators.checkpoints import with_checkpoints
 from countersign.operators.manifest import TABLE_KEY
 from countersign.operators.resolve import project_settings, resolve_tables, with_catalog_flags
-from countersign.operators.validation import PROJECT_PROBLEMS, ROUTE_PROBLEMS, findings
+from countersign.operators.validation import LOOKUP_PROBLEMS, PROJECT_PROBLEMS, findings
 from countersign.sources.estate import Estate
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.state import current_control
@@ -64,14 +64,10 @@ def validate_project_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     projects = project_settings(settings.recon_projects)
 
     named_lines = settings.table_lists.where(f"{setting('table_name')} IS NOT NULL")
-    project_facts = projects.join(named_lines.groupBy("task_name").count(), "task_name", "left").join(
-        current_control(estate).select("task_name", "last_upd_value"), "task_name", "left"
+    project_facts = with_checkpoints(projects, current_control(estate)).join(
+        named_lines.groupBy("task_name").count(), "task_name", "left"
     )
-    project_problems = {
-        "NO_CHECKPOINT": "last_upd_value IS NULL",
-        "NO_TABLES": "count IS NULL",
-        **PROJECT_PROBLEMS,
-    }
+    project_problems = {"NO_TABLES": "count IS NULL", **PROJECT_PROBLEMS}
 
     tables = with_catalog_flags(resolve_tables(projects, settings), estate.table("table_catalog"))
     same_target = "PARTITION BY target_side, target_schema, target_table"
@@ -79,9 +75,8 @@ def validate_project_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     table_problems = {
         "SOURCE_MISSING": "NOT source_exists",
         "TARGET_MISSING": "NOT target_exists",
-        UNKNOWN_AUDIT_COLUMN: HAS_UNKNOWN_AUDIT_COLUMN,
         "SHARED_TARGET": "users > 1 AND NOT origin_filter",
-        **ROUTE_PROBLEMS,
+        **LOOKUP_PROBLEMS,
     }
     return findings(project_facts, "''", project_problems).unionByName(
         findings(table_facts, "table_name", table_problems)

@@ -58,15 +58,18 @@ def test_only_chosen_projects_without_errors_advance(spark, shop, work_dir, capl
     shop.project({"orders": "no_such_column", "items": None}, name="broken", db_type="POSTGRES")
     shop.project({}, name="no_tables", frequency_mins=30)
     shop.project({"orders": None}, name="in_lake", target_type="HIVE")
+    shop.project({"orders": None}, name="new", checkpoint=None)
     verdicts = scheduled.reconcile_database_to_checkpoint(spark, shop.folder, work_dir=work_dir)
     broken = verdicts.where("task_name = 'broken'").select("table_name", "job_status")
     assert set(bag(broken)) == {("orders", "ERROR"), ("items", "SUCCESS")}
     assert "project broken: UNKNOWN_DB_TYPE" in caplog.text
+    assert "project new: NO_CHECKPOINT" in caplog.text
     assert checkpoints(spark, shop, work_dir) == {
         "shop": CHECKPOINT + STEP,
         "broken": CHECKPOINT,
         "no_tables": CHECKPOINT + HOUR / 2,
         "in_lake": CHECKPOINT,
+        "new": None,
     }
 
 
