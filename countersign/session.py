@@ -15,6 +15,7 @@ SETTINGS = {
     # Successive runs and micro-batches repeat the same plans, and should not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
