@@ -125,6 +125,17 @@ def test_a_late_file_bridges_a_stall_and_loads_ahead_of_the_clock_count_later(sp
     assert stalls(RUN_TIME) == {(CHECKPOINT + 2.25 * DAY, 4, None): 1}
 
 
+def test_monitors_without_a_run_time_follow_the_clock(spark, shop, work_dir):
+    far_ahead, feed = datetime(9000, 1, 1), Feed(spark, shop.folder)
+    shop.source("orders", CHECKPOINT, far_ahead)
+    shop.replica("orders", None)
+    shop.replica("orders", None, loaded_at=far_ahead)
+    stalls = feeds.load_stall_monitor(feed, f"{work_dir}/stalls").catch_up()
+    assert bag(stalls.select("silent_from", "resumed_at")) == {(CHECKPOINT, None): 1}
+    overdue = lateness.overdue_row_monitor(Estate(spark, shop.folder), feed, f"{work_dir}/overdue").catch_up()
+    assert bag(overdue.select("audit_time")) == {(CHECKPOINT,): 1}
+
+
 def test_a_late_record_corrects_the_alerts(spark, estate, work_dir):
     def standing():
         found = alerts.stream_failure_alerts(spark, estate.folder, work_dir)
