@@ -27,7 +27,7 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs locally and not on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def side_by_side(spark: SparkSession, work: Callable[..., None], items: Iterable, at_once: int = 8) -> None:

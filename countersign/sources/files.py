@@ -1,4 +1,4 @@
-"""Looking at folders through the session's Hadoop file system, so that any storage works."""
+"""Reaching files through the session's Hadoop file system, so that any storage works."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -24,6 +24,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. It fails if the path is taken."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,5 +35,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not on_one_machine(spark):
         raise SetupError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="countersign-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _trial_folder()
+
+
+@cache
+def _trial_folder() -> str:
+    """Where a local session without a shared folder works."""
+    return Path(tempfile.mkdtemp(prefix="countersign-")).as_uri()
