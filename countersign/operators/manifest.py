@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
@@ -24,14 +25,12 @@ TABLE_KEY = ["task_name", "table_name"]
 TIMED = "audit_field IS NOT NULL"
 
 # Up to this many tables, a manifest is held in memory; beyond, in a table on shared storage.
+# Either way it reads the same sides and hands the same filters to the scans.
 INLINE_TABLES = 10_000
 
 # Up to this many tables, some 100 MB of names and settings, a manifest is broadcast.
 BROADCAST_TABLES = 250_000
 
-# Up to this many schema or table names are handed to the scan as a filter.
-PUSHED_NAMES = 100
-
 _SOURCE_NAME, _TARGET_NAME = ("source_schema", "table_name"), ("target_schema", "target_table")
 
 
@@ -91,23 +90,21 @@ class Manifest:
 
     def uses(self, side: Side) -> bool:
         """Whether a listed table may have rows on this side."""
-        return self.inline is None or bool(self._readers(side))
+        return bool(self._readers[side])
 
     def narrow(self, rows: DataFrame, side: Side, dates: DateWindow | None = None) -> DataFrame:
         """Filter stacked rows on their bare columns, so that the scan can skip files and row groups.
 
         No row of a listed table is lost, unless its audit time lies on none of the ``dates``.
         """
-        if self.inline is None:
-            return rows
-        readers = self._readers(side)
+        readers = self._readers[side]
         wanted = {"schema_name": {r.schema for r in readers}, "table_name": {r.table for r in readers}}
-        tests = [one_of(c, sorted(names)) for c, names in wanted.items() if len(names) <= PUSHED_NAMES]
+        tests = [one_of(column, sorted(names)) for column, names in wanted.items()]
         if dates:
             counted_whole = one_of("table_name", sorted({r.table for r in readers if r.is_unlimited}))
             fields = sorted({r.audit_field for r in readers if r.audit_field})
             tests.append(f"({' OR '.join([counted_whole, *(_on_dates(f, side, dates) for f in fields)])})")
-        return rows.where(" AND ".join(tests)) if tests else rows
+        return rows.where(" AND ".join(tests))
 
     def label(self, figures: DataFrame) -> DataFrame:
         """Give any number of rows keyed by ``table_id`` their table's columns."""
@@ -119,13 +116,15 @@ class Manifest:
         joined = self.tables.join(figures, "table_id", "left")
         return joined.fillna(0, counts) if counts else joined
 
-    def _readers(self, side: Side) -> list[_Reader]:
-        schema, table = _SOURCE_NAME if side is Side.SOURCE else _TARGET_NAME
-        return [
-            _Reader(entry[schema], entry[table], entry.audit_field, entry.audit_column is None)
-            for entry in self.inline
-            if side in (Side.SOURCE, entry.target_side) and entry[schema] is not None
-        ]
+    @cached_property
+    def _readers(self) -> dict[Side, set[_Reader]]:
+        readers = {side: set() for side in Side}
+        for entry in self.entries():
+            for side, (schema, table) in ((Side.SOURCE, _SOURCE_NAME), (entry.target_side, _TARGET_NAME)):
+                if entry[schema] is not None:
+                    is_unlimited = entry.audit_column is None
+                    readers[side].add(_Reader(entry[schema], entry[table], entry.audit_field, is_unlimited))
+        return readers
 
 
 def load_manifest(estate: Estate, where: str = "true") -> Manifest:

@@ -1,7 +1,6 @@
 """Jobs that load or correct the audit log, or rebuild the control table from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from countersign.functions.expressions import exprs
@@ -25,25 +24,24 @@ from countersign.stores.versioned import publish
 
 DELIVERED_AUDIT = StructType([*AUDIT, StructField("delivery_no", INT)])
 
-# The ids of a delivery of up to this many records are broadcast. The stored log is then only
-# scanned for them, and not shuffled.
-SMALL_DELIVERY = 500_000
-
 
 def append_audit_delivery(delivery: DataFrame, delivery_no: int, folder: str) -> DataFrame:
     """Append the records whose ``recon_id`` the audit table in ``folder`` lacks, and return it.
 
     Deliveries may overlap and be retried. Of one id's records in a delivery, the one with the
     highest counts is stored, marked with ``delivery_no``. Other columns or types are refused.
+
+    The new ids are found from ids alone and then stored. Spark thus knows their size, and a retry
+    shuffles no record.
     """
     require_columns(delivery, AUDIT)
     table = ParquetLog(delivery.sparkSession, folder, DELIVERED_AUDIT, ["recon_id"])
-    if table.exists() and delivery.count() <= SMALL_DELIVERY:
-        offered = F.broadcast(delivery.select(table.key))
+    if table.exists():
+        offered = delivery.select(table.key)
         known = table.read().select(table.key).join(offered, table.key, "left_semi")
-        table.insert(_best_records(delivery.join(F.broadcast(known), table.key, "left_anti"), delivery_no))
-    else:
-        table.append(_best_records(delivery, delivery_no))
+        new_ids = materialize(offered.distinct().join(known, table.key, "left_anti"), "new-ids")
+        delivery = delivery.join(new_ids, table.key, "left_semi")
+    table.insert(_best_records(delivery, delivery_no))
     return table.read()
 
 
@@ -63,13 +61,13 @@ def regrade_audit_history(spark: SparkSession, data_dir: str, work_dir: str | No
     checks = (
         check_records(audit)
         .groupBy(CHECK_GROUPING)
-        .agg(*exprs(held, "count(*) AS copies"))
-        .select(*CHECK_KEY, "copies", "held.*")
+        .agg(*exprs(held))
+        .select("job_started_at", "held.*")
         .selectExpr("*", DIFF_COUNT, JOB_STATUS, RECON_STATUS)
     )
-    checks = materialize(checks, "regraded-checks")
-    publish(checks.select(AUDIT.names), f"{work_dir}/regraded_audit")
-    return checks.select(*CHECK_KEY, "copies", *VERDICT)
+    stored = check_records(publish(checks.select(AUDIT.names), f"{work_dir}/regraded_audit"))
+    repeated = check_records(audit).groupBy(CHECK_KEY).count().where("count > 1")
+    return stored.join(repeated, CHECK_KEY, "left").selectExpr(*CHECK_KEY, "nvl(count, 1) AS copies", *VERDICT)
 
 
 def restore_control_from_audit(

@@ -76,9 +76,9 @@ def test_scratch_folders_lie_in_the_shared_folder_which_a_cluster_must_name():
         scratch_folder(cluster({}), "x")
 
 
-@pytest.mark.parametrize("small_delivery", [0, upkeep.SMALL_DELIVERY])
-def test_an_audit_id_is_stored_once_and_never_changes(spark, work_dir, monkeypatch, small_delivery):
-    monkeypatch.setattr(upkeep, "SMALL_DELIVERY", small_delivery)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_an_audit_id_is_stored_once_and_never_changes(spark, work_dir, set_conf, broadcast_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
 
     def deliver(delivery_no: int, *records: dict):
         stored = upkeep.append_audit_delivery(local_frame(spark, AUDIT, records), delivery_no, work_dir)
