@@ -22,6 +22,7 @@ def look_back(
     time: str,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row sums and maxima over all strictly earlier rows of its series.
 
@@ -30,12 +31,15 @@ def look_back(
     ``series`` and ``time`` must not be null, and together must be unique.
 
     A long series is cut into spans of time. Each span is ordered on its own, and what came before
-    it is carried in from a second window, which sees just one row per span.
+    it is carried in from a second window, which sees just one row per span. To find the spans,
+    ``rows`` is stored first, unless ``stored`` is a stored table with the same series and times.
     """
     figures = {name: ("sum", value) for name, value in (sums or {}).items()}
     figures |= {name: ("max", value) for name, value in (maxima or {}).items()}
     span_key = ["span", *series]
-    spanned, is_cut = _with_spans(materialize(rows, "series"), series, time)
+    if stored is None:
+        rows = stored = materialize(rows, "series")
+    spanned, is_cut = _with_spans(rows, stored, series, time)
 
     in_span = f"OVER (PARTITION BY {', '.join(span_key if is_cut else series)} ORDER BY {time} {_EARLIER})"
     local = (f"{merge}({value}) {in_span} AS local_{name}" for name, (merge, value) in figures.items())
@@ -51,18 +55,21 @@ def look_back(
     )
 
 
-def _with_spans(rows: DataFrame, series: Sequence[str], time: str) -> tuple[DataFrame, bool]:
+def _with_spans(rows: DataFrame, stored: DataFrame, series: Sequence[str], time: str) -> tuple[DataFrame, bool]:
     """Add ``span``, the second at which each row's span starts, and say whether any series was cut."""
-    span_key, spanned, is_cut = ["span", *series], rows.selectExpr("*", "0L AS span"), False
+    span_key, is_cut = ["span", *series], False
+    rows, stored = (frame.selectExpr("*", "0L AS span") for frame in (rows, stored))
     for seconds in SPAN_SECONDS:
-        judged = spanned.groupBy(span_key).agg(*exprs(f"count(*) > {CROWDED_ROWS} AS cut"))
-        crowded = materialize(judged.where("cut"), "crowded-spans")
+        crowded = stored.groupBy(span_key).agg(*exprs(f"count(*) > {CROWDED_ROWS} AS cut")).where("cut")
         if crowded.isEmpty():
             break
-        shorter = f"({time} - {EARLIEST}) DIV INTERVAL '{seconds}' SECOND * {seconds}"
-        marked = spanned.join(crowded, span_key, "left")
-        spanned, is_cut = marked.selectExpr(*rows.columns, f"IF(cut, {shorter}, span) AS span"), True
-    return spanned, is_cut
+        crowded, is_cut = materialize(crowded, "crowded-spans"), True
+        span = f"IF(cut, ({time} - {EARLIEST}) DIV INTERVAL '{seconds}' SECOND * {seconds}, span) AS span"
+        rows, stored = (
+            frame.join(crowded, span_key, "left").selectExpr("* EXCEPT (span, cut)", span)
+            for frame in (rows, stored)
+        )
+    return rows, is_cut
 
 
 def _carried(spanned: DataFrame, series: Sequence[str], figures: Mapping[str, tuple[str, str]]) -> DataFrame:

@@ -91,7 +91,7 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = look_back(sizes, ["task_name"], "job_started_at", {"run_no": "1"})
     numbered = checks.join(runs.drop("recorded_tables"), RUN_KEY)
     skipped = (
-        look_back(numbered, TABLE_KEY, "job_started_at", maxima={"previous_no": "run_no"})
+        look_back(numbered, TABLE_KEY, "job_started_at", maxima={"previous_no": "run_no"}, stored=checks)
         .where("run_no > previous_no + 1")
         .selectExpr("*", f"explode(sequence(previous_no + 1, run_no - 1, {GAP_PIECE})) AS piece")
         .selectExpr(

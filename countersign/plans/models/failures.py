@@ -60,6 +60,5 @@ def predict_check_failure(
 ) -> DataFrame:
     """Learn from the checks before a time, and predict each later one beside its true outcome."""
     checks = with_prior_state(past_checks(Estate(spark, data_dir).table("recon_audit")))
-    checks = materialize(checks, "check-states")
     is_learnt = f"job_started_at < {literal(learn_before)}"
     return predict_failures(checks.where(is_learnt), checks.where(f"NOT ({is_learnt})"))

@@ -19,29 +19,37 @@ from countersign.sources.estate import Estate
 def first_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first moment at which each table's running counts differed, and the last they agreed.
 
-    Rows of equal time enter together, and are netted before the shuffle.
+    Rows of equal time enter together, and are netted before the shuffle. Only the moments that change
+    the difference are put in order. A second scan, with no shuffle to speak of, then finds the last
+    moment before the counts parted for good.
     """
     estate = Estate(spark, data_dir)
     manifest = load_manifest(estate, TIMED)
-    moments = (
+    changes = (
         ListedRows(manifest, estate.rows)
         .both("table_id", "is_source", "audit_time")
         .where("audit_time IS NOT NULL")
         .groupBy("table_id", "audit_time")
         .agg(*exprs(f"{NET_COUNT} AS net"))
+        .where("net <> 0")
     )
     figures = {
-        "first_diverged_at": "min(audit_time) FILTER (WHERE net_before + net <> 0)",
-        "last_agreed_at": "max(audit_time) FILTER (WHERE net_before + net = 0)",
+        "first_diverged_at": "min(audit_time)",
+        "last_parted_at": "max(audit_time) FILTER (WHERE net_before = 0)",
         "max_abs_diff": "max(abs(net_before + net))",
         "final_diff": "sum(net)",
     }
-    divergence = (
-        look_back(moments, ["table_id"], "audit_time", {"net_before": "net"})
+    changes = look_back(changes, ["table_id"], "audit_time", {"net_before": "net"})
+    manifest = manifest.with_figures(changes.groupBy("table_id").agg(*named(figures)))
+    agreed = (
+        ListedRows(manifest, estate.rows)
+        .both("table_id", "IF(final_diff = 0 OR audit_time < last_parted_at, audit_time, NULL) AS agreed_at")
         .groupBy("table_id")
-        .agg(*named(figures))
+        .agg(*exprs("max(agreed_at) AS last_agreed_at"))
+    )
+    return manifest.complete(agreed).select(
+        *TABLE_KEY, "first_diverged_at", "last_agreed_at", "max_abs_diff", "final_diff"
     )
-    return manifest.complete(divergence).select(*TABLE_KEY, *figures)
 
 
 def bisect_mismatch_windows(
