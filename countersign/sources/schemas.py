@@ -4,6 +4,7 @@ from enum import StrEnum
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, BIGINT, TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
+TEXT, INT, BIGINT, DATE, TIME = StringType(), IntegerType(), LongType(), DateType(), TimestampNTZType()
 
 
 class Side(StrEnum):

@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.functions.expressions import exprs
+from countersign.functions.expressions import exprs, literal
 from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, with_streaks
 from countersign.operators.manifest import TABLE_KEY
 from countersign.sources.estate import Feed
-from countersign.sources.schemas import BIGINT, TEXT, TIME, schema
+from countersign.sources.schemas import BIGINT, DATE, TEXT, TIME, schema
 from countersign.stores.scratch import materialize, scratch_folder
 from countersign.stores.versioned import KeyedTable
-from countersign.streaming.monitor import Monitor, on_changes
+from countersign.streaming.monitor import FILES_PER_BATCH, Monitor, on_changes
 
 ALERTS = schema(task_name=TEXT, table_name=TEXT, job_started_at=TIME, alert=TEXT, failed_checks=BIGINT)
+MONTHS = schema(task_name=TEXT, table_name=TEXT, month=DATE, last_passed_at=TIME)
+MONTH_KEY = [*TABLE_KEY, "month"]
 
 
-def failure_alerts(checks: DataFrame, raise_after: int) -> DataFrame:
+def failure_alerts(checks: DataFrame, raise_after: int, stored: DataFrame | None = None) -> DataFrame:
     """RAISED at a table's ``raise_after``-th failed check in a row, CLEARED at its next pass."""
-    streaks = with_streaks(checks)
+    streaks = with_streaks(checks, stored)
     position = f"row_number() OVER (PARTITION BY {', '.join(STREAK_KEY)} ORDER BY job_started_at)"
     # Spark applies this rank limit before the shuffle, so an endless streak stays small.
     raised = (
@@ -43,47 +45,68 @@ def failure_alert_monitor(feed: Feed, work_dir: str, raise_after: int = 3) -> Mo
 
     A late record can break or join streaks, so each batch works out anew the alerts that it can
     affect. Only differences are stored; an alert that no longer holds is marked WITHDRAWN.
+
+    Checks are stored by month, beside each table's last pass in each month. That summary tells how
+    far back a batch must look, so the months before that are not read.
     """
-    arriving = past_checks(feed.table("recon_audit")).select(*CHECK_KEY, "failed")
-    checks = KeyedTable(feed.spark, f"{work_dir}/checks", arriving.schema, CHECK_KEY)
+    month = "trunc(date(job_started_at), 'MM') AS month"
+    arriving = past_checks(feed.table("recon_audit")).selectExpr(*CHECK_KEY, "failed", month)
+    checks = KeyedTable(feed.spark, f"{work_dir}/checks", arriving.schema, [*CHECK_KEY, "month"], ["month"])
+    months = KeyedTable(feed.spark, f"{work_dir}/months", MONTHS, MONTH_KEY)
     alerts = KeyedTable(feed.spark, f"{work_dir}/alerts", ALERTS, CHECK_KEY)
 
     def standing() -> DataFrame:
         return alerts.read().where("alert <> 'WITHDRAWN'")
 
+    def checks_since(rows: DataFrame) -> DataFrame:
+        first = rows.selectExpr("min(month)").first()[0]
+        return checks.read().where(f"month >= {literal(first)}" if first else "false")
+
     def store(changed: DataFrame) -> None:
         changed = checks.upsert(changed)
         if not alerts.exists():
-            alerts.upsert(failure_alerts(checks.read(), raise_after))
+            months.upsert(_last_passes(changed))
+            alerts.upsert(failure_alerts(changed, raise_after, stored=changed))
             return
-        settled = materialize(_settled_until(checks.read(), changed), "settled-checks")
-        history, stored = (_unsettled(rows, settled) for rows in (checks.read(), standing()))
+        changed = changed.select(MONTH_KEY).distinct()
+        changed = months.upsert(_last_passes(checks_since(changed)).join(changed, MONTH_KEY))
+        settled = _settled_until(months.read(), changed)
+        history, stored = (_unsettled(rows, settled) for rows in (checks_since(settled), standing()))
         alerts.upsert(_differences(failure_alerts(history, raise_after), stored))
 
     writer = on_changes(arriving, store, f"{work_dir}/progress")
     return Monitor(feed.spark, [writer], standing, large_state=True)
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Take in the audit files that have arrived, and list the alerts raised and cleared so far."""
     work_dir = work_dir or scratch_folder(spark, "failure-alerts")
-    return failure_alert_monitor(Feed(spark, data_dir), work_dir).catch_up()
+    return failure_alert_monitor(Feed(spark, data_dir, files_per_batch), work_dir).catch_up()
 
 
-def _settled_until(checks: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each changed table's last pass before its earliest change. No streak reaches across it."""
-    earliest = changed.groupBy(TABLE_KEY).agg(*exprs("min(job_started_at) AS changed_from"))
-    passed_before = "NOT failed AND job_started_at < changed_from"
-    return (
-        checks.join(materialize(earliest, "changed-tables"), TABLE_KEY)
-        .groupBy(TABLE_KEY)
-        .agg(*exprs(f"max(job_started_at) FILTER (WHERE {passed_before}) AS settled_until"))
+def _last_passes(checks: DataFrame) -> DataFrame:
+    last_pass = "max(job_started_at) FILTER (WHERE NOT failed) AS last_passed_at"
+    return checks.groupBy(MONTH_KEY).agg(*exprs(last_pass))
+
+
+def _settled_until(months: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each changed table's last pass before its earliest changed month, and the month to read from.
+
+    No streak reaches across that pass.
+    """
+    earliest = changed.groupBy(TABLE_KEY).agg(*exprs("min(month) AS changed_from"))
+    figures = (
+        "max(last_passed_at) FILTER (WHERE month < changed_from) AS settled_until",
+        "nvl(max(month) FILTER (WHERE month < changed_from AND last_passed_at IS NOT NULL), min(month)) AS month",
     )
+    return months.join(earliest, TABLE_KEY).groupBy(TABLE_KEY).agg(*exprs(*figures))
 
 
 def _unsettled(rows: DataFrame, settled: DataFrame) -> DataFrame:
     later = "settled_until IS NULL OR job_started_at > settled_until"
-    return rows.join(settled, TABLE_KEY).where(later).drop("settled_until")
+    return rows.join(settled.drop("month"), TABLE_KEY).where(later).drop("settled_until")
 
 
 def _differences(current: DataFrame, stored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from countersign.sources.estate import Feed
 from countersign.sources.schemas import REPLICA_SIDES
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable
-from countersign.streaming.monitor import Monitor, now_or, on_changes
+from countersign.streaming.monitor import FILES_PER_BATCH, Monitor, now_or, on_changes
 
 REPLICA_KEY = ["side", "schema_name", "table_name"]
 
@@ -83,10 +83,12 @@ def load_stall_monitor(
     return Monitor(feed.spark, [writer], lambda: _stalls(table.read(), now, silence_mins))
 
 
-def stream_redelivery_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_redelivery_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Take in the replica files that have arrived, and count each table's redelivered rows."""
     work_dir = work_dir or scratch_folder(spark, "redeliveries")
-    return redelivery_monitor(Feed(spark, data_dir), work_dir).catch_up()
+    return redelivery_monitor(Feed(spark, data_dir, files_per_batch), work_dir).catch_up()
 
 
 def stream_load_stalls(

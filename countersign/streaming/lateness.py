@@ -18,7 +18,7 @@ from countersign.operators.rows import ListedRows
 from countersign.sources.estate import Estate, Feed
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable
-from countersign.streaming.monitor import Monitor, fixed_manifest, now_or, on_changes, to_files
+from countersign.streaming.monitor import FILES_PER_BATCH, Monitor, fixed_manifest, now_or, on_changes, to_files
 
 
 def late_row_monitor(estate: Estate, feed: Feed, work_dir: str, grace_mins: int = 60) -> Monitor:
@@ -108,9 +108,13 @@ def stream_late_target_rows(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def stream_overdue_rows(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    work_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Take in the files that have arrived, and list the changes not delivered within a day."""
     work_dir = work_dir or scratch_folder(spark, "overdue-rows")
-    estate, feed = Estate(spark, data_dir), Feed(spark, data_dir)
+    estate, feed = Estate(spark, data_dir), Feed(spark, data_dir, files_per_batch)
     return overdue_row_monitor(estate, feed, work_dir, run_time).catch_up()

@@ -13,6 +13,10 @@ from countersign.operators.manifest import Manifest
 from countersign.session import on_one_machine
 from countersign.stores.versioned import publish, read_published
 
+# A stream with state for each row works off a backlog in batches of this many files of each table,
+# so that a failure repeats one batch and not all of it.
+FILES_PER_BATCH = 1000
+
 # State that grows with the rows goes to disk instead of the executors' heap.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,9 +35,11 @@ class Monitor:
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
     large_state: bool = False
+    before_start: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the queries with a trigger such as ``processingTime="1 minute"``."""
+        self.before_start()
         settings = dict(LARGE_STATE_SETTINGS) if self.large_state else {}
         if on_one_machine(self.spark):
             # Adaptive execution cannot merge state partitions, and the default 200 swamp one machine.
@@ -68,10 +74,15 @@ def on_changes(totals: DataFrame, store: Callable[[DataFrame], object], folder:
 
 def to_files(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append each row exactly once to the Parquet table in ``folder``."""
-    options = {"path": folder, "checkpointLocation": f"{folder}_progress"}
+    options = {"path": folder, "checkpointLocation": progress_of(folder)}
     return rows.writeStream.format("parquet").options(**options)
 
 
+def progress_of(folder: str) -> str:
+    """Where ``to_files`` keeps the offsets and the state of the stream into ``folder``."""
+    return f"{folder}_progress"
+
+
 def fixed_manifest(spark: SparkSession, work_dir: str, load: Callable[[], Manifest]) -> Manifest:
     """The manifest that the stream in ``work_dir`` was first started with.
 

@@ -1,5 +1,6 @@
 """Verdicts that are kept up to date as source and replica rows arrive."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,19 @@ from countersign.operators.manifest import (
     load_manifest,
 )
 from countersign.operators.rows import ListedRows
+from countersign.sources import files
 from countersign.sources.estate import Estate, Feed
+from countersign.sources.schemas import BIGINT, TIME, schema
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.versioned import KeyedTable
-from countersign.streaming.monitor import Monitor, fixed_manifest, now_or, on_changes, to_files
+from countersign.streaming.monitor import Monitor, fixed_manifest, now_or, on_changes, progress_of, to_files
+
+MARKS = schema(source_newest=TIME, target_newest=TIME)
+_NEWEST_TIMES = (
+    "max(IF(is_source, audit_time, NULL)) AS source_newest",
+    "max(IF(NOT is_source, audit_time, NULL)) AS target_newest",
+)
+_OPEN_INTERVAL = schema(source_count=BIGINT, target_count=BIGINT, source_newest=TIME, target_newest=TIME)
 
 
 def checkpoint_verdict_monitor(estate: Estate, feed: Feed, work_dir: str) -> Monitor:
@@ -87,17 +97,20 @@ def closed_interval_monitor(
 ) -> Monitor:
     """Append an interval's one verdict when both sides are ``delay_mins`` past it, and forget it.
 
-    Each side has its own watermark and the slower one counts. Spark stores only that one, so after
-    a restart both sides must deliver again before more intervals close. Rows dated in the future
-    are left out, as they would close everything. Rows that come after their verdict are dropped,
-    so this is an early signal; the scheduled run remains the record.
+    Each side has its own watermark and the slower one counts. Spark stores only that one, so at each
+    start both sides are reminded of their newest audit times, by marks that are not counted. Rows
+    dated in the future are left out, as they would close everything. Rows that come after their
+    verdict are dropped, so this is an early signal; the scheduled run remains the record.
     """
-    spark = estate.spark
+    spark, folder, marks_folder = estate.spark, f"{work_dir}/closed_intervals", f"{work_dir}/marks"
     manifest = fixed_manifest(spark, work_dir, lambda: load_manifest(estate, TIMED))
-    verdicts = _closed_intervals(manifest, feed, now_or(run_time), interval_mins, delay_mins)
-    folder = f"{work_dir}/closed_intervals"
+    marks = spark.readStream.schema(MARKS).parquet(f"{marks_folder}/*")
+    verdicts = _closed_intervals(manifest, feed, marks, now_or(run_time), interval_mins, delay_mins)
     return Monitor(
-        spark, [to_files(verdicts, folder)], lambda: spark.read.schema(verdicts.schema).parquet(folder)
+        spark,
+        [to_files(verdicts, folder)],
+        lambda: spark.read.schema(verdicts.schema).parquet(folder).drop(*MARKS.names),
+        before_start=lambda: _leave_marks(spark, progress_of(folder), marks_folder),
     )
 
 
@@ -123,7 +136,7 @@ def stream_closed_intervals(
 
 
 def _closed_intervals(
-    manifest: Manifest, feed: Feed, now: str, interval_mins: int, delay_mins: int
+    manifest: Manifest, feed: Feed, marks: DataFrame, now: str, interval_mins: int, delay_mins: int
 ) -> DataFrame:
     # Event time is counted from a day before year 1, because a new stream treats anything up to
     # 1970 as late. It is one microsecond less, because Spark's windows exclude their end.
@@ -131,18 +144,31 @@ def _closed_intervals(
     event_time = f"timestamp_micros({times.micros_between(origin, 'audit_time')} - 1) AS event_time"
     listed = ListedRows(manifest, feed.rows)
     source, target = (
-        side("table_id", "is_source", "audit_time", event_time)
+        side("table_id", "is_source", "audit_time")
+        .union(marks.selectExpr("NULL", "NULL", mark))
         .where(f"audit_time <= {now}")
+        .selectExpr("*", event_time)
         .withWatermark("event_time", f"{delay_mins} minutes")
-        for side in (listed.source, listed.target)
+        for side, mark in zip((listed.source, listed.target), MARKS.names, strict=True)
     )
     totals = (
         source.unionByName(target)
         .groupBy("table_id", *exprs(f"window(event_time, '{interval_mins} minutes')"))
-        .agg(*exprs(*SIDE_COUNTS))
+        .agg(*exprs(*SIDE_COUNTS, *_NEWEST_TIMES))
+        .where("source_count + target_count > 0")
     )
     return manifest.label(totals).selectExpr(
         *TABLE_KEY,
         f"{origin} + unix_micros(window.end) * {times.MICROSECOND} AS interval_end",
         *COUNTS_AND_VERDICT,
+        *MARKS.names,
     )
+
+
+def _leave_marks(spark: SparkSession, progress: str, marks_folder: str) -> None:
+    """Copy each side's newest audit time from the stream's state. Its interval is always still open."""
+    if any(name.isdigit() for name in files.children(spark, f"{progress}/commits")):
+        state = spark.read.format("statestore").load(progress)
+        intervals = state.select(state["value"].cast(_OPEN_INTERVAL).alias("open"))
+        newest = intervals.selectExpr(*(f"max(open.{name}) AS {name}" for name in MARKS.names))
+        newest.write.parquet(f"{marks_folder}/{uuid.uuid4().hex}")

@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and fed late files."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,6 +81,22 @@ def test_the_slower_side_holds_intervals_open_and_closed_ones_are_final(spark, s
     assert counts(restarted.catch_up()) == {(CHECKPOINT, 1, 2): 1, (CHECKPOINT + DAY, 1, 1): 1}
 
 
+def test_intervals_close_when_the_sides_deliver_in_turn_with_a_restart_after_each(spark, shop, work_dir):
+    def closed(folder):
+        found = verdicts.stream_closed_intervals(spark, shop.folder, work_dir=folder)
+        return bag(found.select("interval_end", "source_count", "target_count"))
+
+    first, second = {(CHECKPOINT, 1, 1): 1}, {(CHECKPOINT + DAY, 1, 2): 1}
+    shop.source("orders", CHECKPOINT, CHECKPOINT + DAY)
+    assert closed(work_dir) == {}
+    shop.replica("orders", CHECKPOINT, CHECKPOINT + DAY)
+    assert closed(work_dir) == first
+    shop.source("orders", CHECKPOINT + 2 * DAY)
+    assert closed(work_dir) == first
+    shop.replica("orders", CHECKPOINT + DAY, CHECKPOINT + 3 * DAY)
+    assert closed(work_dir) == closed(None) == first | second
+
+
 def test_late_rows_reach_the_side_table_once(spark, shop, work_dir):
     shop.replica("orders", CHECKPOINT, loaded_at=CHECKPOINT + HOUR, payload="just in time")
     shop.replica("orders", CHECKPOINT, loaded_at=CHECKPOINT + HOUR + MICROSECOND, payload="late")
@@ -150,6 +167,18 @@ def test_a_late_record_corrects_the_alerts(spark, estate, work_dir):
     assert standing() == items | {("orders", 5, "RAISED", 3): 1, ("orders", 6, "CLEARED", 3): 1}
 
 
+def test_a_streak_spans_months_and_settled_months_are_not_read_again(spark, estate, work_dir):
+    checks = [audit_record(datetime(2024, month, 1), 1, int(month < 3)) for month in range(1, 6)]
+    estate.add("recon_audit", checks[:4])
+    assert alerts.stream_failure_alerts(spark, estate.folder, work_dir).isEmpty()
+    # Made-up damage, which would fail any batch that read January.
+    [january] = Path(work_dir).glob("checks/*/month=2024-01-01/*.parquet")
+    january.write_bytes(b"not parquet")
+    estate.add("recon_audit", checks[4:])
+    found = alerts.stream_failure_alerts(spark, estate.folder, work_dir)
+    assert bag(found) == {("shop", "orders", datetime(2024, 5, 1), "RAISED", 3): 1}
+
+
 @pytest.mark.parametrize(
     "job, monitor",
     [
