@@ -1,5 +1,7 @@
 """Reaching files through the session's Hadoop file system, so that any storage works."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> set[str]:
+    """Those of the names that are in the folder."""
+    file_system, location = _resolve(spark, folder)
+    return {name for name in names if file_system.exists(location.suffix(f"/{name}"))}
+
+
+def any_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path fits the glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is that of a single file."""
     file_system, location = _resolve(spark, path)
@@ -35,5 +49,5 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -6,10 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
-from countersign.functions.expressions import PADDING, literal
+from countersign.functions.expressions import literal
 from countersign.sources import files
 from countersign.sources.jdbc import Database
 from countersign.sources.local import local_frame
+from countersign.sources.properties import read_entries, read_properties
 from countersign.sources.schemas import PROJECTS, TABLES, Side
 from countersign.sources.settings import Settings
 from countersign.sources.tables import CatalogTables, DatabaseTables, ParquetTables, TableSpace
@@ -54,13 +55,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_properties(spark: SparkSession, path: str) -> dict[str, str]:
-    """The values of a Java properties file, without padding. Blank ones are left out."""
-    text = "\n".join(row.line for row in read_lines(spark, path).collect())
-    properties = spark._jvm.java.util.Properties()
-    properties.load(spark._jvm.java.io.StringReader(text))
-    values = {name: value.strip(PADDING) for name, value in properties.items()}
-    return {name: value for name, value in values.items() if value}
+def lookup_tables(entries: DataFrame, project: str) -> dict[str, DataFrame]:
+    """The three lookup tables, from the entries of their files and an expression for each one's project."""
+    return {
+        name: entries.where(f"endswith(file, '/{file_name}')").selectExpr(
+            f"{project} AS task_name", "line_no", "name AS table_name", f"value AS {TABLES[name].names[-1]}"
+        )
+        for name, file_name in LOOKUP_FILES.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ class ProjectFolder:
         table_list = read_lines(self.spark, self._required(TABLE_LIST)).selectExpr(
             f"{literal(self.project)} AS task_name", "line_no", "line AS table_name"
         )
-        lookups = {name: self._lookup(name) for name in LOOKUP_FILES}
+        paths = [path for path in map(self.path, LOOKUP_FILES.values()) if files.exists(self.spark, path)]
+        lookups = lookup_tables(read_entries(self.spark, paths), literal(self.project))
         return Settings(local_frame(self.spark, PROJECTS, [row]), table_list, **lookups)
 
     def table_spaces(self) -> dict[Side, TableSpace]:
@@ -113,17 +116,6 @@ class ProjectFolder:
             return DatabaseTables(database)
         return ParquetTables(self.spark, location)
 
-    def _lookup(self, name: str) -> DataFrame:
-        path = self.path(LOOKUP_FILES[name])
-        if not files.exists(self.spark, path):
-            return local_frame(self.spark, TABLES[name])
-        return read_lines(self.spark, path).selectExpr(
-            f"{literal(self.project)} AS task_name",
-            "line_no",
-            "substring_index(line, '=', 1) AS table_name",
-            f"get(split(line, '=', 2), 1) AS {TABLES[name].names[-1]}",
-        )
-
     def _required(self, file_name: str) -> str:
         path = self.path(file_name)
         if not files.exists(self.spark, path):
