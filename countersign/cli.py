@@ -16,20 +16,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countersign.errors import SetupError
 from countersign.jobs import JOBS
-from countersign.plans.runs.project import USAGE, ProjectArguments, reconcile_project
+from countersign.plans.history.database import import_history, report_projects
+from countersign.plans.runs.project import (
+    USAGE,
+    ProjectArguments,
+    diagnose_project,
+    diff_project,
+    reconcile_project,
+)
 from countersign.plans.runs.summary import summarise
+from countersign.plans.setup.lookups import import_lookups
 from countersign.session import build_session
-from countersign.sources.jdbc import Database
-from countersign.sources.project_folder import read_properties
-from countersign.stores.state import DatabaseState, FolderState, State
+from countersign.sources.audit_database import AuditDatabase
+from countersign.sources.project_folder import ProjectFolder
+from countersign.stores.state import DatabaseState, FolderState
 from countersign.stores.versioned import publish
 
-# The keys of the file that describes an audit database.
-AUDIT_KEYS = ("AUDIT_CONN_STRING", "AUDIT_RECON_TABLE", "AUDIT_CONTROL_TABLE")
-AUDIT_CREDENTIAL_KEYS = ("AUDIT_USERNAME", "AUDIT_PASSWD")
-
 REFUSED, NOT_PASSED = 2, 3
 
+_SHARED_OPTIONS = {
+    "project": {},
+    "data_dir": {"help": "the estate's folder"},
+    "--home": {"required": True, "help": "folder with one subfolder per project"},
+    "--hive": {"action": "store_true", "help": "find lake tables in a Hive metastore"},
+    "--state": {"required": True, "help": "folder for what the runs store"},
+    "--audit-database": {"help": "file that describes an audit database"},
+    "--estate": {"required": True, "help": "the estate's folder"},
+    "--out": {"help": "store the result here instead of showing its first rows"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -41,11 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if options.command == "project":
             return _run_project(options, rest)
-        spark = build_session(f"countersign {options.command}")
-        if options.command == "enrol":
-            FolderState(spark, options.state).control.enrol(options.project, options.checkpoint)
-        else:
-            _run_job(spark, JOBS[options.command], options)
+        result = options.run(_session(options.command, options), options)
+        if result is not None and options.out:
+            publish(result, options.out)
+        elif result is not None:
+            result.show(truncate=40)
     except SetupError as error:
         print(f"countersign: {error}", file=sys.stderr)
         return REFUSED
@@ -53,66 +68,97 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for a project's run, one to enrol a project, and one for each estate job."""
+    """The subcommands for projects and audit databases, and one for each estate job."""
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     parser = argparse.ArgumentParser(prog="countersign", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    project = commands.add_parser(
-        "project",
-        help="Reconcile one project from its folder of text files.",
-        usage=f"%(prog)s ({USAGE}) --home DIR --state DIR [options]",
-    )
-    project.add_argument("--home", required=True, help="folder with one subfolder per project")
-    project.add_argument("--state", required=True, help="folder for what the runs store")
-    project.add_argument("--audit-database", help="file that describes an audit database")
-    project.add_argument("--hive", action="store_true", help="find lake tables in a Hive metastore")
+    def add(name: str, summary: str, run: Callable | None, *shared: str, **details: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=summary, **details)
+        command.set_defaults(run=run)
+        for option in shared:
+            command.add_argument(option, **_SHARED_OPTIONS[option])
+        return command
+
+    tables, state = ("--home", "--hive"), ("--state", "--audit-database")
+    usage = f"%(prog)s ({USAGE}) --home DIR --state DIR [options]"
+    project = add("project", "Reconcile one project from its text files.", None, *tables, *state, usage=usage)
     project.add_argument("--advance", action="store_true", help="move the checkpoint after a window run too")
     project.add_argument("--run-time", type=_time, default=now, help="default: now, in UTC")
 
-    enrol = commands.add_parser("enrol", help="Give a project its first checkpoint.")
-    enrol.add_argument("project")
+    enrol = add("enrol", "Give a project its first checkpoint.", _enrol, "project", *state)
     enrol.add_argument("checkpoint", type=_time)
-    enrol.add_argument("--state", required=True, help="folder for what the runs store")
+
+    summary = "Show in which checkpoint steps a project's replicas differ."
+    diagnose = add("diagnose", summary, _diagnose, "project", *tables, *state, "--out")
+    diagnose.add_argument("-f", dest="step_mins", type=int, metavar="MINUTES", help="the length of a step")
+
+    diff = add("diff", "Compare a project's tables with their replicas by key.", _diff, "project", *tables, "--out")
+    diff.add_argument("keys", nargs="+", type=_table_key, metavar="TABLE:KEY[,KEY...]")
+
+    report = add("report", "Report each project's record from an audit database.", _report, "--out")
+    history = add("import_history", "Copy an audit database into an estate.", _import_history, "--estate")
+    for command in (report, history):
+        command.add_argument("audit_database", **_SHARED_OPTIONS["--audit-database"])
+    summary = "Read the lookup files of all projects into an estate."
+    add("import_lookups", summary, _import_lookups, "--home", "--estate", "--out")
 
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.add_argument("data_dir", help="the estate's folder")
-        command.add_argument("--out", help="store the result here instead of showing its first rows")
+        text = inspect.getdoc(job)
+        command = add(name, text.split("\n")[0], _run_job, "data_dir", "--out", description=text)
         for parameter in _parameters(job):
             _add_option(command, parameter, now if parameter.name == "run_time" else parameter.default)
     return parser
 
 
+def _session(name: str, options: argparse.Namespace) -> SparkSession:
+    catalog = {"spark.sql.catalogImplementation": "hive"} if getattr(options, "hive", False) else {}
+    return build_session(f"countersign {name}", catalog)
+
+
 def _run_project(options: argparse.Namespace, arguments: list[str]) -> int:
-    name = ProjectArguments.parse(arguments).project
-    catalog = {"spark.sql.catalogImplementation": "hive"} if options.hive else {}
-    spark = build_session(f"countersign {name}", catalog)
+    spark = _session(ProjectArguments.parse(arguments).project, options)
     state = _project_state(spark, options)
     verdicts = reconcile_project(spark, arguments, options.home, state, options.run_time, options.advance)
     summarise(verdicts).where("level = 'PROJECT_ROUTE'").drop("level").show(truncate=False)
     return 0 if verdicts.where("recon_status <> 'PASSED'").isEmpty() else NOT_PASSED
 
 
-def _project_state(spark: SparkSession, options: argparse.Namespace) -> State:
+def _project_state(spark: SparkSession, options: argparse.Namespace) -> FolderState | DatabaseState:
     if options.audit_database is None:
         return FolderState(spark, options.state)
-    keys = read_properties(spark, options.audit_database)
-    if missing := [key for key in AUDIT_KEYS if key not in keys]:
-        raise SetupError(f"{options.audit_database} lacks {', '.join(missing)}")
-    url, audit_table, control_table = (keys[key] for key in AUDIT_KEYS)
-    database = Database(spark, url, *map(keys.get, AUDIT_CREDENTIAL_KEYS))
-    return DatabaseState(database, audit_table, control_table, options.state)
+    kept = AuditDatabase.from_file(spark, options.audit_database)
+    return DatabaseState(kept.database, kept.audit_table, kept.control_table, options.state)
+
+
+def _enrol(spark: SparkSession, options: argparse.Namespace) -> None:
+    _project_state(spark, options).control.enrol(options.project, options.checkpoint)
+
 
+def _diagnose(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    control = _project_state(spark, options).control.read()
+    return diagnose_project(ProjectFolder(spark, options.home, options.project), control, options.step_mins)
 
-def _run_job(spark: SparkSession, job: Callable[..., DataFrame], options: argparse.Namespace) -> None:
-    arguments = {p.name: getattr(options, p.name) for p in _parameters(job)}
-    result = job(spark, options.data_dir, **arguments)
-    if options.out:
-        publish(result, options.out)
-    else:
-        result.show(truncate=40)
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return diff_project(ProjectFolder(spark, options.home, options.project), dict(options.keys))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return report_projects(AuditDatabase.from_file(spark, options.audit_database))
+
+
+def _import_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    import_history(AuditDatabase.from_file(spark, options.audit_database), options.estate)
+
+
+def _import_lookups(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return import_lookups(spark, options.home, options.estate)
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = JOBS[options.command]
+    return job(spark, options.data_dir, **{p.name: getattr(options, p.name) for p in _parameters(job)})
 
 
 def _parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -136,3 +182,10 @@ def _time(text: str) -> datetime:
     if time.tzinfo is not None:
         raise argparse.ArgumentTypeError("give a wall-clock time without a zone")
     return time
+
+
+def _table_key(text: str) -> tuple[str, list[str]]:
+    table, _, key = text.rpartition(":")
+    if not table or not key:
+        raise argparse.ArgumentTypeError("give a table and its key columns as TABLE:KEY[,KEY...]")
+    return table, key.split(",")

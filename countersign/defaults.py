@@ -2,9 +2,18 @@
 
 from datetime import datetime
 
+from countersign.errors import SetupError
+
 # Jobs take the time as an argument and never read the clock, so a rerun gives the same answer.
 # This is the morning after the quarter of the sample estate; the command line passes the clock.
 RUN_TIME = datetime(2024, 4, 1, 6)
 
 # How far a checkpoint moves per run when its project names no usable frequency.
 STEP_MINS = 240
+
+
+def start_time(run_time: datetime | None, work_dir: str | None) -> datetime:
+    """A run's start. Only a trial may leave it out, because stored runs are told apart by their starts."""
+    if run_time is None and work_dir is not None:
+        raise SetupError("a run that keeps its state in work_dir needs a run_time")
+    return run_time or RUN_TIME

@@ -71,3 +71,10 @@ def computed_once(value: str) -> str:
     Catalyst copies a projected expression into every filter on it, but not a generated one.
     """
     return f"explode(array({value}))"
+
+
+def exact_json(value: str) -> str:
+    """A struct or array as JSON that reads back unchanged: nulls are kept, and times to the microsecond."""
+    time = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    options = ("ignoreNullFields", "false", "timestampNTZFormat", time, "timestampFormat", f"{time}XXX")
+    return f"to_json({value}, map({', '.join(map(literal, options))}))"

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from countersign.plans.estimates import keys, quantiles
 from countersign.plans.history import projects, tables, upkeep
-from countersign.plans.keys import contents, mismatches, repairs
+from countersign.plans.keys import contents, mending, mismatches, repairs
 from countersign.plans.models import failures, volumes
 from countersign.plans.runs import checkpoints, scheduled, summary
 from countersign.plans.scope import cutoffs, other_scopes, replica_filters
+from countersign.plans.separate import stacking
 from countersign.plans.setup import audit_values, catalog, settings
 from countersign.plans.timeline import days, divergence, steps
 from countersign.streaming import alerts, feeds, lateness, verdicts
@@ -54,6 +55,8 @@ _JOBS = (
     contents.detect_clock_shifts,
     repairs.export_resend_rows,
     repairs.export_surplus_rows,
+    mending.repair_replicas,
+    stacking.stack_separate_tables,
     upkeep.regrade_audit_history,
     upkeep.restore_control_from_audit,
     tables.latest_table_status,

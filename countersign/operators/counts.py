@@ -4,6 +4,8 @@ Each side is scanned once, whatever the number of tables. Tasks count their own
 the shuffle carries one row per task and group, and a table's share of the rows does not matter.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from countersign.functions import times
@@ -96,15 +98,14 @@ class StackedCounter:
     def __init__(self, estate: Estate) -> None:
         self._estate = estate
 
-    def count(self, manifest: Manifest, window: DateWindow | None) -> DataFrame:
-        """Two rows per table, in the columns of a count snapshot."""
+    def count(self, manifest: Manifest, window: DateWindow | None, store: Callable[[DataFrame], None]) -> None:
+        """Store two rows per table, in the columns of a count snapshot."""
         scope = f"audit_column IS NULL OR {window.contains('audit_time')}" if window else "in_scope"
         counts = count_tables(ListedRows(manifest, self._estate.rows, dates=window), scope)
         source = _evidence("source", "table_name", [_scope_text("source", window)])
         target = _evidence("target", "target_table", [_scope_text("target", window), *_FILTER_TEXTS])
-        return blank_unreadable(counts, self._estate.table("table_catalog")).selectExpr(
-            "task_name", "table_name", f"inline(array({source}, {target}))", "checkpoint_value"
-        )
+        counts = blank_unreadable(counts, self._estate.table("table_catalog"))
+        store(counts.selectExpr("task_name", "table_name", f"inline(array({source}, {target}))", "checkpoint_value"))
 
 
 def _scope_text(side: str, window: DateWindow | None) -> str:

@@ -118,6 +118,27 @@ listed_rows AS (
 timed_rows AS (
     SELECT * FROM listed_rows WHERE (is_source OR is_live) AND audit_time IS NOT NULL
 ),
+last_edits AS (
+    SELECT * FROM replica_edits
+    QUALIFY row_number() OVER (PARTITION BY side, schema_name, table_name, row_id, dsn ORDER BY edit_id DESC) = 1
+),
+content_rows AS (
+    SELECT r.*, to_json((r.row_id, created_time, updated_time, changed_ymd,
+                         if(e.edit_id IS NULL, r.payload, e.payload)))::VARCHAR AS content
+    FROM listed_rows r LEFT JOIN last_edits e
+        ON e.side = r.side AND e.schema_name = r.target_schema AND e.table_name = r.target_table
+        AND e.row_id = r.row_id AND e.dsn IS NOT DISTINCT FROM r.dsn AND e.side <> 'SOURCE'
+),
+repairable AS (
+    SELECT * FROM listed l
+    WHERE checkpoint_value IS NOT NULL AND source_readable AND target_readable
+      AND NOT (origin_on AND dsn_condition IS NULL)
+      AND NOT EXISTS (
+          SELECT 1 FROM listed o
+          WHERE o.target_side = l.target_side AND o.target_schema = l.target_schema
+            AND o.target_table = l.target_table AND (o.task_name <> l.task_name OR o.table_name <> l.table_name)
+            AND (NOT l.origin_on OR o.origin_on AND o.dsn_condition = l.dsn_condition))
+),
 checkpoint_counts AS (
     SELECT task_name, table_name,
            count(*) FILTER (is_source AND in_scope) AS source_rows_counted,

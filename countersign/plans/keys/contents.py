@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countersign.functions.digests import sides_differ
 from countersign.functions.expressions import exprs
 from countersign.functions.times import micros_between
+from countersign.operators.content import CONTENT, CONTENT_COLUMNS, edited_rows
 from countersign.operators.counts import SIDE_COUNTS
 from countersign.operators.manifest import TABLE_KEY, TIMED, load_checkpointed_manifest, load_manifest
 from countersign.operators.rows import ListedRows
@@ -14,18 +16,15 @@ def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the counted rows of each table by their number, then their keys, then their content.
 
     Hashes are summed, so the order of rows is irrelevant, repeats do not cancel, and the check
-    shuffles no more than a count does.
+    shuffles no more than a count does. Content is all three audit columns and the payload as edited.
     """
     estate = Estate(spark, data_dir)
     manifest = load_checkpointed_manifest(estate)
-    hashed = {"keys": "row_id", "content": "row_id, audit_time, payload"}
-    balances = (
-        f"sum(CAST(xxhash64({columns}) AS DECIMAL(25)) * IF(is_source, 1, -1)) <> 0 AS other_{name}"
-        for name, columns in hashed.items()
-    )
+    hashed = {"keys": ["row_id"], "content": ["row_id", *CONTENT]}
+    balances = (f"{sides_differ(columns)} AS other_{name}" for name, columns in hashed.items())
     sums = (
-        ListedRows(manifest, estate.rows)
-        .both("table_id", "is_source", "in_scope", "row_id", "audit_time", "payload")
+        ListedRows(manifest, edited_rows(estate))
+        .both("table_id", "is_source", "in_scope", "row_id", *CONTENT_COLUMNS)
         .where("in_scope")
         .groupBy("table_id")
         .agg(*exprs(*SIDE_COUNTS, *balances))

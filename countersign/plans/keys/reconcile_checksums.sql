@@ -1,7 +1,7 @@
 -- Compares the sorted rows themselves instead of their hashes.
 WITH counted AS (
-    SELECT task_name, table_name, is_source, is_live, row_id, (row_id, audit_time, payload) AS content
-    FROM listed_rows
+    SELECT task_name, table_name, is_source, is_live, row_id, content
+    FROM content_rows
     WHERE in_scope
 )
 SELECT task_name, table_name,

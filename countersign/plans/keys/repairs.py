@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.expressions import exprs
+from countersign.operators.content import load_repairable_manifest
 from countersign.operators.counts import SIDE_COUNTS
 from countersign.operators.manifest import TABLE_KEY, load_checkpointed_manifest
 from countersign.operators.rows import ListedRows
@@ -52,29 +53,41 @@ def export_resend_rows(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def export_surplus_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Export, by project, the keys and audit times of which a replica counts more than its source.
+    """Export, by project, the live replica rows to remove along with sending ``export_resend_rows``.
 
-    ``keep_rows`` is how many the source has: some for a duplicate, none for a stale or orphaned row.
+    Of each key and audit time that a replica counts, ``surplus_rows`` go and ``keep_rows`` stay. ``dsn`` is the
+    origin tag that the rows must have, if the project filters on one. The ``kind`` is DUPLICATE if the source
+    has that version, STALE if it has the key, and otherwise ORPHAN.
+
+    A stale row stays if it would be its key's last: when the source's version is neither there nor due to be
+    sent yet. Tables whose rows cannot be told from another table's are left out.
     """
     estate, work_dir = Estate(spark, data_dir), work_dir or scratch_folder(spark, "export")
-    manifest = load_checkpointed_manifest(estate)
-    version = ["row_id", "audit_time"]
-    counts = (
+    manifest = load_repairable_manifest(estate)
+    key = ["table_id", "row_id"]
+    flags = ("any(is_source AND in_scope) AS wanted", "any(NOT is_source AND in_scope) AS counted")
+    versions = (
         ListedRows(manifest, estate.rows)
-        .both("table_id", *version, "is_source", "in_scope")
-        .where("in_scope")
-        .groupBy("table_id", *version)
-        .agg(*exprs(*SIDE_COUNTS))
+        .both(*key, "audit_time", "is_source", "in_scope")
+        .groupBy(*key, "audit_time")
+        .agg(*exprs(*SIDE_COUNTS, *flags))
     )
-    surplus = manifest.label(counts.where("target_count > source_count")).selectExpr(
+    surplus = materialize(versions.where("counted AND target_count > source_count"), "surplus-versions")
+    facts = ("any(source_count > 0) AS at_source", "any(wanted OR least(source_count, target_count) > 0) AS served")
+    keys = versions.join(surplus, key, "left_semi").groupBy(key).agg(*exprs(*facts))
+    removals = manifest.label(surplus.join(materialize(keys, "surplus-keys"), key).where("served OR NOT at_source"))
+    removals = removals.selectExpr(
         *TABLE_KEY,
         "target_schema",
         "target_table",
-        *version,
+        "IF(origin_filter, origin, NULL) AS dsn",
+        "row_id",
+        "audit_time",
+        "CASE WHEN source_count > 0 THEN 'DUPLICATE' WHEN at_source THEN 'STALE' ELSE 'ORPHAN' END AS kind",
         "target_count - source_count AS surplus_rows",
         "source_count AS keep_rows",
     )
-    return export_by_project(surplus.hint("rebalance", "task_name"), f"{work_dir}/surplus_rows")
+    return export_by_project(removals.hint("rebalance", "task_name"), f"{work_dir}/surplus_rows")
 
 
 def _gaps(rows: ListedRows) -> DataFrame:

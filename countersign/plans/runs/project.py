@@ -1,18 +1,24 @@
-"""The run of one project, from its folder of text files and its separately stored tables."""
+"""The run of one project and its diagnostics, from its folder of text files and its separately stored tables."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countersign.errors import SetupError
+from countersign.functions.expressions import one_of
 from countersign.functions.scopes import DateWindow
 from countersign.functions.verdicts import VERDICT
-from countersign.operators.manifest import TABLE_KEY
-from countersign.operators.separate import SeparateCounter
+from countersign.operators.checkpoints import HAS_CHECKPOINT, with_checkpoints
+from countersign.operators.manifest import TABLE_KEY, Manifest
+from countersign.operators.resolve import project_settings, resolve_tables
+from countersign.operators.separate import END_OF_TIME, SeparateCounter
 from countersign.plans.runs.run import Run, reconcile_to_checkpoint, reconcile_window
+from countersign.plans.separate.keys import KeyedPair, diff_tables
+from countersign.plans.separate.steps import diagnose_steps
 from countersign.sources.project_folder import ProjectFolder
 from countersign.stores.state import State
 
@@ -61,13 +67,7 @@ def reconcile_project(
     request = ProjectArguments.parse(arguments)
     folder = ProjectFolder(spark, home, request.project)
     settings = folder.settings(request.step_mins)
-    counter = SeparateCounter(
-        folder.table_spaces(),
-        audit_columns,
-        value_pattern=folder.source.get("AUDIT_VALUE_PATTERN"),
-        same_cutoff=folder.source.get("SAME_CUTOFF") == "Y",
-    )
-    run = Run(counter, state, run_time)
+    run = Run(_counter(folder, audit_columns), state, run_time)
     if request.window:
         verdicts = reconcile_window(settings, run, request.window, advance_after_window)
     elif run.checkpointed_projects(settings).isEmpty():
@@ -75,3 +75,38 @@ def reconcile_project(
     else:
         verdicts = reconcile_to_checkpoint(settings, run)
     return verdicts.select(*TABLE_KEY, "route", *VERDICT, "next_checkpoint")
+
+
+def diagnose_project(folder: ProjectFolder, control: DataFrame, step_mins: int | None = None) -> DataFrame:
+    """The ``diagnose_steps`` of a project's tables, around its checkpoint in ``control``."""
+    settings = folder.settings(step_mins)
+    project = with_checkpoints(project_settings(settings.recon_projects), control).where(HAS_CHECKPOINT)
+    if project.isEmpty():
+        raise SetupError(f"project {folder.project} has no checkpoint in the control table")
+    return diagnose_steps(Manifest.pin(resolve_tables(project, settings)), _counter(folder))
+
+
+def diff_project(folder: ProjectFolder, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``diff_tables`` of the project's tables that ``keys`` names, against their live replica rows."""
+    settings, counter = folder.settings(), _counter(folder)
+    tables = resolve_tables(project_settings(settings.recon_projects), settings)
+    tables = tables.where(one_of("table_name", keys)).withColumn("audit_column", F.lit(None)).collect()
+    if unlisted := set(keys) - {table.table_name for table in tables}:
+        raise SetupError(f"project {folder.project} does not list {sorted(unlisted)}")
+    pairs = []
+    for table in tables:
+        sides = counter.open_sides(table, END_OF_TIME)
+        if errors := [side.error for side in sides if side.error]:
+            raise SetupError(f"table {table.table_name} cannot be read: {errors[0]}")
+        rows = (counter.spaces[side.side].rows_of(side.selection) for side in sides)
+        pairs.append(KeyedPair(table.table_name, keys[table.table_name], *rows))
+    return diff_tables(folder.spark, pairs)
+
+
+def _counter(folder: ProjectFolder, audit_columns: Collection[str] | None = None) -> SeparateCounter:
+    return SeparateCounter(
+        folder.table_spaces(),
+        audit_columns,
+        value_pattern=folder.source.get("AUDIT_VALUE_PATTERN"),
+        same_cutoff=folder.source.get("SAME_CUTOFF") == "Y",
+    )

@@ -1,12 +1,13 @@
 """Runs over an estate: many projects at once, with one scan of each side."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countersign.defaults import RUN_TIME, STEP_MINS
+from countersign.defaults import STEP_MINS, start_time
 from countersign.functions.expressions import one_of
 from countersign.functions.scopes import DateWindow
 from countersign.functions.verdicts import VERDICT
@@ -25,16 +26,14 @@ from countersign.sources.schemas import AUDIT
 from countersign.stores.scratch import scratch_folder
 from countersign.stores.state import FolderState, estate_state
 
-THREE_RUNS = tuple(RUN_TIME + timedelta(minutes=nth * STEP_MINS) for nth in range(3))
 
-
-def estate_run(estate: Estate, run_time: datetime, work_dir: str | None) -> Run:
+def estate_run(estate: Estate, run_time: datetime | None, work_dir: str | None) -> Run:
     """A run that counts the estate's stacked rows and keeps its state in ``work_dir``."""
-    return Run(StackedCounter(estate), estate_state(estate, work_dir), run_time)
+    return Run(StackedCounter(estate), estate_state(estate, work_dir), start_time(run_time, work_dir))
 
 
 def reconcile_all_projects(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """The scheduled run: check every project that has a checkpoint, and return the audit records.
 
@@ -45,7 +44,7 @@ def reconcile_all_projects(
 
 
 def reconcile_database_to_checkpoint(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Check and advance the projects that replicate into one database.
 
@@ -58,7 +57,7 @@ def reconcile_database_to_checkpoint(
 
 
 def reconcile_lake_to_checkpoint(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Check and advance the projects that replicate into the lake, each in its own raw zone.
 
@@ -71,7 +70,7 @@ def reconcile_lake_to_checkpoint(
 
 
 def reconcile_mixed_targets(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Check and advance the projects with several target systems, each table on its own route.
 
@@ -89,7 +88,7 @@ def reconcile_date_window(
     data_dir: str,
     lower: str = "2024-02-01",
     upper: str = "2024-03-01",
-    run_time: datetime = RUN_TIME,
+    run_time: datetime | None = None,
     work_dir: str | None = None,
 ) -> DataFrame:
     """Check every listed table between two midnights, both included, and move no checkpoint.
@@ -100,7 +99,7 @@ def reconcile_date_window(
     window = DateWindow.parse(lower, upper)
     estate = Estate(spark, data_dir)
     state = FolderState(spark, work_dir or scratch_folder(spark, "state"))
-    run = Run(StackedCounter(estate), state, run_time)
+    run = Run(StackedCounter(estate), state, start_time(run_time, work_dir))
     verdicts = reconcile_window(estate.settings(), run, window)
     return verdicts.select(*TABLE_KEY, "checkpoint_value", *VERDICT)
 
@@ -108,14 +107,15 @@ def reconcile_date_window(
 def reconcile_successive_runs(
     spark: SparkSession,
     data_dir: str,
-    run_times: Sequence[datetime] = THREE_RUNS,
+    run_times: Sequence[datetime] = (),
     work_dir: str | None = None,
 ) -> DataFrame:
     """Work off several scheduled runs, each from the checkpoints that the one before it stored.
 
     Each is a full run with its own audit records. For the verdicts alone, ``reconcile_catch_up`` needs
-    just one scan.
+    just one scan. A trial without ``run_times`` makes three runs, a step apart.
     """
+    run_times = run_times or [start_time(None, work_dir) + timedelta(minutes=n * STEP_MINS) for n in range(3)]
     estate = Estate(spark, data_dir)
     settings, state = estate.settings(), estate_state(estate, work_dir)
     results = [
@@ -128,7 +128,7 @@ def reconcile_successive_runs(
 
 
 def write_count_snapshot(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each side's count at the checkpoint as evidence, with the relation and filter behind it.
 
@@ -141,14 +141,14 @@ def write_count_snapshot(
 
 
 def recheck_failed_tables(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Recount the tables whose latest check failed, where it failed, to see which have healed.
 
     A check that recorded no checkpoint is repeated at its project's. No checkpoint moves.
     """
     estate = Estate(spark, data_dir)
-    settings, run = estate.settings(), estate_run(estate, run_time, work_dir)
+    settings, run = estate.settings(), replace(estate_run(estate, run_time, work_dir), kind="recheck")
     failures = (
         latest_checks(estate.table("recon_audit"))
         .where("failed")
@@ -180,6 +180,6 @@ def recheck_failed_tables(
     )
 
 
-def _reconcile(estate: Estate, run_time: datetime, work_dir: str | None, projects: str) -> DataFrame:
+def _reconcile(estate: Estate, run_time: datetime | None, work_dir: str | None, projects: str) -> DataFrame:
     run = estate_run(estate, run_time, work_dir)
     return reconcile_to_checkpoint(estate.settings(), run, projects)

@@ -1,7 +1,7 @@
 """Starting a Spark session, and sharing one among several small queries."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,8 +31,16 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 
 def side_by_side(spark: SparkSession, work: Callable[..., None], items: Iterable, at_once: int = 8) -> None:
-    """Call ``work`` on each item, several at a time and under the caller's job group and tags."""
+    """Call ``work`` on each item, several at a time and under the caller's job group and tags.
+
+    Items are taken as they are needed, and no further one is started after a call has failed.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    for call in calls:
+        running = set()
+        for item in items:
+            ended, running = wait(running, None if len(running) == at_once else 0, FIRST_COMPLETED)
+            for call in ended:
+                call.result()
+            running.add(pool.submit(inheritable_thread_target(spark)(work), item))
+    for call in running:
         call.result()

@@ -5,11 +5,14 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.sources import files
+from countersign.sources.local import local_frame
 from countersign.sources.schemas import ROW_TABLES, TABLES, Side
 from countersign.sources.settings import Settings
+from countersign.stores.imports import IMPORTS, ImportedTables
+from countersign.stores.versioned import VersionedTable
 
-# Each run appends a subfolder to the audit log, beside whatever files the log began with.
-_READ_OPTIONS = {"recon_audit": {"recursiveFileLookup": "true"}}
+# Each run adds a subfolder here. The audit log is these records and those that the estate began with.
+AUDIT_RUNS = "audit_runs"
 
 
 @dataclass(frozen=True)
@@ -19,15 +22,32 @@ class Estate:
     The business tables of a side are stacked in one table, so that a single scan serves any
     number of them. Partitioning it by ``schema_name`` and ``table_name`` lets narrow runs skip
     the rest.
+
+    What jobs have stored in the folder counts too: audit records, imported business tables, and a
+    table published as ``<folder>/<name>``, which replaces the given one.
     """
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """One of the tables in ``schemas.TABLES``."""
-        reader = self.spark.read.schema(TABLES[name])
-        return reader.parquet(f"{self.folder}/{name}.parquet", **_READ_OPTIONS.get(name, {}))
+        """One of the tables in ``schemas.TABLES``. An estate need not have ``replica_edits``."""
+        present = files.existing(self.spark, self.folder, [name, f"{name}.parquet", AUDIT_RUNS, IMPORTS])
+        schema = TABLES[name]
+        given = [f"{self.folder}/{name}.parquet"]
+        if name in present and (version := VersionedTable(self.spark, f"{self.folder}/{name}", schema).latest()):
+            paths = [version.path]
+        else:
+            paths = given if f"{name}.parquet" in present else []
+        if name == "recon_audit" and AUDIT_RUNS in present:
+            paths = [*paths, f"{self.folder}/{AUDIT_RUNS}"]
+        has_imports = IMPORTS in present and name in ("table_catalog", *ROW_TABLES.values())
+        if not paths and (has_imports or name == "replica_edits"):
+            rows = local_frame(self.spark, schema)
+        else:
+            reader = self.spark.read.schema(schema)
+            rows = reader.parquet(*(paths or given), recursiveFileLookup=name == "recon_audit")
+        return ImportedTables(self.spark, self.folder).overlay(name, rows) if has_imports else rows
 
     def settings(self) -> Settings:
         """The settings of all projects."""
@@ -49,11 +69,13 @@ class Feed:
     def table(self, name: str) -> DataFrame:
         """A stream of the files of one table, each read once."""
         # A file stream skips files much older than the newest one seen, unless told otherwise.
-        options = {"maxFileAge": "36500d", **_READ_OPTIONS.get(name, {})}
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": name == "recon_audit"}
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
         path = f"{self.folder}/{name}.parquet"
-        if files.is_file(self.spark, path):
+        if name == "recon_audit":
+            path = f"{self.folder}/{{{name}.parquet,{AUDIT_RUNS}}}"
+        elif files.is_file(self.spark, path):
             # It also refuses the plain path of a single file, but takes a pattern for it.
             path = f"{self.folder}/{{{name}.parquet}}"
         return self.spark.readStream.schema(TABLES[name]).options(**options).parquet(path)

@@ -104,6 +104,7 @@ AUDIT = schema(
 
 SNAPSHOT = schema(
     run_id=TEXT,
+    run_kind=TEXT,
     task_name=TEXT,
     table_name=TEXT,
     side=TEXT,
@@ -130,4 +131,7 @@ TABLES = {
     "table_catalog": schema(side=TEXT, schema_name=TEXT, table_name=TEXT),
     "recon_control": CONTROL,
     "recon_audit": AUDIT,
+    "replica_edits": schema(
+        edit_id=BIGINT, side=TEXT, schema_name=TEXT, table_name=TEXT, row_id=BIGINT, dsn=TEXT, payload=TEXT
+    ),
 }

@@ -1,9 +1,10 @@
 """The control table: one row per project, holding its checkpoint."""
 
 from datetime import datetime
+from enum import StrEnum
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from countersign.errors import SetupError
 from countersign.functions.expressions import casts, literal
@@ -11,6 +12,7 @@ from countersign.functions.record_ids import stamp
 from countersign.sources.jdbc import Database
 from countersign.sources.local import local_frame
 from countersign.sources.schemas import CONTROL
+from countersign.stores.scratch import materialize
 from countersign.stores.versioned import Version, VersionedTable
 
 
@@ -24,7 +26,7 @@ class ControlTable(Protocol):
         """The table that the run of ``run_time`` takes its checkpoints from."""
 
     def commit(self, moves: DataFrame, run_time: datetime) -> None:
-        """Apply all of a run's moves or none; applying them again changes nothing.
+        """Apply a run's moves; applying them again changes nothing.
 
         ``moves`` has a row per project: ``task_name``, ``checkpoint_value``, ``next_checkpoint``,
         ``db_type`` and ``audit_col_type``. A row moves only while it holds ``checkpoint_value``.
@@ -82,6 +84,15 @@ class ParquetControl:
         return self._initial if version is None else self.table.read(version)
 
 
+class Outcome(StrEnum):
+    """What came of moving one project's checkpoint. Only ``COMMITTED`` changes a row."""
+
+    NO_ROW = "NO_ROW"
+    SEVERAL_ROWS = "SEVERAL_ROWS"
+    MOVED = "MOVED"
+    COMMITTED = "COMMITTED"
+
+
 class DatabaseControl:
     """A control table in a database. Runs of different projects may commit at the same time."""
 
@@ -90,21 +101,47 @@ class DatabaseControl:
         self._table = table
 
     def read(self) -> DataFrame:
-        return self._database.read(self._table).selectExpr(*casts(CONTROL))
+        """A copy of the rows, which other writers cannot change under a run."""
+        return materialize(self._database.read(self._table).selectExpr(*casts(CONTROL)), "control")
 
     def read_for_run(self, run_time: datetime) -> DataFrame:
-        """The current table; ``commit`` skips the rows that this run or a later one has moved."""
+        """The current table; ``commit`` skips the rows that this run has moved."""
         return self.read()
 
     def commit(self, moves: DataFrame, run_time: datetime) -> None:
+        """Move what can be moved, and then raise if a project had no control row or several."""
+        done = self.read().where(f"recon_datetime = {literal(run_time)}")
+        outcomes = self.try_commit(moves.join(done, "task_name", "left_anti"), run_time)
+        refused = [f"{p}: {o}" for p, o in outcomes.items() if o in (Outcome.NO_ROW, Outcome.SEVERAL_ROWS)]
+        if refused:
+            raise SetupError(f"checkpoints were not saved in {self._table} ({', '.join(sorted(refused))})")
+
+    def try_commit(self, moves: DataFrame, run_time: datetime) -> dict[str, Outcome]:
+        """Apply each move in a transaction of its own, if the project has one row and that has not moved."""
+        return {move.task_name: self._move(move, run_time) for move in moves.toLocalIterator()}
+
+    def enrol(self, project: str, checkpoint: datetime) -> None:
+        """Give a project its first checkpoint. One that has a checkpoint already is refused."""
+        own = self._database.dialect.equals("task_name", project)
+        fill = f"UPDATE {self._table} SET last_upd_value = ? WHERE {own} AND last_upd_value IS NULL"
+        with self._database.transaction() as run:
+            if run(self._lock(own)) == 0:
+                run(f"INSERT INTO {self._table} (task_name, last_upd_value) VALUES (?, ?)", project, checkpoint)
+            elif run(fill, checkpoint) == 0:
+                raise SetupError(f"project {project} has a checkpoint already")
+
+    def _move(self, move: Row, run_time: datetime) -> Outcome:
+        own = self._database.dialect.equals("task_name", move.task_name)
         statement = (
             f"UPDATE {self._table} SET last_upd_value = ?, recon_datetime = ?,"
-            " source_db_type = ?, audit_col_type = ? WHERE task_name = ? AND last_upd_value = ?"
-            " AND (recon_datetime IS NULL OR recon_datetime < ?)"
-        )
-        parameters = (
-            (move.next_checkpoint, run_time, move.db_type, move.audit_col_type)
-            + (move.task_name, move.checkpoint_value, run_time)
-            for move in moves.toLocalIterator()
+            f" source_db_type = ?, audit_col_type = ? WHERE {own} AND last_upd_value = ?"
         )
-        self._database.execute(statement, parameters)
+        values = (move.next_checkpoint, run_time, move.db_type, move.audit_col_type, move.checkpoint_value)
+        with self._database.transaction() as run:
+            if (rows := run(self._lock(own))) != 1:
+                return Outcome.SEVERAL_ROWS if rows else Outcome.NO_ROW
+            return Outcome.COMMITTED if run(statement, *values) else Outcome.MOVED
+
+    def _lock(self, condition: str) -> str:
+        """A statement that changes no value, but locks and counts the rows in every database."""
+        return f"UPDATE {self._table} SET last_upd_value = last_upd_value WHERE {condition}"

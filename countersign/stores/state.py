@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.record_ids import stamp
-from countersign.sources.estate import Estate
+from countersign.sources.estate import AUDIT_RUNS, Estate
 from countersign.sources.jdbc import Database
 from countersign.sources.schemas import AUDIT, AUDIT_KEY, SNAPSHOT, SNAPSHOT_KEY
 from countersign.stores.append_once import AppendOnceTable, DatabaseLog, ParquetLog
@@ -40,7 +40,7 @@ class FolderState:
         return _snapshot_log(self._spark, self._folder, run_time)
 
     def audit(self, run_time: datetime) -> AppendOnceTable:
-        folder = f"{self._folder}/recon_audit.parquet/run={stamp(run_time)}"
+        folder = f"{self._folder}/{AUDIT_RUNS}/run={stamp(run_time)}"
         return ParquetLog(self._spark, folder, AUDIT, AUDIT_KEY)
 
 

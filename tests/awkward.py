@@ -73,6 +73,7 @@ def write_awkward_estate(folder: Path, seed: int) -> str:
     _add_rows(estate, chance)
     _add_history(estate, chance)
     _add_shifted_table(estate)
+    _add_edited_tables(estate, chance)
     return estate.folder
 
 
@@ -175,6 +176,25 @@ def _add_shifted_table(estate: SmallEstate) -> None:
     estate.replica("shifted", times[0], *(moment - 5 * HOUR for moment in times[1:]), times[0])
 
 
+def _add_edited_tables(estate: SmallEstate, chance: random.Random) -> None:
+    """Two origins that share a replica, a lake replica, and edits of which some match no row."""
+    times = [datetime(2024, 3, 18, 18) + nth * DAY for nth in range(5)]
+    for tag in ("E", "W"):
+        estate.project({"edited": "updated_at"}, name=f"origin_{tag}", **FILTERED | {"dsn_condition": tag})
+        for marker in ("I", "D"):
+            estate.replica("edited", *times[:3], *times[:3], dsn=tag, delete_marker=marker, payload="a")
+    estate.project({"edited": "updated_at"}, name="origin_lake", db_type="TERADATA", target_type="HIVE")
+    estate.source("edited", *times, payload="a")
+    estate.lake("edited", *times[:4], payload="a")
+    places = (("DATABASE", "copy", "E"), ("DATABASE", "copy", None), ("LAKE", "lake_RAW", None))
+    edits = (
+        {"edit_id": edit_id, "side": side, "schema_name": schema, "table_name": "edited", "dsn": tag}
+        | {"row_id": chance.randrange(5), "payload": chance.choice(("a", "a ", "", None))}
+        for edit_id, (side, schema, tag) in enumerate(chance.choices(places, k=15))
+    )
+    estate.add("replica_edits", edits)
+
+
 def _add_history(estate: SmallEstate, chance: random.Random) -> None:
     records = []
     for project in ("shop", "shop_a", "mart", "books", "no_checkpoint", "no_control_row", "retired"):

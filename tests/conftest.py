@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from countersign.jobs import JOBS
 from countersign.session import build_session
 from tests.awkward import write_awkward_estate
+from tests.comparing import bag
 from tests.estates import SmallEstate
 
 
@@ -67,3 +69,9 @@ def estate(tmp_path) -> SmallEstate:
 @pytest.fixture
 def work_dir(tmp_path) -> str:
     return str(tmp_path / "work")
+
+
+@pytest.fixture
+def result(spark: SparkSession, estate: SmallEstate) -> Callable[..., set[tuple]]:
+    """Run a job on the estate, and give its rows without the project's name."""
+    return lambda job, **options: set(bag(JOBS[job](spark, estate.folder, **options).drop("task_name")))

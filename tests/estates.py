@@ -69,6 +69,15 @@ class SmallEstate:
         """The same for the database replica."""
         self.add("db_target_rows", _rows("copy", table, times, {"loaded_at": CHECKPOINT} | columns))
 
+    def lake(self, table: str, *times: datetime | str | None, zone: str = "lake_RAW", **columns: object) -> None:
+        """The same for the lake, which keeps its times as text."""
+        texts = [None if time is None else str(time) for time in times]
+        self.add("lake_rows", _rows(zone, table, texts, {"loaded_at": CHECKPOINT} | columns))
+
+    def catalog(self, side: str, schema: str, *tables: str) -> None:
+        """Add tables to the catalog."""
+        self.add("table_catalog", ({"side": side, "schema_name": schema, "table_name": t} for t in tables))
+
     def both(self, table: str, *times: datetime | None, **columns: object) -> None:
         """Add rows to the source and to its replica."""
         self.source(table, *times, **columns)

@@ -33,7 +33,7 @@ def home(spark, tmp_path_factory) -> Path:
             "shop_TARGET_CONNECTION.txt": f"CONNECTION_STRING={home}/db\nSCHEMA_NAME=copy\n"
             "TBL_NM_PREFIX=stg_\nDELETE_COLUMN_NAME=op\nENABLE_DSN=Y\nDSN_CONDITION: a\\=b",
             "Tables_List.txt": "\N{BYTE ORDER MARK}orders\r\n\r\n items \norders\n",
-            "Audit_List.txt": "orders=wrong\n# note\norders = CHANGED\nitems=IF(id = 0, changed, NULL)\n",
+            "Audit_List.txt": "orders=wrong\n# note\norders:CHANGED\nitems IF(id = 0, changed, NULL)\n",
             "Tables_List_Tgtwise.txt": "orders=azure_sqldb\n",
         },
     )
@@ -62,6 +62,16 @@ def test_a_project_is_enrolled_reconciled_and_advanced(spark, home, work_dir, ca
     assert bag(control) == {(CHECKPOINT + HOUR, "Oracle"): 1}
 
 
+def test_a_failed_project_is_diagnosed_by_step_and_by_key(spark, home, work_dir):
+    main(["enrol", "shop", str(CHECKPOINT), "--state", work_dir])
+    place = ["--home", str(home), "--out", f"{work_dir}/out"]
+    assert main(["diagnose", "shop", "-f", "1440", "--state", work_dir, *place]) == 0
+    steps = read_published(spark, f"{work_dir}/out").where("step_diff <> 0")
+    assert bag(steps.select("table_name", "checkpoint_value", "step_diff")) == {("orders", CHECKPOINT, 1): 1}
+    assert main(["diff", "shop", "orders:id", "items:id,changed", *place]) == 0
+    assert bag(read_published(spark, f"{work_dir}/out")) == {("orders", "0", 1, 0, "MISSING", None): 1}
+
+
 def test_a_window_run_needs_no_checkpoint(spark, home, work_dir):
     window = ["INC", "2024-03-19", "2024-03-20"]
     assert main(["project", "--home", str(home), "--state", work_dir, "shop", *window]) == 0

@@ -5,19 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from countersign.errors import SetupError
-from countersign.jobs import JOBS
-from tests.comparing import bag
 from tests.estates import CHECKPOINT, DAY, HOUR, audit_record
 
 BEFORE, AFTER = CHECKPOINT - DAY, CHECKPOINT + DAY
 
 
-@pytest.fixture
-def result(spark, estate):
-    """Run a job on the estate, and give its rows without the project's name."""
-    return lambda job, **options: set(bag(JOBS[job](spark, estate.folder, **options).drop("task_name")))
-
-
 def test_each_cause_of_a_difference_and_its_repair(estate, result):
     estate.project({"orders": "updated_at"}, delete_column_name="op")
     estate.source("orders", BEFORE, BEFORE, BEFORE, BEFORE, AFTER)
@@ -27,10 +19,9 @@ def test_each_cause_of_a_difference_and_its_repair(estate, result):
 
     assert result("explain_count_difference") == {("orders", 0, 1, 1, 1, 1, 1, 1, True)}
     assert {row[1:3] for row in result("export_resend_rows")} == {(1, "UPDATE"), (2, "INSERT"), (3, "INSERT")}
-    assert {row[3:] for row in result("export_surplus_rows")} == {
-        (4, BEFORE, 1, 1),
-        (5, BEFORE, 1, 0),
-        (6, BEFORE, 1, 0),
+    assert {row[4:] for row in result("export_surplus_rows")} == {
+        (4, BEFORE, "DUPLICATE", 1, 1),
+        (6, BEFORE, "ORPHAN", 1, 0),
     }
 
 
@@ -50,6 +41,22 @@ def test_checksums_see_what_equal_counts_hide(estate, result):
     }
 
 
+def test_checksums_cover_every_business_column_and_the_edits(estate, result):
+    changes = {
+        "updated": {"updated_at": AFTER},
+        "numbered": {"changed_ymd": 20240101},
+        "moved": {"created_at": None, "updated_at": BEFORE},
+        "edited": {},
+    }
+    estate.project(dict.fromkeys(changes) | {"updated": "created_at"})
+    for table, change in changes.items():
+        estate.source(table, None, created_at=BEFORE)
+        estate.replica(table, None, **{"created_at": BEFORE} | change)
+    edit = {"edit_id": 1, "side": "DATABASE", "schema_name": "copy", "table_name": "edited", "row_id": 1}
+    estate.add("replica_edits", [edit | {"payload": ""}])
+    assert result("reconcile_checksums") == {(table, 1, 1, "CONTENT_DIFFERS") for table in changes}
+
+
 def test_a_shifted_clock_is_told_from_stale_rows(estate, result):
     estate.project(dict.fromkeys(["shifted", "stale"], "updated_at"))
     estate.source("shifted", BEFORE, CHECKPOINT, AFTER, AFTER)

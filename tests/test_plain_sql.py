@@ -11,7 +11,7 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = load_statements()
 
-# These are tested against brute force or held-out rows in test_estimates and test_models.
+# These are tested against brute force, held-out rows or a round trip.
 WITHOUT_SQL = {
     "approx_distinct_keys",
     "approx_replication_lag",
@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "plan_balanced_windows",
     "predict_check_failure",
     "sampled_loss_estimate",
+    "stack_separate_tables",
 }
 
 

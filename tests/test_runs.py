@@ -1,11 +1,13 @@
 """What runs store, in which order, and what happens when they stop or come twice."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from countersign.defaults import RUN_TIME
+from countersign.errors import SetupError
 from countersign.functions.scopes import DateWindow
 from countersign.operators.counts import StackedCounter
 from countersign.plans.history.tables import latest_table_status
@@ -16,6 +18,7 @@ from countersign.sources.estate import Estate
 from countersign.sources.schemas import AUDIT
 from countersign.stores.append_once import ParquetLog
 from countersign.stores.state import estate_state
+from countersign.streaming.alerts import stream_failure_alerts
 from tests.comparing import bag, stored_files
 from tests.estates import CHECKPOINT, DAY, HOUR, audit_record
 
@@ -38,7 +41,7 @@ def checkpoints(spark, estate, work_dir) -> dict[str, datetime]:
 
 
 def test_a_mismatch_is_recorded_and_does_not_hold_the_checkpoint(spark, shop, work_dir):
-    records = scheduled.reconcile_all_projects(spark, shop.folder, work_dir=work_dir)
+    records = scheduled.reconcile_all_projects(spark, shop.folder, RUN_TIME, work_dir)
     assert records.schema == AUDIT
     assert set(bag(records.select("recon_id", "diff_count", "recon_status", "checkpoint_value"))) == {
         ("RECON_shop_orders_20240401060000", 1, "FAILED", CHECKPOINT),
@@ -59,7 +62,7 @@ def test_only_chosen_projects_without_errors_advance(spark, shop, work_dir, capl
     shop.project({}, name="no_tables", frequency_mins=30)
     shop.project({"orders": None}, name="in_lake", target_type="HIVE")
     shop.project({"orders": None}, name="new", checkpoint=None)
-    verdicts = scheduled.reconcile_database_to_checkpoint(spark, shop.folder, work_dir=work_dir)
+    verdicts = scheduled.reconcile_database_to_checkpoint(spark, shop.folder, RUN_TIME, work_dir)
     broken = verdicts.where("task_name = 'broken'").select("table_name", "job_status")
     assert set(bag(broken)) == {("orders", "ERROR"), ("items", "SUCCESS")}
     assert "project broken: UNKNOWN_DB_TYPE" in caplog.text
@@ -84,11 +87,11 @@ def test_a_run_that_stopped_while_recording_resumes_without_recounting(spark, sh
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(ParquetLog, "append", store_one_record)
-        scheduled.reconcile_all_projects(spark, shop.folder, work_dir=work_dir)
+        scheduled.reconcile_all_projects(spark, shop.folder, RUN_TIME, work_dir)
     assert checkpoints(spark, shop, work_dir) == {"shop": CHECKPOINT}
 
     monkeypatch.setattr(StackedCounter, "count", lambda *_: pytest.fail("counted again"))
-    records = scheduled.reconcile_all_projects(spark, shop.folder, work_dir=work_dir)
+    records = scheduled.reconcile_all_projects(spark, shop.folder, RUN_TIME, work_dir)
     assert bag(records.select("source_table", "diff_count")) == {("orders", 1): 1, ("items", 0): 1}
     assert checkpoints(spark, shop, work_dir) == {"shop": CHECKPOINT + STEP}
 
@@ -113,12 +116,40 @@ def test_a_run_resumed_after_a_later_one_records_its_own_checkpoint_and_moves_no
 
 def test_other_jobs_see_the_state_kept_in_the_estate_folder(spark, shop):
     shop.add("recon_audit", [audit_record(RUN_TIME - DAY, 1, 1)])
-    scheduled.reconcile_all_projects(spark, shop.folder, work_dir=shop.folder)
+    scheduled.reconcile_all_projects(spark, shop.folder, RUN_TIME, shop.folder)
     status = latest_table_status(spark, shop.folder).select("table_name", "table_status", "last_passed_at")
     assert set(bag(status)) == {("orders", "FAILED", RUN_TIME - DAY), ("items", "PASSED", RUN_TIME)}
     assert checkpoint_backlog(spark, shop.folder).first().checkpoint_value == CHECKPOINT + STEP
 
 
+def test_state_can_be_kept_in_an_estate_whose_log_is_a_single_file(spark, shop, tmp_path):
+    shop.add("recon_audit", [audit_record(RUN_TIME - days * DAY, 1, 0) for days in (1, 2)])
+    folder = str(shutil.copytree(shop.folder, tmp_path / "copy", ignore=shutil.ignore_patterns("recon_audit*")))
+    shutil.copy(max(Path(shop.folder, "recon_audit.parquet").iterdir()), f"{folder}/recon_audit.parquet")
+    scheduled.reconcile_all_projects(spark, folder, RUN_TIME, folder)
+    assert Estate(spark, folder).table("recon_audit").count() == 4
+    assert bag(stream_failure_alerts(spark, folder)) == {("shop", "orders", RUN_TIME, "RAISED", 3): 1}
+
+
+def test_a_run_never_returns_the_counts_of_another_with_the_same_start(spark, shop, work_dir):
+    shop.add("recon_audit", [audit_record(RUN_TIME - DAY, 1, 0)])
+    shared = {"run_time": RUN_TIME, "work_dir": work_dir}
+    scheduled.reconcile_date_window(spark, shop.folder, **shared)
+    files = stored_files(work_dir)
+    for job, options in [
+        (scheduled.reconcile_all_projects, {}),
+        (scheduled.write_count_snapshot, {}),
+        (scheduled.recheck_failed_tables, {}),
+        (scheduled.reconcile_date_window, {"upper": "2024-03-21"}),
+    ]:
+        with pytest.raises(SetupError, match="window 2024-02-01 to 2024-03-01"):
+            job(spark, shop.folder, **shared, **options)
+        with pytest.raises(SetupError, match="needs a run_time"):
+            job(spark, shop.folder, work_dir=work_dir)
+    assert scheduled.reconcile_date_window(spark, shop.folder, **shared).count() == 2
+    assert stored_files(work_dir) == files
+
+
 @pytest.mark.parametrize("advance, moved", [(False, CHECKPOINT), (True, CHECKPOINT + STEP)])
 def test_a_window_run_records_its_lower_bound_and_advances_on_request(spark, shop, advance, moved):
     estate = Estate(spark, shop.folder)
@@ -129,7 +160,7 @@ def test_a_window_run_records_its_lower_bound_and_advances_on_request(spark, sho
 
 def test_a_recheck_appends_records_and_moves_no_checkpoint(spark, shop, work_dir):
     shop.add("recon_audit", [audit_record(RUN_TIME - DAY, 1, 0, checkpoint_value=CHECKPOINT - HOUR)])
-    outcomes = scheduled.recheck_failed_tables(spark, shop.folder, work_dir=work_dir)
+    outcomes = scheduled.recheck_failed_tables(spark, shop.folder, RUN_TIME, work_dir)
     assert set(bag(outcomes.select("table_name", "outcome"))) == {("orders", "HEALED")}
     assert Estate(spark, work_dir).table("recon_audit").count() == 1
     assert not Path(work_dir, "control").exists()
@@ -141,7 +172,7 @@ def test_each_system_advances_by_its_step_and_only_once(spark, estate, work_dir,
     estate.project({}, "ledger", datetime(2024, 2, 28), db_type=" as400db2", frequency_mins=30)
     estate.project({}, "new", None)
     for _ in range(2):
-        advance_checkpoints(spark, estate.folder, work_dir=work_dir)
+        advance_checkpoints(spark, estate.folder, RUN_TIME, work_dir)
         assert checkpoints(spark, estate, work_dir) == {
             "clicks": datetime(2024, 1, 15, 12, 30),
             "year_end": datetime(2025, 1, 1, 2, 20, 35),
@@ -156,6 +187,6 @@ def test_advancing_stops_at_the_first_mismatch_although_later_values_agree(spark
     estate.source("orders", CHECKPOINT + 2 * STEP)
     estate.replica("orders", CHECKPOINT + 3 * STEP)
     estate.project({"items": "updated_at"}, "calm", RUN_TIME - STEP)
-    stops = advance_until_mismatch(spark, estate.folder, work_dir=work_dir).drop("next_checkpoint")
+    stops = advance_until_mismatch(spark, estate.folder, RUN_TIME, work_dir).drop("next_checkpoint")
     assert set(bag(stops)) == {("shop", "MISMATCH", 2, 1), ("calm", "CAUGHT_UP", 2, 0)}
     assert checkpoints(spark, estate, work_dir) == {"shop": CHECKPOINT + 2 * STEP, "calm": RUN_TIME + STEP}
