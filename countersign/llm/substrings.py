@@ -45,6 +45,8 @@ def remove_repeated_passages(
     spark, key = docs.sparkSession, _row_key(id_col, text_col)
     texts = docs.select(*key, utf8(text_col))
     buckets = bucket_count(spark, texts.agg(F.sum(F.length("text"))).first()[0] or 0)
+    # Sorted, so that a task that is run again forms the same portions and sends the same blocks.
+    texts = texts.sortWithinPartitions("owner", "checksum")
     windows = map_batches(texts, BLOCKS, partial(_hash_windows, window_words, buckets))
     schema = "owner long, checksum long, starts array<int>"
     repeated = reduce_buckets(windows, buckets, _RECORD, schema, _repeated_windows)
