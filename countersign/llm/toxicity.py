@@ -76,8 +76,9 @@ def train(
 ) -> ToxicityModel:
     """Fit on the texts of ``docs`` whose id has a label of 0 or 1; other labels and null ids are ignored.
 
-    An id with both labels is toxic. The sample follows from the ids' hashes, so the same rows give the same
-    model, however they are partitioned. Without labelled rows, every text gets a score just under a half.
+    An id is one example, with its greatest text and label. The sample follows from the ids' hashes, so the
+    same rows give the same model, however they are partitioned. Without labelled rows, every text gets a
+    score just under a half.
     """
     marks = labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
@@ -88,7 +89,8 @@ def train(
         for label in (0, 1)
     )
     sample = docs.select(column(id_col).alias("id"), utf8(text_col)).join(F.broadcast(clean.union(toxic)), "id")
-    shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64("id", "label"), "text")
+    sample = sample.groupBy("id", "label").agg(F.max("text").alias("text"))
+    shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64("id", "label"))
     schema = "keys binary, weights binary, bias double"
     fitted = map_batches(shuffled.select("text", "label"), schema, partial(_fit, settings, rates)).collect()
     keys, weights, bias = fitted[0] if fitted else (b"", b"", -1e-9)
