@@ -24,23 +24,32 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent
-    cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert alert announcement aside banner breadcrumb consent cookie copyright
+    disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related share sharing side sidebar signup social sponsor subscribe
+    toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 PARAGRAPHS = HEADINGS | {"p", "pre"}
 
 # The share of a paragraph's points that each ancestor gets, the nearest first.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8, 1 / 16)
-CONTENT_BONUS, SIBLING_SHARE, SHORT_PARAGRAPH, LONG_PARAGRAPH = 25, 0.2, 25, 80
+# Points for lying inside an element that says it is content. The paragraphs directly in such an
+# element, or beside a title, count twice as well.
+CONTENT_BONUS = 25
+# A sibling needs this share of the best container's points, and so many if it is built differently.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
+SHORT_PARAGRAPH, LONG_PARAGRAPH = 25, 80
+# The shares of linked text beyond which a sibling is no prose, and a list is a menu.
+PROSE_LINKS, MENU_LINKS = 0.33, 0.7
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# These words also count inside longer ones, as in "sitefooter".
+_STEM = re.compile("advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|sidebar|sponsor")
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -79,7 +88,8 @@ class _Block:
 
 @lru_cache(maxsize=4096)
 def _split_names(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", names))))
+    names = _MODIFIER_CLASS.sub("", names)
+    return frozenset([*map(str.lower, _NAME_WORD.findall(names)), *_STEM.findall(names.lower())])
 
 
 def _name_words(element: Element) -> frozenset[str]:
@@ -146,14 +156,16 @@ def _furniture(tree: Tree) -> list[bool]:
         inside = _totals(elements, [(number, not likely[number]) for number in marks])
         wraps = [e.tag != "header" and inside[n] and 2 * sizes[n] > sizes[0] for n, e in enumerate(elements)]
         dropped = _inherited(elements, [a or (b and not c) for a, b, c in zip(sure, likely, wraps)])
-    # An article's own header holds its title.
-    for number, element in enumerate(elements):
-        if element.tag in HEADINGS and (header := elements[element.parent]).tag == "header":
-            if elements[header.parent].tag == "article" and not dropped[header.parent] and not sure[number]:
-                inner = number
-                while inner == number or (inner < len(elements) and elements[inner].parent >= number):
-                    dropped[inner], inner = sure[inner], inner + 1
-    return dropped
+    titles = [e.tag in HEADINGS and _heads_article(elements, e.parent, dropped) for e in elements]
+    return [gone if not title else lost for gone, title, lost in zip(dropped, _inherited(elements, titles), sure)]
+
+
+def _heads_article(elements: list[Element], number: int, dropped: list[bool]) -> bool:
+    """Whether an element is an article's own header, whose headings are the title."""
+    header, words = elements[number], _name_words(elements[number])
+    if dropped[header.parent] or (header.tag != "header" and "header" not in words):
+        return False
+    return elements[header.parent].tag == "article" or not words.isdisjoint(CONTENT_WORDS - {"main"})
 
 
 def _blocks(tree: Tree, dropped: list[bool]) -> list[_Block]:
@@ -175,10 +187,13 @@ class _Scores:
         linked = _totals(elements, [(block.element, block.linked) for block in blocks])
         self.link_density = [links / size if size else 0 for links, size in zip(linked, self.sizes)]
         self.points: dict[int, float] = defaultdict(float)
+        self.own_points: dict[int, float] = defaultdict(float)
+        self.titled = {elements[b.element].parent for b in blocks if elements[b.element].tag == "h1"} - {0}
         for block in blocks:
             number, points = block.element, block.points
             if elements[number].tag in PARAGRAPHS:
                 number = elements[number].parent
+            self.own_points[number] += points
             for share in ANCESTOR_SHARES:
                 self.points[number] += share * points * (1 - self.link_density[number])
                 if number == 0:
@@ -198,15 +213,18 @@ class _Scores:
             kept[number] and element.block == number and element.tag in ("body", "div", "table", "ul", "ol")
             for number, element in enumerate(self.elements)
         ]
-        menus = _inherited(self.elements, [a and b > 0.7 for a, b in zip(menus, self.link_density)])
+        menus = _inherited(self.elements, [a and b > MENU_LINKS for a, b in zip(menus, self.link_density)])
         return [a and not b for a, b in zip(kept, menus)]
 
     def _best_container(self) -> int:
         """The element of the highest score, widened to the whole article if it is only a part of one."""
+        marked = list(map(_says_content, self.elements))
+        inside = _inherited(self.elements, marked.copy())
 
         def score(number: int) -> float:
-            bonus = CONTENT_BONUS * _says_content(self.elements[number]) * (1 - self.link_density[number])
-            return self.points[number] + bonus
+            again = self.own_points[number] if marked[number] or number in self.titled else 0
+            bonus = CONTENT_BONUS * inside[number] * (1 - self.link_density[number])
+            return self.points[number] + again + bonus
 
         line = [max(self.points, key=score)]
         while line[-1]:
@@ -223,14 +241,14 @@ class _Scores:
     def _belongs(self, number: int, best: int, alone: bool) -> bool:
         """Whether a sibling of the best container is part of the same text."""
         sibling, container = self.elements[number], self.elements[best]
-        if self.link_density[number] > 0.33:
+        if self.link_density[number] > PROSE_LINKS:
             return False
-        alike = (sibling.tag, sibling.attributes.get("class")) == (container.tag, container.attributes.get("class"))
-        close = self.points.get(number, 0) >= SIBLING_SHARE * self.points[best]
+        alike = sibling.tag == container.tag and sibling.attributes.get("class") == container.attributes.get("class")
+        close = self.own_points[number] >= max(SIBLING_SHARE * self.points[best], 0 if alike else SIBLING_POINTS)
         if alone:
             return alike and close
-        if sibling.tag in HEADINGS:
-            return number < best
+        if sibling.tag in HEADINGS and number < best:
+            return True
         if _says_content(self.elements[sibling.parent]) and (alike or sibling.tag not in ("div", "section")):
             return True
         if sibling.tag in PARAGRAPHS:

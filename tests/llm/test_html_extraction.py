@@ -33,6 +33,8 @@ FURNITURE = (
         f"<form><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>Elsewhere</div></div></form>",
         f"<div class='page has-sidebar'><DIV>{ONE}<br>\n<br>{TWO}<br/><br/>Short.</DIV>{MENU}</div>",
         f"<div class=post-body>{STORY}</div><div><p>{OTHER}</p></div>",
+        f"<div id=main><div class=x1>{STORY}</div><div class=x2>{f'<div><p>{OTHER}</div>' * 2}</div></div>",
+        f"<div>{STORY}</div><div id=sitefooter><p>{OTHER}</div><div id=commentlist><p>{OTHER}</div>",
         f"<article><section><p>{ONE}</section><blockquote><p>{TWO}</blockquote><ul><li>Short.</ul></article>",
     ],
 )
@@ -47,13 +49,14 @@ def test_the_article_is_found_in_any_layout(page):
         ("<p>un<b>bro</b>ken <a href='x>y'>link</a> in 1 < 2<br>lines", "unbroken link in 1 < 2 lines"),
         ("<article><header><h1>A <i>title</i></h1>Share</header>x</article>", "A title\nx"),
         ("<pre>a = 1 <span class=comment># one</span></pre><h2 id=related-work>More</h2>", "a = 1 # one\nMore"),
+        ("<div class=post><div class=post-header><h1>Title</h1></div><div class=text>Some text", "Title\nSome text"),
         (FURNITURE + MENU, ""),
         ("<p>cut off <a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("<p>long</p>" * 20_000, "\n".join(["long"] * 20_000)),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
