@@ -189,6 +189,7 @@ class _Scores:
         self.points: dict[int, float] = defaultdict(float)
         self.own_points: dict[int, float] = defaultdict(float)
         self.titled = {elements[b.element].parent for b in blocks if elements[b.element].tag == "h1"} - {0}
+        self.prose = _totals(elements, [(b.element, elements[b.element].tag not in HEADINGS) for b in blocks])
         for block in blocks:
             number, points = block.element, block.points
             if elements[number].tag in PARAGRAPHS:
@@ -226,7 +227,7 @@ class _Scores:
             bonus = CONTENT_BONUS * inside[number] * (1 - self.link_density[number])
             return self.points[number] + again + bonus
 
-        line = [max(self.points, key=score)]
+        line = [max(self.points, key=lambda number: (self.prose[number] > 0, score(number)))]
         while line[-1]:
             line.append(self.elements[line[-1]].parent)
         for number in line:
@@ -249,7 +250,8 @@ class _Scores:
             return alike and close
         if sibling.tag in HEADINGS and number < best:
             return True
-        if _says_content(self.elements[sibling.parent]) and (alike or sibling.tag not in ("div", "section")):
+        is_box = sibling.tag in ("div", "section") and self.prose[number]
+        if _says_content(self.elements[sibling.parent]) and (alike or not is_box):
             return True
         if sibling.tag in PARAGRAPHS:
             return self.sizes[number] >= LONG_PARAGRAPH
