@@ -10,7 +10,6 @@ The benchmark is broadcast in blocks of bounded size, so documents are never shu
 them share a passage.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
