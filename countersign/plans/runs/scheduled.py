@@ -137,7 +137,7 @@ def write_count_snapshot(
     estate = Estate(spark, data_dir)
     settings, run = estate.settings(), estate_run(estate, run_time, work_dir)
     manifest = Manifest.pin(resolve_tables(run.checkpointed_projects(settings), settings))
-    return run.count(manifest).drop("error", "checkpoint_value")
+    return run.count(manifest).drop("run_kind", "error", "checkpoint_value")
 
 
 def recheck_failed_tables(

@@ -41,7 +41,8 @@ def test_a_lake_run_reads_its_own_zone_by_whole_seconds(estate, result):
 def test_teradata_counts_whole_days_in_a_database_but_not_in_the_lake(estate, result):
     tables = dict.fromkeys(["orders", "items"], "updated_at")
     estate.project(tables, db_type="TERADATA", target_type="AZURE_SQLDB,HIVE", tbl_nm_suffix="_r")
-    estate.add("route_map", [{"task_name": "shop", "line_no": 1, "table_name": "orders", "target_system": "azure_sqldb"}])
+    route = {"task_name": "shop", "line_no": 1, "table_name": "orders", "target_system": "azure_sqldb"}
+    estate.add("route_map", [route])
     estate.catalog("DATABASE", "copy", "orders_r")
     for table in tables:
         estate.source(table, *TIMES)
