@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from countersign.llm.arrays import chain, mix, ranges
 from countersign.llm.mapped import HashArrays, write_shard
-from countersign.llm.shuffles import BLOCKS, bucket_count, bucket_of, pack, reduce_buckets, releasing_shuffles
+from countersign.llm.shuffles import BLOCKS, PackedShuffle, bucket_count, releasing_shuffles
 from countersign.llm.tasks import map_batches, text_portions, utf8, with_text_results
 from countersign.llm.words import split_words
 from countersign.stores.scratch import scratch_folder
@@ -86,16 +86,16 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", folder: str |
     spark, texts = docs.sparkSession, docs.select(utf8(text_col))
     folder = folder or scratch_folder(spark, "language-model")
     rows, text_bytes = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
-    shards, orders = bucket_count(spark, text_bytes or 0), []
+    shuffle, orders = PackedShuffle(bucket_count(spark, text_bytes or 0)), []
     for length in range(order, 0, -1):
         longer = spark.sparkContext.broadcast(orders[0] if orders else None)
-        sums = map_batches(texts, BLOCKS, partial(_sum_portions, length, longer, shards))
+        sums = map_batches(texts, BLOCKS, partial(_sum_portions, length, longer, shuffle))
         store = partial(_store_shard, f"{folder}/order={length}")
         with releasing_shuffles(spark):
-            stored = reduce_buckets(sums, shards, (np.uint64, np.float64), _SHARDS, store).collect()
+            stored = shuffle.reduce(sums, (np.uint64, np.float64), _SHARDS, store).collect()
         frequencies = tuple(sum(shard.frequencies[count] for shard in stored) for count in range(6))
         totals = [sum(shard[name] for shard in stored) for name in ("entries", "occurrences", "total")]
-        table = HashArrays(shards, {shard.shard: shard.path for shard in stored})
+        table = HashArrays(shuffle.buckets, {shard.shard: shard.path for shard in stored})
         orders.insert(0, Order(table, *totals, frequencies))
     # The unigrams include the marker that begins each text, which is a context but no token.
     return LanguageModel(orders, orders[0].occurrences - rows, max(orders[0].entries - 1, 0))
@@ -134,14 +134,14 @@ class _Tokens:
 
 
 def _sum_portions(
-    length: int, longer: Broadcast, shards: int, batches: Iterable[pa.RecordBatch]
+    length: int, longer: Broadcast, shuffle: PackedShuffle, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple]:
     for texts, _ in text_portions(batches):
         tokens = _Tokens(texts, length + bool(longer.value))
         whole = tokens.positions >= length - 1
         keys, index = np.unique(tokens.keys[length - 1][whole], return_inverse=True)
         sums = [np.bincount(index, shares[whole]) for shares in _shares(tokens, length, longer.value)]
-        yield pack(bucket_of(keys, shards), [keys, np.column_stack(sums)])
+        yield shuffle.pack(keys, [keys, np.column_stack(sums)])
 
 
 def _shares(tokens: _Tokens, length: int, longer: Order | None) -> Iterator[np.ndarray]:

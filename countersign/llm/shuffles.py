@@ -7,19 +7,25 @@ so a task packs all its records for one bucket into one row of compressed column
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countersign.llm.tasks import map_batches
 
-BLOCKS = "bucket int, columns array<binary>"
+BLOCKS = "bucket int, sender int, columns array<binary>"
 # One task takes the records of this much text: about a million of them.
 BUCKET_TEXT_BYTES = 8 << 20
+RELAYED_BYTES = 32 << 20
 SALTS = 128
 
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -48,37 +54,82 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield from zip(values[edges[:-1]].tolist(), map(slice, edges, edges[1:]))
 
 
-def pack(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[list[int], list[list[bytes]]]:
-    """Records as rows of ``BLOCKS``, one for each bucket that has any."""
+@dataclass(frozen=True)
+class PackedShuffle:
+    """Brings together the records whose hashes fall in one of ``buckets`` ranges.
+
+    Dealt to more than ``fan_out`` places at once, a portion's blocks would hold a record or two each. So with
+    more buckets than that, records first go to a range of buckets, where tasks gather and repack them.
+    """
+
+    buckets: int
+    fan_out: int = 4096
+    max_tasks: int = 200_000
+
+    def pack(self, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> Sequence:
+        """Records as rows of ``BLOCKS``."""
+        return _blocks(bucket_of(hashes, self.buckets), columns, self._spans()[0])
+
+    def reduce(self, blocks: DataFrame, dtypes: Sequence[DTypeLike], schema: str, work: Callable) -> DataFrame:
+        """Shuffle ``BLOCKS`` and call ``work(bucket, *columns)`` with all records of each bucket."""
+        tasks = min(self.buckets, self.max_tasks)
+        for span, shorter in pairwise(self._spans()):
+            relays = max(1, tasks // math.ceil(self.buckets / span))
+            dealt = blocks.repartitionById(tasks, F.expr(f"bucket * {relays} + sender % {relays}"))
+            blocks = map_batches(dealt, BLOCKS, partial(_relay, dtypes, shorter))
+        dealt = blocks.repartitionById(tasks, "bucket")
+        if tasks < self.buckets:
+            dealt = dealt.sortWithinPartitions("bucket")
+        return map_batches(dealt, schema, partial(_each_bucket, dtypes, work))
+
+    def _spans(self) -> list[int]:
+        """How many buckets one block serves, at each step of the way."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def _blocks(buckets: np.ndarray, columns: Sequence[np.ndarray], span: int) -> Sequence:
+    """One row for each ``span`` buckets that have records. Until the last step, records carry their bucket."""
     order = np.argsort(buckets, kind="stable")
+    columns = [*columns, buckets.astype(np.uint32)] if span > 1 else columns
     compress = zstandard.ZstdCompressor(level=1).compress
     blocks = {
-        bucket: [compress(values[order[run]].tobytes()) for values in columns]
-        for bucket, run in runs(buckets[order])
+        number: [compress(values[order[run]].tobytes()) for values in columns]
+        for number, run in runs(buckets[order] // span)
     }
-    return list(blocks), list(blocks.values())
-
-
-def reduce_buckets(
-    blocks: DataFrame,
-    buckets: int,
-    dtypes: Sequence[DTypeLike],
-    schema: str,
-    work: Callable[..., Sequence],
-) -> DataFrame:
-    """Shuffle ``BLOCKS`` and call ``work(bucket, *columns)`` with all records of each bucket."""
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        bucket, buffers = None, [bytearray() for _ in dtypes]
-        for batch in batches:
-            for bucket, block in zip(batch["bucket"].to_pylist(), batch["columns"]):
-                for buffer, part in zip(buffers, block.as_py(), strict=True):
-                    buffer += decompress(part)
-        if bucket is not None:
-            yield work(bucket, *map(np.frombuffer, buffers, dtypes))
-
-    return map_batches(blocks.repartitionById(buckets, "bucket"), schema, unpack)
+    return list(blocks), [TaskContext.get().partitionId()] * len(blocks), list(blocks.values())
+
+
+def _arriving(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for number, block in zip(batch["bucket"].to_pylist(), batch["columns"]):
+            yield number, list(map(decompress, block.as_py()))
+
+
+def _gather(blocks: Iterable[tuple], dtypes: Sequence[DTypeLike], limit: float = math.inf) -> list[np.ndarray]:
+    """The columns of the next blocks, until they reach ``limit`` bytes."""
+    buffers = [bytearray() for _ in dtypes]
+    for _, parts in blocks:
+        for buffer, part in zip(buffers, parts, strict=True):
+            buffer += part
+        if sum(map(len, buffers)) >= limit:
+            break
+    return list(map(np.frombuffer, buffers, dtypes))
+
+
+def _relay(dtypes: Sequence[DTypeLike], span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence]:
+    blocks = _arriving(batches)
+    while len((gathered := _gather(blocks, [*dtypes, np.uint32], RELAYED_BYTES))[-1]):
+        *columns, buckets = gathered
+        yield _blocks(buckets, [values.reshape(len(buckets), -1) for values in columns], span)
+
+
+def _each_bucket(dtypes: Sequence[DTypeLike], work: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    for bucket, blocks in groupby(_arriving(batches), itemgetter(0)):
+        yield work(bucket, *_gather(blocks, dtypes))
 
 
 @contextmanager

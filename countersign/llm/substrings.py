@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countersign.llm.arrays import mix
-from countersign.llm.shuffles import BLOCKS, bucket_count, bucket_of, pack, reduce_buckets, releasing_shuffles
+from countersign.llm.shuffles import BLOCKS, PackedShuffle, bucket_count, releasing_shuffles
 from countersign.llm.tasks import column, map_batches, text_portions, utf8, with_text_results
 from countersign.llm.words import split_words
 from countersign.stores.scratch import materialize
@@ -44,12 +44,12 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     spark, key = docs.sparkSession, _row_key(id_col, text_col)
     texts = docs.select(*key, utf8(text_col))
-    buckets = bucket_count(spark, texts.agg(F.sum(F.length("text"))).first()[0] or 0)
+    shuffle = PackedShuffle(bucket_count(spark, texts.agg(F.sum(F.length("text"))).first()[0] or 0))
     # Sorted, so that a task that is run again forms the same portions and sends the same blocks.
     texts = texts.sortWithinPartitions("owner", "checksum")
-    windows = map_batches(texts, BLOCKS, partial(_hash_windows, window_words, buckets))
+    windows = map_batches(texts, BLOCKS, partial(_hash_windows, window_words, shuffle))
     schema = "owner long, checksum long, starts array<int>"
-    repeated = reduce_buckets(windows, buckets, _RECORD, schema, _repeated_windows)
+    repeated = shuffle.reduce(windows, _RECORD, schema, _repeated_windows)
     with releasing_shuffles(spark):
         intervals = materialize(_merge_windows(repeated, window_words), "repeated-passages")
 
@@ -87,7 +87,7 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, chosen
 
 
-def _hash_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _hash_windows(width: int, shuffle: PackedShuffle, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Send each distinct window of a portion to its bucket once.
 
     Windows that repeat within the portion need no count. They are dealt out by document instead, so a
@@ -107,7 +107,7 @@ def _hash_windows(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -
         known = slice(np.count_nonzero(chosen), None)
         keys[known], routes[known] = _REPEATED, mix(owners[known].view(np.uint64))
         record = zip((keys, owners, checksums, starts - words.bounds[row]), _RECORD)
-        yield pack(bucket_of(routes, buckets), [values.astype(dtype, copy=False) for values, dtype in record])
+        yield shuffle.pack(routes, [values.astype(dtype, copy=False) for values, dtype in record])
 
 
 def _repeated_windows(
