@@ -1,10 +1,11 @@
 """Near-duplicate detection with SimHash fingerprints and a Gray-order hierarchical index.
 
-Fingerprints within ``d`` bits of each other agree on one of ``d + 1`` blocks of bits. For each block, the
-distinct fingerprints are rotated to put it first and sorted by Gray rank, so that neighbours share many
-bits. The sorted run is cut into pages, and a page into a tree. A node holds the bits on which everything
-below it agrees, as a mask and a pattern. Differences between two nodes' patterns only accumulate on the way
-down, so a pair of nodes is dropped, with all below it, once they exceed ``d`` or touch the leading block.
+If the bits are cut into ``d + m`` blocks, fingerprints within ``d`` bits of each other agree on ``m`` of
+them. For each choice of that many, the distinct fingerprints are rearranged to put those blocks first and sorted
+by Gray rank, so that neighbours share many bits. The sorted run is cut into pages, and a page into a tree.
+A node holds the bits on which everything below it agrees, as a mask and a pattern. Differences between two
+nodes' patterns only accumulate on the way down, so a pair of nodes is dropped, with all below it, once they
+exceed ``d`` or touch the leading blocks. ``m`` grows with the corpus, so that a page meets few others.
 
 Spark sorts the fingerprints and prunes pairs of pages; tasks descend the trees of the pairs that are left.
 A crowd of near copies just fills more pages, and exact copies are one fingerprint.
@@ -12,7 +13,10 @@ A crowd of near copies just fills more pages, and exact copies are one fingerpri
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import accumulate, combinations, pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +33,12 @@ from countersign.stores.scratch import materialize
 
 SEED = 42
 FAN_OUT = 4
+MAX_LEADING_BLOCKS = 4
 PAGE_PAIRS_PER_TASK = 256
 NODE_PAIRS_AT_ONCE = 1 << 15
 
-_PAGES = "block int, page long, edge_keys array<long>, mask long, pattern long, entries binary"
+_ENTRIES = "layout int, entry long, gray_rank long"
+_PAGES = "layout int, page long, edge_keys array<long>, mask long, pattern long, entries binary"
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -61,14 +67,15 @@ def near_duplicate_classes(
     ``fingerprint``, ``root`` (one fingerprint of the class) and ``component_id`` (its smallest id that is
     not null). Texts without words form one class. Other columns are ignored; no rows give no rows.
     """
-    if shingle_words < 1 or page_size < 1 or not 0 <= max_distance < 64:
-        raise ValueError("shingles and pages cannot be empty, and the distance must be from 0 to 63")
+    if shingle_words < 1 or page_size < 1 or not 0 <= max_distance <= 32:
+        raise ValueError("shingles and pages cannot be empty, and the distance must be from 0 to 32")
     texts = docs.select(column(id_col).alias("doc_id"), utf8(text_col))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     rows = materialize(with_fingerprints(texts, shingle_words).drop("text"), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
 
-    roots = connected_components(link_fingerprints(distinct, max_distance, page_size))
+    layouts = Layouts.fitting(distinct.count(), max_distance, page_size)
+    roots = connected_components(link_fingerprints(distinct, layouts, page_size))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -93,31 +100,59 @@ def drop_near_duplicates(
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
-def link_fingerprints(distinct: DataFrame, max_distance: int, page_size: int) -> DataFrame:
+@dataclass(frozen=True)
+class Layouts:
+    """The arrangements of a fingerprint's blocks, one for each choice of the ``leading`` ones."""
+
+    max_distance: int
+    leading: int
+
+    @classmethod
+    def fitting(cls, fingerprints: int, max_distance: int, page_size: int) -> Self:
+        """The fewest with which unrelated fingerprints that agree on the leading blocks fit one page."""
+        choices = [cls(max_distance, leading) for leading in range(1, MAX_LEADING_BLOCKS + 1)]
+        return next((c for c in choices if fingerprints >> c.key_bits <= page_size), choices[-1])
+
+    @property
+    def key_bits(self) -> int:
+        return self.leading * (64 // (self.max_distance + self.leading))
+
+    @cached_property
+    def moves(self) -> list[list[tuple[int, int, int]]]:
+        """For each layout and block: its width, its lowest bit in a fingerprint, and that in an entry."""
+        count = self.max_distance + self.leading
+        blocks = [(end - start, start) for start, end in pairwise(64 * n // count for n in range(count + 1))]
+        orders = ([*(b for b in blocks if b not in top), *top] for top in combinations(blocks, self.leading))
+        return [
+            [(*block, place) for block, place in zip(order, accumulate((width for width, _ in order), initial=0))]
+            for order in orders
+        ]
+
+    def entries(self, fingerprints: np.ndarray, layout: int) -> np.ndarray:
+        return sum((fingerprints >> old & (1 << width) - 1) << new for width, old, new in self.moves[layout])
+
+    def fingerprints(self, entries: np.ndarray, layout: int) -> np.ndarray:
+        return sum((entries >> new & (1 << width) - 1) << old for width, old, new in self.moves[layout])
+
+
+def link_fingerprints(distinct: DataFrame, layouts: Layouts, page_size: int) -> DataFrame:
     """``LINKS`` that connect just what all pairs of ``fingerprint`` values within the distance would."""
-    spark, width = distinct.sparkSession, 64 // (max_distance + 1)
-    entries = distinct.selectExpr("fingerprint", f"explode(sequence(0, {max_distance})) AS block").selectExpr(
-        "block",
-        f"shiftleft(fingerprint, block * {width}) | shiftrightunsigned(fingerprint, -block * {width}) AS entry",
-    )
-    entries = entries.withColumn("gray_rank", F.col("entry"))
-    for shift in (1, 2, 4, 8, 16, 32):
-        entries = entries.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
-    ordered = entries.repartitionByRange("block", "gray_rank").sortWithinPartitions("block", "gray_rank")
-    pages = materialize(map_batches(ordered, _PAGES, partial(_cut_pages, width, page_size)), "pages")
-
-    # Two pages can share a value of the leading block only if it stands at an edge of both.
-    heads = pages.selectExpr("block", "page", "mask", "pattern", "explode(edge_keys) AS key")
-    others = heads.toDF("block", "other", "other_mask", "other_pattern", "key")
-    close = f"bit_count((pattern ^ other_pattern) & mask & other_mask) <= {max_distance}"
-    pairs = heads.join(others, ["block", "key"]).where(f"page <= other AND {close}")
-    pairs = materialize(pairs.select("block", "page", "other").distinct(), "page-pairs")
-
-    contents = pages.select("block", "page", "entries")
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pairs.count() / PAGE_PAIRS_PER_TASK))
-    loaded = pairs.join(contents, ["block", "page"])
-    loaded = loaded.join(contents.toDF("block", "other", "other_entries"), ["block", "other"])
-    return map_batches(loaded.repartition(tasks), LINKS, partial(_link_pages, width, max_distance))
+    entries = map_batches(distinct.select("fingerprint"), _ENTRIES, partial(_arrange, layouts))
+    ordered = entries.repartitionByRange("layout", "gray_rank").sortWithinPartitions("layout", "gray_rank")
+    pages = materialize(map_batches(ordered, _PAGES, partial(_cut_pages, layouts.key_bits, page_size)), "pages")
+
+    # Two pages can share a value of the leading bits only if it stands at an edge of both.
+    heads = pages.selectExpr("layout", "page", "mask", "pattern", "explode(edge_keys) AS key")
+    others = heads.toDF("layout", "other", "other_mask", "other_pattern", "key")
+    close = f"bit_count((pattern ^ other_pattern) & mask & other_mask) <= {layouts.max_distance}"
+    pairs = heads.join(others, ["layout", "key"]).where(f"page <= other AND {close}")
+    pairs = materialize(pairs.select("layout", "page", "other").distinct(), "page-pairs")
+
+    contents = pages.select("layout", "page", "entries")
+    loaded = pairs.join(contents, ["layout", "page"])
+    loaded = loaded.join(contents.toDF("layout", "other", "other_entries"), ["layout", "other"])
+    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, pairs.count() // PAGE_PAIRS_PER_TASK)
+    return map_batches(loaded.repartition(tasks), LINKS, partial(_link_pages, layouts))
 
 
 def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -137,31 +172,39 @@ def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def _cut_pages(width: int, page_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _arrange(layouts: Layouts, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for layout in range(len(layouts.moves)):
+            rank = entries = layouts.entries(batch["fingerprint"].to_numpy().view(np.uint64), layout)
+            for shift in (1, 2, 4, 8, 16, 32):
+                rank = rank ^ (rank >> shift)
+            yield np.full(len(entries), layout), entries.view(np.int64), rank.view(np.int64)
+
+
+def _cut_pages(key_bits: int, page_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     """Cut sorted entries into pages, each named after its first entry."""
     for batch in batches:
         pages = []
-        for block, run in runs(batch["block"].to_numpy()):
+        for layout, run in runs(batch["layout"].to_numpy()):
             entries = batch["entry"].to_numpy()[run]
             for page in np.array_split(entries, math.ceil(len(entries) / page_size)):
                 in_all, in_any = np.bitwise_and.reduce(page), np.bitwise_or.reduce(page)
-                edge_keys = np.unique(page[[0, -1]] >> (64 - width))
-                pages.append((block, page[0], edge_keys, ~(in_all ^ in_any), in_all, page.tobytes()))
+                edge_keys = np.unique(page[[0, -1]] >> (64 - key_bits))
+                pages.append((layout, page[0], edge_keys, ~(in_all ^ in_any), in_all, page.tobytes()))
         if pages:
             yield list(zip(*pages))
 
 
-def _link_pages(width: int, max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _link_pages(layouts: Layouts, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """A spanning forest of the close pairs between two pages, so a dense crowd gives few links."""
     for batch in batches:
-        for block, left, right in zip(batch["block"].to_pylist(), batch["entries"], batch["other_entries"]):
+        for layout, left, right in zip(batch["layout"].to_pylist(), batch["entries"], batch["other_entries"]):
             left, right = (np.frombuffer(page.as_py(), np.uint64) for page in (left, right))
             entries, index = np.unique(np.concatenate([left, right]), return_inverse=True)
             roots = np.arange(len(entries))
-            for here, there in _close_pairs(left, right, width, max_distance):
+            for here, there in _close_pairs(left, right, layouts.key_bits, layouts.max_distance):
                 unite(roots, index[here], index[len(left) + there])
-            turn = block * width
-            fingerprints = ((entries >> turn) | (entries << (-turn % 64))).view(np.int64)
+            fingerprints = layouts.fingerprints(entries, layout).view(np.int64)
             linked = roots != np.arange(len(roots))
             yield fingerprints[linked], fingerprints[roots[linked]]
 
@@ -176,7 +219,7 @@ def _tree(entries: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray
     return levels
 
 
-def _close_pairs(left: np.ndarray, right: np.ndarray, width: int, max_distance: int) -> Iterator[tuple]:
+def _close_pairs(left: np.ndarray, right: np.ndarray, key_bits: int, max_distance: int) -> Iterator[tuple]:
     """Descend two pages' trees together, and yield the indexes of the entries that are close."""
     height = math.ceil(math.log(max(len(left), len(right)) + 1, FAN_OUT))
     left_tree, right_tree = _tree(left, height), _tree(right, height)
@@ -189,7 +232,7 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, width: int, max_distance:
         real = (here < len(masks)) & (there < len(other_masks)) & ~(same_page & (here > there))
         here, there = here[real], there[real]
         differing = (patterns[here] ^ other_patterns[there]) & masks[here] & other_masks[there]
-        close = (np.bitwise_count(differing) <= max_distance) & (differing >> (64 - width) == 0)
+        close = (np.bitwise_count(differing) <= max_distance) & (differing >> (64 - key_bits) == 0)
         here, there = here[close], there[close]
         if level == 0:
             yield here, there

@@ -42,17 +42,23 @@ def test_fingerprints_and_classes_match_brute_force(spark):
     assert len({component for _, component in result}) < len(set(expected))
 
 
-@pytest.mark.parametrize(("distance", "page_size"), [(4, 37), (1, 4096)])
-def test_no_link_is_lost_in_a_crowd_or_between_pages(spark, distance, page_size):
+@pytest.mark.parametrize(("distance", "leading", "page_size"), [(4, 1, 37), (4, 3, 200), (1, 1, 4096)])
+def test_no_link_is_lost_in_a_crowd_or_between_pages(spark, distance, leading, page_size):
     rng, values = random.Random(distance), {0, BITS, 1 << 63}
     for centre, copies in [(rng.getrandbits(64), 400), *((rng.getrandbits(64), 4) for _ in range(150))]:
         values |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(7))) for _ in range(copies)}
     values = sorted(map(signed, values))
-    links = simhash.link_fingerprints(frame(spark, "fingerprint long", zip(values)), distance, page_size)
+    layouts = simhash.Layouts(distance, leading)
+    links = simhash.link_fingerprints(frame(spark, "fingerprint long", zip(values)), layouts, page_size)
     roots = dict(connected_components(links).collect())
     assert [roots.get(value, value) for value in values] == [values[i] for i in classes(values, distance)]
 
 
+def test_a_larger_corpus_gets_longer_keys():
+    fitted = [simhash.Layouts.fitting(10**power, 4, 4096) for power in (6, 9, 11)]
+    assert [(layouts.key_bits, len(layouts.moves)) for layouts in fitted] == [(12, 5), (20, 15), (27, 35)]
+
+
 def test_components_are_found_across_partitions(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = random.Random(0).sample(range(200), 200)
