@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks in page order, one a line, with references decoded and white space collapsed.
+    """The article's blocks in page order, one a line, with entities decoded and white space collapsed.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out. Broken markup is read as far as it goes, and a page without an article gives an empty text.

@@ -20,8 +20,8 @@ from countersign.llm.tasks import map_batches, text_portions, utf8, with_text_re
 # A slot takes 17 bytes, so the table takes 9 MB for any corpus.
 TABLE_SLOTS = 1 << 19
 KEY_BYTES = 15
-SURVEY_TASKS = 4
-SURVEY_PIECES = TABLE_SLOTS // 4
+SAMPLE_TASKS = 4
+SAMPLE_PIECES = TABLE_SLOTS // 4
 
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
@@ -55,39 +55,39 @@ class LengthTable:
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str | None = None, survey_rows: int = 10_000, text_col: str = "text"
+    docs: DataFrame, tokenizer_path: str | None = None, sample_rows: int = 10_000, text_col: str = "text"
 ) -> DataFrame:
     """Add or replace ``n_bytes`` and ``n_tokens`` of every row's whole text; both are 0 for null.
 
-    The counts are those of the tokenizer without added special tokens. About ``survey_rows`` random rows
+    The counts are those of the tokenizer without added special tokens. About ``sample_rows`` random rows
     decide which pre-tokens are frequent, which bears on the speed alone.
     """
     spark = docs.sparkSession
     encoder = broadcast_encoder(spark, tokenizer_path)
-    table = spark.sparkContext.broadcast(frequent_lengths(docs.select(utf8(text_col)), encoder, survey_rows))
+    table = spark.sparkContext.broadcast(frequent_lengths(docs.select(utf8(text_col)), encoder, sample_rows))
     schema = "n_bytes long, n_tokens long"
     return with_text_results(
         docs, [utf8(text_col)], schema, lambda texts, _: _count(texts, encoder.value, table.value)
     )
 
 
-def frequent_lengths(texts: DataFrame, encoder: Broadcast, survey_rows: int) -> LengthTable:
-    """Build the first tier. Each of ``SURVEY_TASKS`` tasks returns ``SURVEY_PIECES`` pieces at most."""
-    sample = texts.sample(min(1.0, survey_rows / max(texts.count(), 1)), seed=0).repartition(SURVEY_TASKS)
-    found = map_batches(sample, "piece binary, length int, uses long", partial(_survey, encoder)).toArrow()
+def frequent_lengths(texts: DataFrame, encoder: Broadcast, sample_rows: int) -> LengthTable:
+    """Build the first tier. Each of ``SAMPLE_TASKS`` tasks returns ``SAMPLE_PIECES`` pieces at most."""
+    sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0).repartition(SAMPLE_TASKS)
+    found = map_batches(sample, "piece binary, length int, uses long", partial(_most_frequent, encoder)).toArrow()
     merged = found.filter(pc.field("length") < 256).group_by(["piece", "length"]).aggregate([("uses", "sum")])
     merged = merged.sort_by([("uses_sum", "descending")])
     return LengthTable(merged["piece"].to_pylist(), merged["length"].to_numpy())
 
 
-def _survey(encoder: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+def _most_frequent(encoder: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     top = pa.table({"values": pa.array([], pa.large_binary()), "counts": pa.array([], pa.int64())})
     for texts, _ in text_portions(batches):
         counted = pa.Table.from_struct_array(encoder.value.cut(texts).array().value_counts())
         counted = counted.filter(pc.binary_length(pc.field("values")) <= KEY_BYTES)
         top = pa.concat_tables([top, counted]).group_by("values", use_threads=False)
         top = top.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
-        top = top.sort_by([("counts", "descending")])[:SURVEY_PIECES]
+        top = top.sort_by([("counts", "descending")])[:SAMPLE_PIECES]
     pieces = top["values"].combine_chunks()
     yield [pieces, _lengths(encoder.value, pieces), top["counts"].combine_chunks()]
 

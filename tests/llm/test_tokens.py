@@ -78,10 +78,10 @@ def test_shared_chunks_are_reused_unless_their_joins_disagree(spark, monkeypatch
         assert encoded[-1] < 600 if fits else encoded[-1] == 3000
 
 
-@pytest.mark.parametrize(("name", "survey_rows"), [(WORDS, 1000), (WORDS, 0), (BYTES, 10)])
-def test_counts_match_the_library(spark, name, survey_rows):
+@pytest.mark.parametrize(("name", "sample_rows"), [(WORDS, 1000), (WORDS, 0), (BYTES, 10)])
+def test_counts_match_the_library(spark, name, sample_rows):
     texts, tokenizer = texts_that_share_passages(), encoder_of(name).tokenizer
-    counted = token_counts.count_tokens(documents(spark, texts), path_of(name), survey_rows)
+    counted = token_counts.count_tokens(documents(spark, texts), path_of(name), sample_rows)
     expected = [(len((text or "").encode()), len(library_ids(tokenizer, text))) for text in texts]
     assert by_id(counted, "n_bytes", "n_tokens") == expected
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
