@@ -90,7 +90,7 @@ def train(
     )
     sample = docs.select(column(id_col).alias("id"), utf8(text_col)).join(F.broadcast(clean.union(toxic)), "id")
     sample = sample.groupBy("id", "label").agg(F.max("text").alias("text"))
-    shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64("id", "label"))
+    shuffled = sample.repartition(1).sortWithinPartitions(F.xxhash64("text", "label"))
     schema = "keys binary, weights binary, bias double"
     fitted = map_batches(shuffled.select("text", "label"), schema, partial(_fit, settings, rates)).collect()
     keys, weights, bias = fitted[0] if fitted else (b"", b"", -1e-9)
