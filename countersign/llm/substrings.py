@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countersign.llm.arrays import mix
+from countersign.llm.arrays import chain
 from countersign.llm.shuffles import BLOCKS, PackedShuffle, bucket_count, releasing_shuffles
 from countersign.llm.tasks import column, map_batches, text_portions, utf8, with_text_results
 from countersign.llm.words import split_words
@@ -25,7 +25,10 @@ KEY_BASE, BUCKET_BASE = 0xD1342543DE82EF93, 0xAF251AF3B0F025B3
 # In place of the key of a window that is already known to be repeated.
 _REPEATED = 0
 
-_RECORD = (np.uint64, np.int64, np.uint32, np.int32)
+# A window is its key, its document's owner and checksum, and its start. An interval has no key, but an end.
+_WINDOW = (np.uint64, np.int64, np.uint32, np.int32)
+_INTERVAL = (np.int64, np.uint32, np.int32, np.int32)
+_REMOVED = "owner long, checksum long, removed array<struct<start: int, end: int>>"
 _RESULT = "n_words long, n_removed long, kept_text string"
 
 
@@ -48,10 +51,10 @@ def remove_repeated_passages(
     # Sorted, so that a task that is run again forms the same portions and sends the same blocks.
     texts = texts.sortWithinPartitions("owner", "checksum")
     windows = map_batches(texts, BLOCKS, partial(_hash_windows, window_words, shuffle))
-    schema = "owner long, checksum long, starts array<int>"
-    repeated = shuffle.reduce(windows, _RECORD, schema, _repeated_windows)
+    repeated = shuffle.reduce(windows, _WINDOW, BLOCKS, partial(_repeated_windows, window_words, shuffle))
+    merged = shuffle.reduce(repeated, _INTERVAL, _REMOVED, _by_document)
     with releasing_shuffles(spark):
-        intervals = materialize(_merge_windows(repeated, window_words), "repeated-passages")
+        intervals = materialize(merged, "repeated-passages")
 
     rows = docs.select(*key, F.struct("*").alias("row")).join(intervals, ["owner", "checksum"], "left")
     rows = rows.select("row", F.col("row")[text_col].alias("text"), F.expr("nvl(removed, array()) AS removed"))
@@ -90,8 +93,8 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _hash_windows(width: int, shuffle: PackedShuffle, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Send each distinct window of a portion to its bucket once.
 
-    Windows that repeat within the portion need no count. They are dealt out by document instead, so a
-    passage that is everywhere does not crowd a bucket.
+    Windows that repeat within the portion need no count. They are dealt out by document and portion instead,
+    so a passage that is everywhere does not crowd a bucket.
     """
     for texts, rows in text_portions(batches):
         words = split_words(texts)
@@ -105,31 +108,43 @@ def _hash_windows(width: int, shuffle: PackedShuffle, batches: Iterable[pa.Recor
         row = words.owners[starts]
         owners, checksums = rows["owner"].to_numpy()[row], rows["checksum"].to_numpy()[row]
         known = slice(np.count_nonzero(chosen), None)
-        keys[known], routes[known] = _REPEATED, mix(owners[known].view(np.uint64))
-        record = zip((keys, owners, checksums, starts - words.bounds[row]), _RECORD)
+        keys[known], routes[known] = _REPEATED, _document_hashes(owners[known], checksums[known]) + routes.sum()
+        record = zip((keys, owners, checksums, starts - words.bounds[row]), _WINDOW)
         yield shuffle.pack(routes, [values.astype(dtype, copy=False) for values, dtype in record])
 
 
-def _repeated_windows(
-    _: int, keys: np.ndarray, owners: np.ndarray, checksums: np.ndarray, starts: np.ndarray
-) -> tuple:
-    """The starts of a bucket's repeated windows, gathered by document."""
+def _repeated_windows(width: int, shuffle: PackedShuffle, _: int, keys: np.ndarray, *places: np.ndarray) -> tuple:
+    """Send a bucket's repeated windows on to the buckets of their documents."""
     repeated = _repeats(keys)[0] | (keys == _REPEATED)
-    owners, checksums, starts = owners[repeated], checksums[repeated], starts[repeated]
-    opens = np.ones(len(owners), bool)
-    opens[1:] = (owners[1:] != owners[:-1]) | (checksums[1:] != checksums[:-1]) | (starts[1:] <= starts[:-1])
-    bounds = np.append(np.flatnonzero(opens), len(starts))
-    return owners[opens], checksums[opens], pa.LargeListArray.from_arrays(bounds, starts)
-
-
-def _merge_windows(repeated: DataFrame, width: int) -> DataFrame:
-    """Merge each document's windows that overlap or touch."""
-    starts = F.expr("sort_array(flatten(collect_set(starts))) AS starts")
-    opening = f"filter(starts, (start, i) -> i = 0 OR start > get(starts, i - 1) + {width})"
-    closing = f"filter(starts, (start, i) -> nvl(get(starts, i + 1) > start + {width}, true))"
-    interval = f"(first, last) -> named_struct('start', first, 'end', last + {width})"
-    by_document = repeated.groupBy("owner", "checksum").agg(starts)
-    return by_document.selectExpr("owner", "checksum", f"zip_with({opening}, {closing}, {interval}) AS removed")
+    owners, checksums, starts = (values[repeated] for values in places)
+    intervals = _merge(owners, checksums, starts, starts + width)
+    return shuffle.pack(_document_hashes(*intervals[:2]), intervals)
+
+
+def _by_document(_: int, *intervals: np.ndarray) -> tuple:
+    owners, checksums, starts, ends = _merge(*intervals)
+    firsts = np.flatnonzero(_opens_document(owners, checksums))
+    removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return owners[firsts], checksums[firsts], pa.LargeListArray.from_arrays([*firsts, len(starts)], removed)
+
+
+def _document_hashes(owners: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+    return chain(owners.view(np.uint64), checksums.astype(np.uint64))
+
+
+def _opens_document(owners: np.ndarray, checksums: np.ndarray) -> np.ndarray:
+    return np.append(True, (owners[1:] != owners[:-1]) | (checksums[1:] != checksums[:-1]))[: len(owners)]
+
+
+def _merge(*intervals: np.ndarray) -> list[np.ndarray]:
+    """Sort records of ``_INTERVAL``, and merge those of one document that overlap or touch."""
+    order = np.lexsort(intervals[2::-1])
+    owners, checksums, starts, ends = (values[order] for values in intervals)
+    # Each document is moved to a stretch of its own, so that one running maximum serves them all.
+    shift = _opens_document(owners, checksums).cumsum() << 32
+    reach = np.maximum.accumulate(shift + ends)
+    opens = shift + starts > np.append(0, reach)[:-1]
+    return [owners[opens], checksums[opens], starts[opens], reach[np.roll(opens, -1)].astype(np.int32)]
 
 
 def _cut_intervals(texts: list[bytes], rows: pa.RecordBatch) -> tuple:
