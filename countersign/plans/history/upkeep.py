@@ -39,8 +39,9 @@ def append_audit_delivery(delivery: DataFrame, delivery_no: int, folder: str) ->
     if table.exists():
         offered = delivery.select(table.key)
         known = table.read().select(table.key).join(offered, table.key, "left_semi")
-        new_ids = materialize(offered.distinct().join(known, table.key, "left_anti"), "new-ids")
-        delivery = delivery.join(new_ids, table.key, "left_semi")
+        new_ids = materialize(offered.distinct().join(known, table.key, "left_anti").toDF("new_id"), "new-ids")
+        # On the bare id, the join would share its shuffle with the pick, and Spark could not split a hot id.
+        delivery = delivery.join(new_ids, exprs("array(recon_id) = array(new_id)"), "left_semi")
     table.insert(_best_records(delivery, delivery_no))
     return table.read()
 
