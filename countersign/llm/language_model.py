@@ -32,6 +32,9 @@ _BEGIN, _END = 1, 2
 # the sum of those counts and how many of them are one, two, and more.
 _RAW, _COUNT, _TOTAL, _ONES, _TWOS, _MORE = range(6)
 _FIGURES = 6
+# In the shuffle: a key in three parts, its occurrences, and its sums of shares. In single precision these
+# round to the exact figures up to some eight million, and are right to seven digits beyond.
+_RECORD = (np.uint16, np.uint16, np.uint32, np.uint32, np.float32)
 _SHARDS = "shard int, path string, entries long, occurrences long, total long, frequencies array<long>"
 
 
@@ -92,7 +95,7 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", folder: str |
         sums = map_batches(texts, BLOCKS, partial(_sum_portions, length, longer, shuffle))
         store = partial(_store_shard, f"{folder}/order={length}")
         with releasing_shuffles(spark):
-            stored = shuffle.reduce(sums, (np.uint64, np.float64), _SHARDS, store).collect()
+            stored = shuffle.reduce(sums, _RECORD, _SHARDS, store).collect()
         frequencies = tuple(sum(shard.frequencies[count] for shard in stored) for count in range(6))
         totals = [sum(shard[name] for shard in stored) for name in ("entries", "occurrences", "total")]
         table = HashArrays(shuffle.buckets, {shard.shard: shard.path for shard in stored})
@@ -141,12 +144,13 @@ def _sum_portions(
         whole = tokens.positions >= length - 1
         keys, index = np.unique(tokens.keys[length - 1][whole], return_inverse=True)
         sums = [np.bincount(index, shares[whole]) for shares in _shares(tokens, length, longer.value)]
-        yield shuffle.pack(keys, [keys, np.column_stack(sums)])
+        # Apart, the top bits of sorted keys compress to almost nothing.
+        record = zip((keys >> 48, keys >> 32, keys, np.bincount(index), np.column_stack(sums)), _RECORD)
+        yield shuffle.pack(keys, [values.astype(dtype) for values, dtype in record])
 
 
 def _shares(tokens: _Tokens, length: int, longer: Order | None) -> Iterator[np.ndarray]:
-    """What the n-gram that ends at each place adds to each of its figures, in their order."""
-    yield np.ones(len(tokens.positions))
+    """What the n-gram that ends at each place adds to each of its figures from ``_COUNT`` on."""
     is_token = tokens.positions > 0
     if longer is None:
         yield is_token
@@ -159,9 +163,11 @@ def _shares(tokens: _Tokens, length: int, longer: Order | None) -> Iterator[np.n
     yield from (share * weight for weight in (count, count == 1, count == 2, count > 2))
 
 
-def _store_shard(folder: str, shard: int, keys: np.ndarray, sums: np.ndarray) -> list[list]:
+def _store_shard(folder: str, shard: int, *record: np.ndarray) -> list[list]:
     """Total a shard's sums and store them. Few rows of figures differ, so a key stores its row's number."""
-    columns = sums.reshape(len(keys), -1).T
+    top, middle, low, occurrences, sums = record
+    columns = [occurrences, *sums.reshape(len(low), -1).T]
+    keys = top.astype(np.uint64) << 48 | middle.astype(np.uint64) << 32 | low
     keys, index = np.unique(keys, return_inverse=True)
     totals = [np.rint(np.bincount(index, values)).astype(np.uint64) for values in columns]
     signatures = np.zeros(len(keys), np.uint64)
