@@ -38,6 +38,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of its file system, for readers that do not know the session's default."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. It fails if the path is taken."""
     file_system, location = _resolve(spark, path)
