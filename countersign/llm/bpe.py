@@ -25,6 +25,7 @@ from countersign.llm.mapped import HashArrays, write_shard
 from countersign.llm.pretokens import PieceEncoder, Pieces, broadcast_encoder
 from countersign.llm.shuffles import bucket_column, bucket_count
 from countersign.llm.tasks import PORTION_BYTES, column, map_batches, text_portions, utf8, with_text_results
+from countersign.sources.files import qualified
 from countersign.stores.scratch import materialize, scratch_folder
 
 MIN_CHUNK, MEAN_GAP, MAX_CHUNK = 128, 384, 2048
@@ -114,7 +115,8 @@ def encode_shared_chunks(texts: DataFrame, encoder: Broadcast, max_chunks: int)
     if not chunks:
         return HashArrays(1, {})
 
-    shards, folder = bucket_count(spark, chunks * MAX_CHUNK), scratch_folder(spark, "encoded-chunks")
+    shards = bucket_count(spark, chunks * MAX_CHUNK)
+    folder = qualified(spark, scratch_folder(spark, "encoded-chunks"))
 
     def store(rows: DataFrame, work: Callable) -> HashArrays:
         dealt = rows.withColumn("shard", bucket_column("key", shards)).repartitionById(shards, "shard")

@@ -22,6 +22,7 @@ from countersign.llm.mapped import HashArrays, write_shard
 from countersign.llm.shuffles import BLOCKS, PackedShuffle, bucket_count, releasing_shuffles
 from countersign.llm.tasks import map_batches, text_portions, utf8, with_text_results
 from countersign.llm.words import split_words
+from countersign.sources.files import qualified
 from countersign.stores.scratch import scratch_folder
 
 # The discounts of counts 0, 1, 2 and more, for a corpus too small to estimate them.
@@ -87,7 +88,7 @@ def train(docs: DataFrame, order: int = 3, text_col: str = "text", folder: str |
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(utf8(text_col))
-    folder = folder or scratch_folder(spark, "language-model")
+    folder = qualified(spark, folder or scratch_folder(spark, "language-model"))
     rows, text_bytes = texts.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     shuffle, orders = PackedShuffle(bucket_count(spark, text_bytes or 0)), []
     for length in range(order, 0, -1):
