@@ -93,11 +93,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_classes``: that of the smallest id, null coming last."""
     classes = near_duplicate_classes(docs, shingle_words, max_distance, id_col=id_col, text_col=text_col)
-    firsts = classes.where("doc_id <=> component_id").groupBy("root")
-    kept = firsts.agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("key")
-    key = F.struct(column(id_col).alias("doc_id"), F.xxhash64(utf8(text_col)).alias("text_hash"))
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    firsts = classes.where("doc_id <=> component_id").groupBy("root", F.xxhash64("doc_id").alias("id_hash"))
+    kept, key = firsts.agg(F.min("text_hash").alias("text_hash")), ["id_hash", "text_hash"]
+    keyed = docs.select(F.xxhash64(column(id_col)), F.xxhash64(utf8(text_col)), F.struct("*")).toDF(*key, "row")
+    return keyed.dropDuplicates(key).join(kept, key, "left_semi").select("row.*")
 
 
 @dataclass(frozen=True)
