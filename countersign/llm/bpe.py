@@ -57,7 +57,8 @@ def encode(
         return [[len(run) // 4 for run in ids], ids, *([encoder.value.decode(ids)] if with_decoded else [])]
 
     schema = "n_tokens long, token_ids binary" + (", decoded string" if with_decoded else "")
-    return with_text_results(docs, [utf8(text_col)], schema, work)
+    # Ids and decoded texts come on top of the usual arrays, so the portions are smaller.
+    return with_text_results(docs, [utf8(text_col)], schema, work, PORTION_BYTES // 4)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None, ids_col: str = "token_ids") -> DataFrame:

@@ -1,6 +1,8 @@
 """Running batch functions over texts on the executors, a bounded number of bytes at a time."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -51,11 +53,13 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
-def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+def text_portions(
+    batches: Iterable[pa.RecordBatch], portion_bytes: int = PORTION_BYTES
+) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Cut batches that have a ``utf8`` column into portions: the texts of each, and its rows."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
-        for portion in portions(sizes, PORTION_BYTES):
+        for portion in portions(sizes, portion_bytes):
             rows = batch[portion]
             yield rows["text"].to_pylist(), rows
 
@@ -66,7 +70,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     ship_library(frame.sparkSession)
     fields = arrow_schema(schema)
-    return frame.mapInArrow(lambda batches: (to_batch(out, fields) for out in work(batches)), schema)
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (to_batch(columns, fields) for columns in work(batches))
+        _return_free_memory()
+
+    return frame.mapInArrow(results, schema)
 
 
 def with_text_results(
@@ -74,6 +83,7 @@ def with_text_results(
     inputs: Sequence[Column],
     schema: str,
     work: Callable[[list[bytes], pa.RecordBatch], Sequence],
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from each of the ``text_portions``.
 
@@ -84,8 +94,9 @@ def with_text_results(
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def results(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for portion in text_portions(map(pa.RecordBatch.from_struct_array, rows)):
+        for portion in text_portions(map(pa.RecordBatch.from_struct_array, rows), portion_bytes):
             yield to_batch(work(*portion), fields).to_struct_array()
+        _return_free_memory()
 
     kept = [column(name) for name in docs.columns if name.lower() not in map(str.lower, fields.names)]
     # A filter cannot be pushed through inline(), so filtering on a result does not compute it twice.
@@ -104,3 +115,10 @@ def to_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
         for values, field in zip(columns, fields, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and both allocators would hold on to the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
