@@ -5,43 +5,22 @@ cut is a pre-token boundary. Only cuts that two neighbouring bytes prove are mad
 hold several pre-tokens; normalising and splitting it is left to the tokenizer itself.
 """
 
-import json
-import os
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from countersign.llm.arrays import binary_array, offsets_of, portions
+from countersign.llm.vocabularies import Vocabulary, read_vocabulary
 
-DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # What one of the two generations of a worker's cache may take, and what an entry takes beside its bytes.
 CACHE_BYTES, _ENTRY_BYTES = 40 << 20, 130
 _ENCODED_BYTES_AT_ONCE = 16 << 10
 
-# The split patterns of the two public tokenizer families whose boundaries are known here.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_STEPS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-]
-_BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
-
-_FOLD = bytes.maketrans(
-    (string.ascii_uppercase + string.whitespace).encode(),
-    (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
-)
-
 
 @dataclass(frozen=True)
 class Pieces:
@@ -59,36 +38,20 @@ class Pieces:
 
 
 class PieceEncoder:
-    """A tokenizer of the ``tokenizers`` library, without truncation, padding or added special tokens.
-
-    Ids are passed around as little-endian unsigned 32-bit integers. A tokenizer of an unknown family is
-    never cut for, so its results are as exact and only come slower.
-    """
+    """A vocabulary behind a cache. Ids are passed around as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, definition: str):
-        self._definition = definition
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._recent: dict[bytes, bytes] = {}
         self._earlier: dict[bytes, bytes] = {}
         self._recent_bytes = 0
 
     def __reduce__(self) -> tuple:
-        return PieceEncoder, (self._definition,)
-
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return PieceEncoder, (self._vocabulary,)
 
     def cut(self, texts: list[bytes]) -> Pieces:
-        """The texts' pieces. Differences that the tokenizer ignores are folded, so more pieces are equal."""
-        data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
-        if self._steps == _WORD_STEPS:
-            folded = data.translate(_FOLD)
-            # Added tokens are matched before normalising, so folding must not make or break one.
-            if not any(token.translate(_FOLD) in folded for token in self._added_tokens):
-                data = folded
+        """The pieces of the texts, as the vocabulary folds them."""
+        data, text_starts = self._vocabulary.fold(texts), offsets_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
         if len(data) > 1:
             is_cut[1:-1] = self._certain_cuts.take(np.ndarray(len(data) - 1, "<u2", data, strides=1))
@@ -111,21 +74,13 @@ class PieceEncoder:
         return pa.DictionaryArray.from_arrays(coded.indices, pa.array(ids, pa.large_binary()))
 
     def decode(self, encoded: list[bytes]) -> pa.Array:
-        """The text of each run of ids, with special tokens kept and unknown ids skipped."""
+        """The text of each run of ids, with unknown ids skipped."""
         ids, bounds = np.frombuffer(b"".join(encoded), "<u4"), offsets_of([len(run) // 4 for run in encoded])
-        if self.tokenizer.decoder is None and (ids < len(self._tokens)).all() and not self._tokens.null_count:
-            tokens = pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids))
-            return pc.binary_join(tokens, pa.scalar(" ", pa.large_string()))
-        runs = (ids[start:end].tolist() for start, end in zip(bounds, bounds[1:]))
-        return pa.array([self.tokenizer.decode(run, skip_special_tokens=False) for run in runs], pa.string())
+        return self._vocabulary.decode(ids, bounds)
 
     def _encode_anew(self, pieces: list[bytes]) -> Iterator[bytes]:
         for some in portions(np.fromiter(map(len, pieces), np.int64), _ENCODED_BYTES_AT_ONCE):
-            texts = [piece.decode(errors="replace") for piece in pieces[some]]
-            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))).tolist()
-            yield from (ids[start:end] for start, end in zip(edges, edges[1:]))
+            yield from self._vocabulary.encode(pieces[some])
 
     def _remember(self, entries: dict[bytes, bytes]) -> None:
         if self._recent_bytes > CACHE_BYTES:
@@ -133,52 +88,15 @@ class PieceEncoder:
         self._recent.update(entries)
         self._recent_bytes += _ENTRY_BYTES * len(entries) + sum(map(len, [*entries, *entries.values()]))
 
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        last = max(self.tokenizer.get_vocab().values())
-        return pa.array(map(self.tokenizer.id_to_token, range(last + 1)), pa.large_string())
-
-    @cached_property
-    def _added_tokens(self) -> list[bytes]:
-        return [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    @cached_property
-    def _steps(self) -> list[dict] | None:
-        """What the tokenizer does before BPE. None if an added token depends on the text around it."""
-        for token in self.tokenizer.get_added_tokens_decoder().values():
-            normalized = token.normalized and self.tokenizer.normalizer is not None
-            if token.single_word or token.lstrip or token.rstrip or normalized:
-                return None
-        steps = []
-        for stage in filter(lambda s: s is not None, (self.tokenizer.normalizer, self.tokenizer.pre_tokenizer)):
-            settings = json.loads(stage.__getstate__())
-            steps += settings.get("normalizers") or settings.get("pretokenizers") or [settings]
-        return [{key: value for key, value in step.items() if key != "trim_offsets"} for step in steps]
-
     @cached_property
     def _certain_cuts(self) -> np.ndarray:
         """For each pair of bytes, read as a little-endian number, whether a boundary lies between them."""
-        space, letter, digit, mark = (
-            np.isin(np.arange(256), list(characters.encode()))
-            for characters in (string.whitespace, string.ascii_letters, string.digits, string.punctuation)
-        )
-        cuts = np.zeros((256, 256), bool)
-        if self._steps == _BYTE_STEPS:
-            cuts |= np.outer(letter | digit | mark, space)
-        elif self._steps == _WORD_STEPS:
-            not_apostrophe = np.arange(256) != ord("'")
-            cuts |= np.outer(~space, space | digit) | np.outer(digit, letter | mark)
-            cuts |= np.outer(letter, mark) | np.outer(mark & not_apostrophe, letter)
-        for token in self._added_tokens:
-            cuts[list(token[:-1]), list(token[1:])] = False
-        return cuts.T.ravel()
+        return self._vocabulary.certain_cuts().T.ravel()
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str | None) -> Broadcast:
-    """Share the tokenizer of a JSON file, by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``.
+    """Share the tokenizer that ``read_vocabulary`` finds at the path.
 
     A worker keeps a broadcast value from task to task, and with it the encoder's cache.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    with open(path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(PieceEncoder(file.read()))
+    return spark.sparkContext.broadcast(PieceEncoder(read_vocabulary(tokenizer_path)))

@@ -1,23 +1,30 @@
-"""BPE encoding, decoding and token counts, against the tokenizers library."""
+"""BPE encoding, decoding and token counts, against the tokenizers' own libraries."""
 
+import base64
 import os
 import random
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
+from tiktoken import Encoding
 from tokenizers import Tokenizer, pre_tokenizers
 
-from countersign.llm import bpe, pretokens, token_counts
+from countersign.errors import SetupError
+from countersign.llm import bpe, pretokens, token_counts, vocabularies
 from countersign.llm.arrays import offsets_of
 from countersign.llm.mapped import HashArrays
 from countersign.llm.tasks import utf8
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aAsStT'09 \n\t.,!<|>=_éÉßΣ̸́ \x85\x1c日", "'re", "ll", "<|endoftext|>", "endoftext"]
+PIECES, RANKS = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
+FRAGMENTS = [*"aAsStT'09 \n\t.,!<|>=_éÉßΣ̸́ \x85\x1c日", "'re", "ll", "<|endoftext|>", "endoftext", "▁", "<s>"]
 
 
 def path_of(name: str) -> str:
@@ -26,12 +33,27 @@ def path_of(name: str) -> str:
 
 @cache
 def encoder_of(name: str) -> pretokens.PieceEncoder:
-    with open(path_of(name), encoding="utf-8") as file:
-        return pretokens.PieceEncoder(file.read())
+    return pretokens.PieceEncoder(vocabularies.read_vocabulary(path_of(name)))
 
 
-def library_ids(tokenizer: Tokenizer, text: str | None) -> list[int]:
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+@cache
+def library(name: str) -> tuple[Callable[[str], list[int]], Callable[[list[int]], str]]:
+    """How a file's own library encodes and decodes whole texts."""
+    if name == PIECES:
+        model = SentencePieceProcessor(model_file=path_of(name))
+        return model.encode, model.decode
+    if name == RANKS:
+        with open(path_of(name), "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        encoding = Encoding(name, pat_str=vocabularies.BYTE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return encoding.encode_ordinary, encoding.decode
+    tokenizer = Tokenizer.from_file(path_of(name))
+    decode = partial(tokenizer.decode, skip_special_tokens=False)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids, decode
+
+
+def library_ids(name: str, text: str | None) -> list[int]:
+    return library(name)[0](text or "")
 
 
 def unpack(ids: bytes) -> list[int]:
@@ -45,23 +67,25 @@ def texts_that_share_passages() -> list[str | None]:
     return [*ODD_TEXTS, *ODD_TEXTS, *wrapped, prose(2, 30_000)]
 
 
-@pytest.mark.parametrize("name", [WORDS, BYTES])
+@pytest.mark.parametrize("name", [WORDS, BYTES, PIECES, RANKS])
 @settings(deadline=None, max_examples=400)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_pieces_encode_like_whole_texts(name, texts):
     encoder = encoder_of(name)
     ids = bpe.encode_with_chunks([text.encode() for text in texts], encoder, HashArrays(1, {}))
-    assert list(map(unpack, ids)) == [library_ids(encoder.tokenizer, text) for text in texts]
+    assert list(map(unpack, ids)) == [library_ids(name, text) for text in texts]
 
 
-@pytest.mark.parametrize(("name", "max_chunks"), [(WORDS, 1000), (WORDS, 3), (BYTES, 1000)])
+@pytest.mark.parametrize(
+    ("name", "max_chunks"), [(WORDS, 1000), (WORDS, 3), (BYTES, 1000), (PIECES, 1000), (RANKS, 1000)]
+)
 def test_encoding_and_decoding_match_the_library(spark, name, max_chunks):
-    texts, tokenizer = texts_that_share_passages(), encoder_of(name).tokenizer
+    texts = texts_that_share_passages()
     encoded = bpe.encode(documents(spark, texts), path_of(name), True, max_chunks)
     both = bpe.decode(encoded.withColumnRenamed("decoded", "at_once"), path_of(name))
     for text, row in zip(texts, by_id(both, "n_tokens", "token_ids", "at_once", "decoded"), strict=True):
-        ids = library_ids(tokenizer, text)
-        decoded = tokenizer.decode(ids, skip_special_tokens=False)
+        ids = library_ids(name, text)
+        decoded = library(name)[1](ids)
         assert (row[0], unpack(row[1]), *row[2:]) == (len(ids), ids, decoded, decoded)
 
 
@@ -74,15 +98,15 @@ def test_shared_chunks_are_reused_unless_their_joins_disagree(spark, monkeypatch
     for name, fits in ((WORDS, True), (BYTES, False)):
         table = bpe.encode_shared_chunks(texts, pretokens.broadcast_encoder(spark, path_of(name)), 1000)
         [ids] = bpe.encode_with_chunks([text.encode()], encoder, table)
-        assert unpack(ids) == library_ids(encoder.tokenizer, text)
+        assert unpack(ids) == library_ids(WORDS, text)
         assert encoded[-1] < 600 if fits else encoded[-1] == 3000
 
 
-@pytest.mark.parametrize(("name", "sample_rows"), [(WORDS, 1000), (WORDS, 0), (BYTES, 10)])
+@pytest.mark.parametrize(("name", "sample_rows"), [(WORDS, 1000), (WORDS, 0), (BYTES, 10), (PIECES, 99), (RANKS, 99)])
 def test_counts_match_the_library(spark, name, sample_rows):
-    texts, tokenizer = texts_that_share_passages(), encoder_of(name).tokenizer
+    texts = texts_that_share_passages()
     counted = token_counts.count_tokens(documents(spark, texts), path_of(name), sample_rows)
-    expected = [(len((text or "").encode()), len(library_ids(tokenizer, text))) for text in texts]
+    expected = [(len((text or "").encode()), len(library_ids(name, text))) for text in texts]
     assert by_id(counted, "n_bytes", "n_tokens") == expected
     assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
 
@@ -90,7 +114,7 @@ def test_counts_match_the_library(spark, name, sample_rows):
 def test_a_tokenizer_of_another_family_is_exact_and_never_truncates(spark, tmp_path):
     tokenizer, text = Tokenizer.from_file(path_of(BYTES)), prose(4, 500)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    ids = library_ids(tokenizer, text)
+    ids = tokenizer.encode(text, add_special_tokens=False).ids
     tokenizer.enable_truncation(8)
     tokenizer.save(path := str(tmp_path / "tokenizer.json"))
     docs = frame(spark, "text string, N_TOKENS string, `a.b` int", [(text, "mine", None)] * 2)
@@ -98,6 +122,31 @@ def test_a_tokenizer_of_another_family_is_exact_and_never_truncates(spark, tmp_p
     assert [unpack(row.token_ids) for row in bpe.encode(docs, path).collect()] == [ids] * 2
 
 
+@pytest.mark.parametrize("change", ["no dummy prefix", "collapsed spaces", "a token of two words"])
+def test_other_sentencepiece_settings_are_exact(change):
+    model = ModelProto.FromString(SentencePieceProcessor(model_file=path_of(PIECES)).serialized_model_proto())
+    model.normalizer_spec.add_dummy_prefix = change != "no dummy prefix"
+    model.normalizer_spec.remove_extra_whitespaces = change == "collapsed spaces"
+    if change == "a token of two words":
+        model.pieces.add(piece="▁of▁the", score=-1)
+    definition, texts = model.SerializeToString(), [*ODD_TEXTS[1:], "one of the  two ", " one", "  "]
+    encoder = pretokens.PieceEncoder(vocabularies.SentencePieceModel(definition))
+    ids = bpe.encode_with_chunks([text.encode() for text in texts], encoder, HashArrays(1, {}))
+    assert list(map(unpack, ids)) == SentencePieceProcessor(model_proto=definition).encode(texts)
+
+
+@pytest.mark.parametrize("name", [WORDS, BYTES, PIECES, RANKS])
+def test_unknown_ids_are_skipped(name):
+    ids = library_ids(name, "two words")
+    decoded = encoder_of(name).decode([np.array([*ids, 10**6], "<u4").tobytes(), b""])
+    assert decoded.to_pylist() == [library(name)[1](ids), ""]
+
+
+def test_a_file_of_an_unknown_kind_is_refused():
+    with pytest.raises(SetupError, match="vocab.txt"):
+        vocabularies.read_vocabulary("vocab.txt")
+
+
 def test_the_table_never_takes_a_piece_for_a_similar_one():
     table = token_counts.LengthTable([b"abc", b"x" * 15], np.array([1, 4]))
     pieces = [b"abc", b"abc\0", b"x" * 15, b"x" * 16, b"ab"]
@@ -111,5 +160,5 @@ def test_the_cache_forgets_old_pieces(monkeypatch):
     for seed in range(20):
         text = prose(seed, 100)
         [ids] = bpe.encode_with_chunks([text.encode()], encoder, HashArrays(1, {}))
-        assert unpack(ids) == library_ids(encoder.tokenizer, text)
+        assert unpack(ids) == library_ids(WORDS, text)
     assert len(encoder._recent) + len(encoder._earlier) <= 200
