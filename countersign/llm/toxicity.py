@@ -1,8 +1,9 @@
 """A toxicity classifier: FTRL-proximal logistic regression (McMahan et al., 2013) over hashed features.
 
-The features are a text's words, word pairs, and pairs that skip one or two words. Each has its own learning
-rate, and the L1 penalty leaves nearly all weights at exactly zero, so the model is a short sorted array to
-broadcast. Being sparse, it can keep whole 64-bit hashes, and no harmless word inherits an insult's weight.
+The features are a text's words, whole and cut to their stems, word pairs, and pairs that skip one or two
+words. Each has its own learning rate, and the L1 penalty leaves nearly all weights at exactly zero, so the
+model is a short sorted array to broadcast. Being sparse, it can keep whole 64-bit hashes, and no harmless
+word inherits an insult's weight through a collision.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,10 +21,16 @@ from countersign.llm.words import ALPHANUMERIC, split_words
 
 # How far the second word of a pair is from the first. The lowest bit of a key marks it as a pair.
 PAIR_DISTANCES = (1, 2, 3)
-# A word that is present counts 1. Pairs are many and mostly chance, so they count less.
+# A word that occurs once counts 1. Pairs are many and mostly chance, so they count less.
 PAIR_VALUE = 0.25
+# A word also counts as its first so many bytes, so that the inflections of an insult share their evidence.
+STEM_BYTES = (4, 5, 6, 7)
+# A feature's value grows with the square root of its occurrences, up to so many.
+MAX_REPEATS = 4
 _SCREEN_BITS = 24
 
+_Example = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -34,7 +41,7 @@ class Ftrl:
     at most) get no weight, and ``max_weights`` are kept at most. ``l1`` holds per epoch.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 1.0
     l2: float = 0.0
@@ -59,11 +66,8 @@ class ToxicityModel:
         return KeySet(self.keys)
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        keys, owners = _features(texts)
-        found, places = self._key_set.find(keys)
-        owners, places = _distinct_pairs(owners[found], places)
-        margins = np.bincount(owners, self.weights[places] * _values(self.keys[places]), len(texts))
-        return _sigmoid(margins + self.bias)
+        owners, places, values = _vectors(texts, self._key_set)
+        return _sigmoid(np.bincount(owners, self.weights[places] * values, len(texts)) + self.bias)
 
 
 def train(
@@ -119,6 +123,10 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(folded, ALPHANUMERIC, lower=True)
     hashes, one = words.hashes(), np.uint64(1)
     keys, owners = [hashes & ~one], [words.owners]
+    for size in STEM_BYTES:
+        stemmed, stems = words.stems(size)
+        keys.append(stems & ~one)
+        owners.append(words.owners[stemmed])
     for distance in PAIR_DISTANCES:
         first = np.flatnonzero(words.remaining > distance)
         keys.append(chain(hashes[first] + np.uint64(distance), hashes[first + distance]) | one)
@@ -126,13 +134,14 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _values(keys: np.ndarray) -> np.ndarray:
-    return np.where(keys & np.uint64(1), PAIR_VALUE, 1.0)
-
-
-def _distinct_pairs(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_distinct(owners << 32 | places)
-    return pairs >> 32, pairs.astype(np.int32)
+def _vectors(texts: list[bytes], known: KeySet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The known features that each text has, in the order of the texts: text, place among the keys, value."""
+    keys, owners = _features(texts)
+    found, places = known.find(keys)
+    pairs, counts = np.unique(owners[found] << 32 | places, return_counts=True)
+    places = pairs.astype(np.int32)
+    values = np.where(known.keys[places] & np.uint64(1), PAIR_VALUE, 1.0) * np.sqrt(np.minimum(counts, MAX_REPEATS))
+    return pairs >> 32, places, values.astype(np.float16)
 
 
 def _sigmoid(margins: np.ndarray | float) -> np.ndarray | float:
@@ -150,7 +159,7 @@ def _fit(settings: Ftrl, rates: list[float], batches: Iterable[pa.RecordBatch])
     if not texts:
         return
     keys, examples = _index_features(texts, settings)
-    weights = _follow_leader(examples, labels, np.append(_values(keys), 1.0), settings)
+    weights = _follow_leader(examples, labels, len(keys) + 1, settings)
     # Undo the different rates at which the classes were sampled.
     bias = weights[-1] + np.log(rates[0] / rates[1])
     largest = np.argsort(-np.abs(weights[:-1]), kind="stable")[: settings.max_weights]
@@ -158,8 +167,8 @@ def _fit(settings: Ftrl, rates: list[float], batches: Iterable[pa.RecordBatch])
     yield [[keys[kept].tobytes()], [weights[kept].tobytes()], [bias]]
 
 
-def _index_features(texts: list[bytes], settings: Ftrl) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The sorted keys of the features, and each text's places among them, ending with that of the bias.
+def _index_features(texts: list[bytes], settings: Ftrl) -> tuple[np.ndarray, list[_Example]]:
+    """The sorted keys of the features, and each text's places among them and values, ending with the bias.
 
     A counting Bloom filter of fixed size screens out the rare features, which are nearly all.
     """
@@ -181,27 +190,24 @@ def _index_features(texts: list[bytes], settings: Ftrl) -> tuple[np.ndarray, lis
         known = sorted_distinct(np.concatenate([known, frequent]))
     key_set, examples = KeySet(known), []
     for group in groups:
-        keys, owners = _features(group)
-        found, places = key_set.find(keys)
-        owners, places = _distinct_pairs(owners[found], places)
-        for own in np.split(places, np.searchsorted(owners, np.arange(1, len(group)))):
-            examples.append(np.append(own, np.int32(len(known))))
+        owners, places, values = _vectors(group, key_set)
+        bounds = np.searchsorted(owners, np.arange(len(group) + 1))
+        for own in map(slice, bounds, bounds[1:]):
+            examples.append((np.append(places[own], np.int32(len(known))), np.append(values[own], np.float16(1))))
     return known, examples
 
 
-def _follow_leader(
-    examples: list[np.ndarray], labels: list[int], values: np.ndarray, settings: Ftrl
-) -> np.ndarray:
+def _follow_leader(examples: list[_Example], labels: list[int], features: int, settings: Ftrl) -> np.ndarray:
     """Learn one example at a time. A feature's state is its sum of gradients and of their squares."""
-    pull, squares = np.zeros((2, len(values)))
+    pull, squares = np.zeros((2, features))
 
     def weights(pull: np.ndarray, root: np.ndarray, l1: float) -> np.ndarray:
         return (np.clip(pull, -l1, l1) - pull) / ((settings.beta + root) / settings.alpha + settings.l2)
 
     for epoch in range(1, settings.epochs + 1):
-        for places, label in zip(examples, labels):
+        for (places, values), label in zip(examples, labels):
             places = places.astype(np.intp)
-            own_pull, own_squares, own_values = pull[places], squares[places], values[places]
+            own_pull, own_squares, own_values = pull[places], squares[places], values.astype(float)
             root = np.sqrt(own_squares)
             current = weights(own_pull, root, settings.l1 * epoch)
             gradient = (_sigmoid(current @ own_values) - label) * own_values

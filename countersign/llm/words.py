@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from countersign.llm.arrays import binary_array, offsets_of
+from countersign.llm.arrays import binary_array, mix, offsets_of
 
 # For each byte, whether it belongs to a word. Bytes beyond ASCII always do.
 NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -50,6 +50,12 @@ class Words:
         distinct = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
         return distinct[coded.indices.to_numpy()]
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``size`` bytes, which is 8 at most, and a hash of that many of each."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        eights = np.ndarray(len(self.data), "<u8", self.data + bytes(7), strides=1)
+        return long_enough, mix(eights[self.starts[long_enough]] << 64 - 8 * size)
+
 
 def split_words(texts: list[bytes], word_bytes: bytes = NOT_SPACE, lower: bool = False) -> Words:
     """The longest runs of ``word_bytes`` in the texts. ``lower`` turns A-Z into a-z first."""

@@ -36,6 +36,16 @@ def test_words_and_skip_grams_are_learnt_with_few_weights(spark, model):
     assert len(model.keys) < 100
 
 
+def test_an_inflection_that_no_example_had_is_known_by_its_stem(spark):
+    # A made-up insult, with another ending in every example.
+    insults = [f"zorble{prose(n, 1, 10**9)}" if n % 3 == 0 else "" for n in range(300)]
+    texts = [f"{prose(n, 30, 300)} {insult}" for n, insult in enumerate(insults)]
+    labels = frame(spark, LABELS, [(n, int(bool(insult))) for n, insult in enumerate(insults)])
+    learnt = toxicity.train(documents(spark, texts), labels)
+    inflected, *clean = learnt.probabilities([b"such Zorbleish talk", b"such talk", b"zor"])
+    assert max(clean) < 0.5 <= inflected
+
+
 def test_the_model_does_not_depend_on_the_partitioning(labelled):
     docs, labels = labelled
     settings = toxicity.Ftrl(rows_per_class=200, sample_bytes=40_000)
@@ -58,4 +68,4 @@ def test_held_out_documents_are_classified_well(spark, large_sample_estate):
     scored = jobs.toxicity_scores(spark, large_sample_estate).where("held_out")
     joined = scored.join(jobs.read_table(spark, large_sample_estate, "labels"), "doc_id")
     caught, flagged, toxic = joined.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    assert caught / flagged >= 0.95 and caught / toxic >= 0.8
+    assert caught / flagged >= 0.95 and caught / toxic >= 0.9
