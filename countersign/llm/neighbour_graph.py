@@ -10,6 +10,12 @@ import numpy as np
 ENTRY_POINTS = 32
 BATCH = 256
 
+# Distances are taken for as many vectors at once as stay in the processor's cache.
+_CACHED_BYTES = 120 << 10
+# Sums of the squares of such components still fit single precision.
+_FARTHEST = 1e15
+_EMPTY = np.iinfo(np.int64).max - 1
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -32,27 +38,25 @@ class Graph:
     """Distinct ``points`` in no meaningful order, and for each a row of ``edges``."""
 
     def __init__(self, points: np.ndarray, edges: np.ndarray):
-        # Centred, because distances come from dot products, which lose precision far from the origin.
-        self._centre = np.median(points, axis=0)
-        self._points = points - self._centre
-        self._norms = np.einsum("ij,ij->i", self._points, self._points)
+        self._points = points
         self.edges = edges
 
     @classmethod
     def build(cls, points: np.ndarray, settings: GraphSettings) -> "Graph":
         """Insert the points in batches that are small beside the graph so far."""
-        graph, size = cls(points, np.full((len(points), settings.capacity), -1, np.int32)), 1
+        edges, size = np.full((len(points), settings.capacity), -1, np.int32), 1
+        draft = cls(_single_precision(points), edges)
         while size < len(points):
             nodes = np.arange(size, min(len(points), size + min(BATCH, size // 4 + 1)))
-            visited = graph._walk(graph._points[nodes], settings.build_beam, size)[1]
-            graph._prune(nodes, visited, settings)
-            graph._link_back(nodes, settings)
+            visited = draft._walk(draft._points[nodes], settings.build_beam, size)[1]
+            draft._prune(nodes, visited, settings)
+            draft._link_back(nodes, settings)
             size += len(nodes)
-        return graph
+        return cls(points, edges)
 
     def search(self, targets: np.ndarray, beam: int) -> np.ndarray:
-        """For each target, the ``beam`` nearest nodes that a greedy walk finds, in no order."""
-        return self._walk(targets - self._centre, beam, len(self._points))[0]
+        """For each target, the ``beam`` nearest nodes that a greedy walk finds."""
+        return self._walk(targets, beam, len(self._points))[0]
 
     def _walk(self, targets: np.ndarray, beam: int, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Beam search among the first ``size`` nodes: the final beams, and the nodes visited.
@@ -60,49 +64,57 @@ class Graph:
         A walk starts from several nodes, and may step from any node to the next in number. So it cannot be
         trapped in a tight cluster whose edges all lead inwards, and every node can be reached.
         """
-        rows = np.arange(len(targets))
-        nodes, visited = np.full((len(rows), beam), -1, np.int32), []
-        distances, waiting = np.full(nodes.shape, np.inf), np.zeros(nodes.shape, bool)
-        seen = np.zeros((len(rows), size + 1), bool)
-        seen[:, -1] = True
+        rows, beams, visited = np.arange(len(targets)), _Beams(len(targets), beam, size), []
+        # Each target has a cell for the padding, which is never fresh, and then one for each node.
+        unseen = np.ones(len(rows) * (size + 1), bool)
+        unseen[:: size + 1] = False
         offered = np.tile(np.arange(min(size, ENTRY_POINTS)), (len(rows), 1))
         while len(rows):
-            fresh = ~seen[rows[:, None], offered]
-            seen[rows[:, None], offered] = True
-            lengths = self._norms[offered] - 2 * (self._points[offered] @ targets[rows, :, None])[..., 0]
-            pooled = np.hstack([distances[rows], np.where(fresh, lengths, np.inf)])
-            best = np.arange(len(rows))[:, None], np.argpartition(pooled, beam - 1, axis=1)[:, :beam]
-            distances[rows] = pooled[best]
-            nodes[rows] = np.hstack([nodes[rows], offered])[best]
-            waiting[rows] = np.hstack([waiting[rows], fresh])[best]
-
-            rows = rows[waiting[rows].any(axis=1)]
-            nearest = np.where(waiting[rows], np.nan_to_num(distances[rows]), np.inf).argmin(axis=1)
-            waiting[rows, nearest] = False
-            current = nodes[rows, nearest]
+            cells = (offered + (rows * (size + 1) + 1)[:, None]).ravel()
+            fresh = np.flatnonzero(unseen.take(cells))
+            unseen[cells.take(fresh)] = False
+            distances = self._distances(offered.take(fresh), targets, rows.take(fresh // offered.shape[1]))
+            rows, current = beams.advance(rows, offered, fresh, distances)
             visited.append(np.full(len(targets), -1, np.int32))
             visited[-1][rows] = current
-            edges, following = self.edges[current], (current[:, None] + 1) % size
-            offered = np.hstack([edges, np.where((edges == following).any(axis=1)[:, None], -1, following)])
-        return nodes, np.column_stack(visited)
+            edges, following = self.edges.take(current, axis=0), (current[:, None] + 1) % size
+            edges[edges == following] = -1
+            offered = np.hstack([edges, following])
+        return beams.nodes(), np.column_stack(visited)
+
+    def _distances(self, nodes: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The squared distance from each node to the target of its row."""
+        distances, step = np.empty(len(nodes)), max(1, _CACHED_BYTES // targets[0].nbytes)
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            offsets = self._points.take(nodes[some], axis=0)
+            offsets -= targets.take(rows[some], axis=0)
+            distances[some] = np.vecdot(offsets, offsets)
+        return distances
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> None:
         """Give each node a diverse choice of its distinct candidates: first strictly, then relaxed."""
-        offsets = self._points[candidates] - self._points[nodes, None]
-        products = offsets @ offsets.transpose(0, 2, 1)
-        lengths = np.einsum("ijj->ij", products)
-        rows, degrees = np.arange(len(nodes)), np.zeros(len(nodes), int)
-        unused, to_kept = candidates >= 0, np.full(candidates.shape, np.inf)
+        offsets = self._points.take(candidates, axis=0)
+        offsets -= self._points[nodes, None]
+        products = offsets @ offsets.transpose(0, 2, 1).copy()
+        lengths = np.einsum("ijj->ij", products).copy()
+        unused, to_kept = np.where(candidates >= 0, lengths, np.inf), np.full_like(lengths, np.inf)
+        degrees = np.zeros(len(nodes), int)
         self.edges[nodes] = -1
         for factor in (1.0, settings.alpha**2):
-            while (allowed := unused & (factor * to_kept > lengths) & (degrees < settings.degree)[:, None]).any():
-                some = rows[allowed.any(axis=1)]
-                pick = np.where(allowed[some], lengths[some], np.inf).argmin(axis=1)
-                self.edges[nodes[some], degrees[some]] = candidates[some, pick]
-                between = lengths[some] + lengths[some, pick, None] - 2 * products[some, pick]
-                to_kept[some] = np.minimum(to_kept[some], between)
-                unused[some, pick] = False
-                degrees[some] += 1
+            rows = np.flatnonzero(degrees < settings.degree)
+            while len(rows):
+                allowed = unused[rows]
+                allowed = np.where(factor * to_kept[rows] > allowed, allowed, np.inf)
+                pick = allowed.argmin(axis=1)
+                found = allowed[np.arange(len(rows)), pick] < np.inf
+                rows, pick = rows[found], pick[found]
+                self.edges[nodes[rows], degrees[rows]] = candidates[rows, pick]
+                between = lengths[rows] + lengths[rows, pick, None] - 2 * products[rows, pick]
+                to_kept[rows] = np.minimum(to_kept[rows], between)
+                unused[rows, pick] = np.inf
+                degrees[rows] += 1
+                rows = rows[degrees[rows] < settings.degree]
 
     def _link_back(self, nodes: np.ndarray, settings: GraphSettings) -> None:
         """Add the reverse of the nodes' new edges, and prune the neighbours that overflow."""
@@ -121,3 +133,41 @@ class Graph:
         for start in range(0, len(crowded), BATCH // 2):
             some = crowded[start : start + BATCH // 2]
             self._prune(neighbours[some], lists[some, : sizes[some].max()], settings)
+
+
+class _Beams:
+    """For each target, the nearest nodes met so far, in order.
+
+    An entry is one integer, so that a plain sort ranks them: the high bits of the squared distance, then the
+    node, then a bit that is set while the node waits to be visited.
+    """
+
+    def __init__(self, targets: int, width: int, size: int):
+        self._entries = np.full((targets, width), _EMPTY)
+        self._low_bits = (2 << size.bit_length()) - 1
+
+    def advance(
+        self, rows: np.ndarray, offered: np.ndarray, fresh: np.ndarray, distances: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Take in the ``fresh`` cells of ``offered``. Returns the rows that go on, and the node each visits."""
+        added = np.full(offered.shape, _EMPTY)
+        added.ravel()[fresh] = distances.view(np.int64) & ~self._low_bits | offered.take(fresh) << 1 | 1
+        pooled = np.hstack([self._entries[rows], added])
+        pooled.sort(axis=1)
+        pooled = pooled[:, : self._entries.shape[1]]
+        nearest = np.arange(len(rows)), (pooled & 1).argmax(axis=1)
+        chosen = pooled[nearest]
+        pooled[nearest] = chosen & ~1
+        self._entries[rows] = pooled
+        waiting = chosen & 1 == 1
+        return rows[waiting], (chosen[waiting] & self._low_bits) >> 1
+
+    def nodes(self) -> np.ndarray:
+        return np.where(self._entries == _EMPTY, -1, (self._entries & self._low_bits) >> 1)
+
+
+def _single_precision(points: np.ndarray) -> np.ndarray:
+    """The points moved and scaled to where single precision, which is enough to choose edges, holds them."""
+    centred = points - np.median(points, axis=0)
+    scale = np.median(np.abs(centred).max(axis=1)) or 1.0
+    return np.clip(centred / scale, -_FARTHEST, _FARTHEST).astype(np.float32)

@@ -49,3 +49,12 @@ def test_pruning_keeps_diverse_edges():
     strict, relaxed = (Graph.build(line, GraphSettings(alpha=alpha)).edges[-1] for alpha in (1.0, 1.2))
     assert sorted(line[strict[strict >= 0], 0] - line[-1]) == [-1, 1]
     assert set(strict) < set(relaxed) and np.count_nonzero(relaxed >= 0) < 12
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1e-60, 0), (1e60, 0), (1, 1e9)])
+def test_recall_does_not_depend_on_units_or_an_outlier(scale, shift):
+    points = np.random.default_rng(0).normal(size=(1050, 16)) * scale + shift
+    points[-1] = 1e40 * scale
+    targets, points = points[:50], points[50:]
+    nearest = np.square(points - targets[:, None]).sum(axis=2).argsort(axis=1)[:, :10]
+    assert np.mean(Graph.build(points, GraphSettings()).search(targets, 32)[:, :10] == nearest) >= 0.97
