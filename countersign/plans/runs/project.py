@@ -98,8 +98,9 @@ def diff_project(folder: ProjectFolder, keys: Mapping[str, Sequence[str]]) -> Da
         sides = counter.open_sides(table, END_OF_TIME)
         if errors := [side.error for side in sides if side.error]:
             raise SetupError(f"table {table.table_name} cannot be read: {errors[0]}")
-        rows = (counter.spaces[side.side].rows_of(side.selection) for side in sides)
-        pairs.append(KeyedPair(table.table_name, keys[table.table_name], *rows))
+        key = keys[table.table_name]
+        rows = (counter.spaces[side.side].rows_of(side.selection, split_by=key) for side in sides)
+        pairs.append(KeyedPair(table.table_name, key, *rows))
     return diff_tables(folder.spark, pairs)
 
 

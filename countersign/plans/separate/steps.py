@@ -1,6 +1,8 @@
 """The verdicts of all past and coming runs over separately stored tables, from one scan of each."""
 
+import math
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 from itertools import batched
 
@@ -17,6 +19,8 @@ from countersign.sources.schemas import BIGINT, TIME, Side, schema
 from countersign.stores.append_once import ParquetLog
 from countersign.stores.scratch import scratch_folder
 
+# Time zones differ by multiples of so many minutes.
+_ZONE_MINS = 15
 _STEP_KEY = ["table_id", "step_end"]
 _STEPS = schema(table_id=BIGINT, step_end=TIME, source_added=BIGINT, target_added=BIGINT)
 
@@ -25,8 +29,8 @@ def diagnose_steps(manifest: Manifest, counter: SeparateCounter) -> DataFrame:
     """For each checkpoint step that adds a row to a table or its replica: what it adds, and the verdict there.
 
     Steps run from each project's checkpoint in both directions, so they show when a replica went wrong and
-    what catching up will find. A step of a day gives the daily differences. A database groups its own rows by
-    their audit values. Tables without an audit column have no steps, and unreadable ones are logged and left out.
+    what catching up will find. A step of a day gives the daily differences. A database groups and counts its
+    own rows. Tables without an audit column have no steps, and unreadable ones are logged and left out.
     """
     spark = manifest.tables.sparkSession
     steps = ParquetLog(spark, scratch_folder(spark, "steps"), _STEPS, _STEP_KEY)
@@ -53,6 +57,12 @@ def diagnose_steps(manifest: Manifest, counter: SeparateCounter) -> DataFrame:
     )
 
 
+def step_edges(checkpoint: datetime, step_mins: int) -> range:
+    """The seconds of the hour in which a step can end, on the clock of any time zone."""
+    period = 60 * math.gcd(step_mins, _ZONE_MINS)
+    return range((60 * checkpoint.minute + checkpoint.second) % period, 3600, period)
+
+
 def _by_step(counter: SeparateCounter, side: SideCount) -> DataFrame:
     space, table = counter.spaces[side.side], side.table
     value, kind = side.row_filter.audit_value(space, side.selection.table)
@@ -60,7 +70,7 @@ def _by_step(counter: SeparateCounter, side: SideCount) -> DataFrame:
     step_no = steps_to_reach(checkpoint, "covered_from", table.step_mins)
     source, target = ("row_count", "0L") if side.side is Side.SOURCE else ("0L", "row_count")
     return (
-        space.counts_by(side.selection, value)
+        space.counts_by(side.selection, value, step_edges(table.checkpoint_value, table.step_mins))
         .selectExpr("row_count", f"{computed_once(side.row_filter.first_checkpoint('value', kind))} AS covered_from")
         .where("covered_from IS NOT NULL")
         .selectExpr(

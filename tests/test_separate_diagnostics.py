@@ -1,7 +1,8 @@
 """Finding out when and why separately stored tables differ."""
 
 import json
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -11,10 +12,10 @@ from countersign.operators.separate import SeparateCounter
 from countersign.plans.keys.mismatches import row_key_mismatches
 from countersign.plans.separate.keys import KeyedPair, diff_tables
 from countersign.plans.separate.stacking import SeparateTable, import_tables, stack_separate_tables
-from countersign.plans.separate.steps import diagnose_steps
+from countersign.plans.separate.steps import diagnose_steps, step_edges
 from countersign.sources.estate import Estate
 from countersign.sources.schemas import Side
-from countersign.sources.tables import DatabaseTables, FrameTables
+from countersign.sources.tables import DatabaseTables, FrameTables, Selection
 from tests.comparing import bag
 from tests.databases import new_database
 from tests.estates import CHECKPOINT, DAY, HOUR, MICROSECOND
@@ -44,6 +45,39 @@ def test_steps_show_when_a_replica_went_wrong(spark, estate):
     }
 
 
+@pytest.mark.parametrize(("offset", "step_mins"), [(0, 240), (437.25, 30), (3599.999999, 7)])
+def test_a_database_sends_few_rows_for_many_times_and_each_counts_in_its_step(spark, offset, step_mins):
+    checkpoint, step = CHECKPOINT + timedelta(seconds=offset), timedelta(minutes=step_mins)
+    around_edges = [n * step // MICROSECOND + off for n in (-1, 0, 1) for off in (-(10**6), -1, 0, 0, 1, 10**6)]
+    far = [days * DAY // MICROSECOND for days in (1, 31, 365)]
+    micros = [*range(-1800 * 10**6, 1800 * 10**6, 700_001), *around_edges, *far]
+    database = new_database(spark, "CREATE TABLE live.t (ts TIMESTAMP)")
+    times = f"SELECT timestampadd(MICROSECOND, col, TIMESTAMP_NTZ '{checkpoint}') AS ts"
+    database.append(spark.sql(f"{times} FROM explode(from_json('{micros}', 'array<long>'))"), "live.t")
+
+    space, found = DatabaseTables(database), Counter()
+    selection = Selection(space.open("live", "t"), "1 = 1")
+    sent = space.counts_by(selection, "ts", step_edges(checkpoint, step_mins)).collect()
+    for time, count in sent:
+        found[(checkpoint - time) // step] += count
+    assert found == Counter(-micro * MICROSECOND // step for micro in micros)
+    assert len(sent) < len(micros) / 25
+
+
+@pytest.mark.parametrize("column", ["id", "amount", "due", "ts"])
+def test_a_database_table_is_read_whole_over_several_connections(spark, column):
+    columns = "name VARCHAR(9), id BIGINT, amount DECIMAL(9, 2), due DATE, ts TIMESTAMP"
+    database = new_database(spark, f"CREATE TABLE live.t ({columns})", "INSERT INTO live.t (name) VALUES ('a'), ('c')")
+    times = {n: CHECKPOINT + n * DAY for n in range(-12, 12)}
+    rows = [("abc"[n % 3], str(n * 10**17), f"{n}.5", str(time.date()), time) for n, time in times.items()]
+    database.execute("INSERT INTO live.t VALUES (?, ?, ?, ?, ?)", rows)
+    space = DatabaseTables(database)
+    selection = Selection(space.open("live", "t"), "name = 'a' OR name = 'b'")
+    sliced = space.rows_of(selection, split_by=["absent", "name", column])
+    assert bag(sliced) == bag(space.rows_of(selection)) and sliced.count() == 17
+    assert len(bag(sliced.selectExpr("spark_partition_id()"))) == 8
+
+
 def test_keys_are_compared_with_nulls_and_repeats(spark):
     def table(values: str):
         return spark.sql(f"SELECT *, map('k', array(1, NULL)) AS m FROM VALUES {values} t(id, `line no`, b, a)")
