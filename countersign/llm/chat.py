@@ -5,7 +5,8 @@ of the next. A rolling hash over the turns names every prefix of every conversat
 the conversations whose whole hash is no proper prefix of another.
 
 A conversation is handled in segments of ``segment_turns`` turn numbers, whose sizes and hashes are carried
-from one to the next. So no task holds all of even a runaway conversation.
+from one to the next. A segment with more rows than that is cut further. So no task holds all of a runaway
+conversation, nor of the many that were logged under one default id.
 """
 
 from dataclasses import dataclass
@@ -49,7 +50,7 @@ def format_conversations(
     """
     if segment_turns < 1:
         raise ValueError("a segment needs at least one turn")
-    turns = _normalize(turns, template, segment_turns, columns)
+    turns = _split_crowded(_normalize(turns, template, segment_turns, columns), segment_turns)
     prefixes = _prefix_hashes(turns.select(*_SEGMENT, "place"))
     kept = materialize(_maximal_segments(prefixes, segment_turns), "chat-segments")
     return _render(turns, kept, template)
@@ -71,6 +72,23 @@ def _normalize(turns: DataFrame, template: ChatTemplate, segment_turns: int, col
     )
 
 
+def _split_crowded(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Cut segments whose rows share turn numbers, or have none, into pieces of about ``segment_turns`` rows.
+
+    Digests are uniform, so a row's digest tells roughly where it stands among those of its turn number.
+    Finding the crowded segments reads no text.
+    """
+    turns, key = turns.withColumn("number", F.struct("turn")), [*_SEGMENT, "number"]
+    crowded = materialize(turns.groupBy(*_SEGMENT).count().where(f"count > {segment_turns}"), "chat-crowds")
+    numbers = turns.join(crowded, _SEGMENT, "left_semi").groupBy(*key).agg(F.count("*").alias("tied"))
+    so_far = "OVER (PARTITION BY conversation, segment ORDER BY number.turn NULLS LAST)"
+    numbers = materialize(numbers.selectExpr("*", f"sum(tied) {so_far} - tied AS earlier"), "chat-ties")
+
+    share = f"bigint(conv(hex(substr(place.digest, 1, 6)), 16, 10)) / {2**48}"
+    piece = f"if(tied IS NULL, 0, (earlier + floor(tied * ({share}))) DIV {segment_turns}) AS piece"
+    return turns.join(numbers, key, "left").withColumn("segment", F.expr(f"struct(segment AS span, {piece})"))
+
+
 def _prefix_hashes(places: DataFrame) -> DataFrame:
     """For each turn, its position and the hash of all turns up to it: the XOR of (position, digest) hashes."""
     within = "OVER (PARTITION BY conversation, segment ORDER BY {} ROWS UNBOUNDED PRECEDING)"

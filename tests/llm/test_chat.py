@@ -1,4 +1,5 @@
 import random
+from hashlib import md5
 
 import pytest
 
@@ -52,3 +53,15 @@ def test_odd_rows_have_a_defined_place(spark):
         4: (0, 1, 1, "use:rtie;"),
         None: (0, 1, 1, "user:no id;"),
     }
+
+
+def test_rows_that_crowd_a_few_turn_numbers_are_split_and_keep_their_order(spark):
+    # Made-up turns. Conversation 2 is a copy of 1 with repeated rows, and 3 is an earlier snapshot.
+    log = [(turn, "user", f"{turn}-{n}") for turn in (0, 1, 50, None) for n in range(150)]
+    rows = [(conv_id, *row) for conv_id, some in {1: log, 2: log * 2, 3: log[:300]}.items() for row in some]
+    in_order = sorted(log, key=lambda row: (row[0] is None, row[0], md5(f"4:user{row[2]}".encode()).digest()))
+
+    parts = sorted(format_conversations(frame(spark, TURNS, rows), PLAIN, segment_turns=20).collect())
+    assert {(part.conv_id, part.n_copies) for part in parts} == {(1, 2)}
+    assert "".join(part.text for part in parts) == "".join(f"user:{text};" for *_, text in in_order)
+    assert max(part.n_turns for part in parts) <= 60
