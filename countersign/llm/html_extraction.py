@@ -47,6 +47,8 @@ PROSE_LINKS, MENU_LINKS = 0.33, 0.7
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# On content, a class such as "comments-open" tells the state of something else.
+_STATE_CLASS = re.compile(r"(?<!\S)\S+[-_](?:allowed|closed|disabled|enabled|off|on|open)(?!\S)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # These words also count inside longer ones, as in "sitefooter".
 _STEM = re.compile("advert|banner|breadcrumb|comment(?!ar)|cookie|footer|menu|sidebar|sponsor")
@@ -87,6 +89,11 @@ class _Block:
 
 
 @lru_cache(maxsize=4096)
+def _own_words(names: str, is_content: bool) -> frozenset[str]:
+    stateless = _split_names(_STATE_CLASS.sub("", names))
+    return stateless if is_content or stateless & CONTENT_WORDS else _split_names(names)
+
+
 def _split_names(names: str) -> frozenset[str]:
     names = _MODIFIER_CLASS.sub("", names)
     return frozenset([*map(str.lower, _NAME_WORD.findall(names)), *_STEM.findall(names.lower())])
@@ -97,7 +104,7 @@ def _name_words(element: Element) -> frozenset[str]:
     if not element.attributes or element.in_code:
         return frozenset()
     identifier = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    return _split_names(f"{element.attributes.get('class', '')} {identifier}")
+    return _own_words(f"{element.attributes.get('class', '')} {identifier}", element.tag in ("article", "main"))
 
 
 def _says_content(element: Element) -> bool:

@@ -32,6 +32,8 @@ FURNITURE = (
         f"<div class=a><p>{ONE}</p></div><div>{MENU}</div><div class=a><p>{TWO}</p><p>Short.</p></div>",
         f"<form><div class=sidebar-layout><main>{STORY}</main><div class=sidebar>Elsewhere</div></div></form>",
         f"<div class='page has-sidebar'><DIV>{ONE}<br>\n<br>{TWO}<br/><br/>Short.</DIV>{MENU}</div>",
+        f"<article class=comments-open>{STORY}<p class=comments-closed>No more replies.</p></article>{FURNITURE}",
+        f"<main><div class='post comments_enabled ads-off'>{STORY}</div><div class=comments>{OTHER}</div></main>",
         f"<div class=post-body>{STORY}</div><div><p>{OTHER}</p></div>",
         f"<div id=main><div class=x1>{STORY}</div><div class=x2>{f'<div><p>{OTHER}</div>' * 2}</div></div>",
         f"<div>{STORY}</div><div id=sitefooter><p>{OTHER}</div><div id=commentlist><p>{OTHER}</div>",
