@@ -19,7 +19,7 @@ from countersign.llm.tasks import utf8, with_text_results
 
 # Tags, ARIA roles, and words in classes and ids, by what they say about an element.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
@@ -104,12 +104,18 @@ def _name_words(element: Element) -> frozenset[str]:
     if not element.attributes or element.in_code:
         return frozenset()
     identifier = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    return _own_words(f"{element.attributes.get('class', '')} {identifier}", element.tag in ("article", "main"))
+    words = _own_words(f"{element.attributes.get('class', '')} {identifier}", element.tag in ("article", "main"))
+    # The header of a table is not that of the page.
+    return words - {"header"} if element.tag in ("th", "thead", "tr") else words
+
+
+def _roles(element: Element) -> list[str]:
+    return element.attributes.get("role", "").lower().split()
 
 
 def _says_content(element: Element) -> bool:
     named = element.tag not in PARAGRAPHS and not CONTENT_WORDS.isdisjoint(_name_words(element))
-    return named or element.tag in ("article", "main") or element.attributes.get("role") == "main"
+    return named or element.tag in ("article", "main") or "main" in _roles(element)
 
 
 def _surely_furniture(element: Element) -> bool:
@@ -117,7 +123,7 @@ def _surely_furniture(element: Element) -> bool:
     return element.tag in FURNITURE_TAGS or bool(
         attributes
         and (
-            attributes.get("role") in FURNITURE_ROLES
+            not FURNITURE_ROLES.isdisjoint(_roles(element))
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or _HIDDEN_STYLE.search(attributes.get("style", ""))

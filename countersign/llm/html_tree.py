@@ -67,11 +67,11 @@ class Tree:
             position, tag = markup.end(), (markup["tag"] or "").lower()
             if tag in ("", "html", "head", "body"):
                 continue
-            if markup["closing"]:
+            if markup["closing"] and tag != "br":
                 self._end(tag)
             elif tag not in _RAW_END:
                 self._start(tag, markup["attributes"])
-            elif not markup["attributes"].endswith("/"):
+            elif not _closes_itself(markup["attributes"]):
                 position = _RAW_END[tag].search(html, position).start()
         self._text(html[position:])
 
@@ -93,7 +93,7 @@ class Tree:
             ended, barrier = map(self._innermost, IMPLIED_ENDS[tag])
             if ended > barrier:
                 self._close(ended)
-        if tag in VOID or (attributes.endswith("/") and tag != "a"):
+        if tag in VOID or (tag != "a" and _closes_itself(attributes)):
             return
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         number, parent = len(self.elements), self.elements[self._open[-1]]
@@ -114,3 +114,10 @@ class Tree:
     def _close(self, number: int) -> None:
         while number and self._open[-1] >= number:
             self._open_by_tag[self.elements[self._open.pop()].tag].pop()
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value, such as an address."""
+    return attributes.endswith("/") and not any(
+        found[4] and found.end() == len(attributes) for found in _ATTRIBUTE.finditer(attributes)
+    )

@@ -52,13 +52,17 @@ def test_the_article_is_found_in_any_layout(page):
         ("<article><header><h1>A <i>title</i></h1>Share</header>x</article>", "A title\nx"),
         ("<pre>a = 1 <span class=comment># one</span></pre><h2 id=related-work>More</h2>", "a = 1 # one\nMore"),
         ("<div class=post><div class=post-header><h1>Title</h1></div><div class=text>Some text", "Title\nSome text"),
+        ("<p>a<script src=//x.example/>code()</script><b class=ad data-to=/x/>Buy</b><svg id='x'/>b", "ab"),
+        ("<p>one</br>two<label>Email</label>", "one two"),
+        ("<article>a<div role='navigation region'>Home</div><div role=Banner>Site</div>b", "a\nb"),
+        ("<article><table><tr class=header><th>Name<tr><td>Value</table>", "Name\nValue"),
         (FURNITURE + MENU, ""),
         ("<p>cut off <a href='", "cut off"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("<p>long</p>" * 20_000, "\n".join(["long"] * 20_000)),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_markup_is_read_as_a_browser_would(page, text):
     assert main_text(page) == text
