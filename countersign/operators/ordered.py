@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from countersign.functions.expressions import exprs
 from countersign.functions.times import EARLIEST
+from countersign.session import tasks_to_sort
 from countersign.stores.scratch import materialize
 
 # A series, or a span of it, with more rows than this is cut into spans of the next length.
@@ -33,19 +34,23 @@ def look_back(
     A long series is cut into spans of time. Each span is ordered on its own, and what came before
     it is carried in from a second window, which sees just one row per span. To find the spans,
     ``rows`` is stored first, unless ``stored`` is a stored table with the same series and times.
+    The number of tasks follows the number of rows, so many short series do not pile up in one either.
     """
     figures = {name: ("sum", value) for name, value in (sums or {}).items()}
     figures |= {name: ("max", value) for name, value in (maxima or {}).items()}
     span_key = ["span", *series]
     if stored is None:
         rows = stored = materialize(rows, "series")
-    spanned, is_cut = _with_spans(rows, stored, series, time)
+    spanned, is_cut, row_count = _with_spans(rows, stored, series, time)
 
-    in_span = f"OVER (PARTITION BY {', '.join(span_key if is_cut else series)} ORDER BY {time} {_EARLIER})"
+    sort_key, tasks = span_key if is_cut else series, tasks_to_sort(rows.sparkSession, row_count)
+    spread = spanned.repartition(tasks, *sort_key) if tasks > 1 else spanned
+    in_span = f"OVER (PARTITION BY {', '.join(sort_key)} ORDER BY {time} {_EARLIER})"
     local = (f"{merge}({value}) {in_span} AS local_{name}" for name, (merge, value) in figures.items())
-    found = spanned.selectExpr("*", *local)
+    found = spread.selectExpr("*", *local)
     if is_cut:
-        found = found.join(_carried(spanned, series, figures), span_key)
+        # The rows are sorted by span already, so a merge leaves them in their tasks.
+        found = found.join(_carried(spanned, series, figures).hint("merge"), span_key)
     else:
         found = found.selectExpr("*", *(f"NULL AS carried_{name}" for name in figures))
     return found.selectExpr(
@@ -55,21 +60,23 @@ def look_back(
     )
 
 
-def _with_spans(rows: DataFrame, stored: DataFrame, series: Sequence[str], time: str) -> tuple[DataFrame, bool]:
-    """Add ``span``, the second at which each row's span starts, and say whether any series was cut."""
+def _with_spans(rows: DataFrame, stored: DataFrame, series: Sequence[str], time: str) -> tuple[DataFrame, bool, int]:
+    """Add ``span``, the second at which each row's span starts; say whether any series was cut, and count the rows."""
     span_key, is_cut = ["span", *series], False
     rows, stored = (frame.selectExpr("*", "0L AS span") for frame in (rows, stored))
     for seconds in SPAN_SECONDS:
-        crowded = stored.groupBy(span_key).agg(*exprs(f"count(*) > {CROWDED_ROWS} AS cut")).where("cut")
-        if crowded.isEmpty():
+        sizes = stored.groupBy(span_key).agg(*exprs("count(*) AS span_rows", f"count(*) > {CROWDED_ROWS} AS cut"))
+        row_count, any_crowded = sizes.selectExpr("nvl(sum(span_rows), 0)", "bool_or(cut)").first()
+        if not any_crowded:
             break
-        crowded, is_cut = materialize(crowded, "crowded-spans"), True
+        crowded = sizes.where("cut").drop("span_rows")
+        crowded, is_cut = materialize(crowded, "crowded-spans").hint("broadcast"), True
         span = f"IF(cut, ({time} - {EARLIEST}) DIV INTERVAL '{seconds}' SECOND * {seconds}, span) AS span"
         rows, stored = (
             frame.join(crowded, span_key, "left").selectExpr("* EXCEPT (span, cut)", span)
             for frame in (rows, stored)
         )
-    return rows, is_cut
+    return rows, is_cut, row_count
 
 
 def _carried(spanned: DataFrame, series: Sequence[str], figures: Mapping[str, tuple[str, str]]) -> DataFrame:

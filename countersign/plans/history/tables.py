@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countersign.functions.expressions import exprs, named, setting
 from countersign.functions.times import whole_steps
 from countersign.functions.verdicts import DIFF_COUNT
-from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, with_streaks
+from countersign.operators.history import CHECK_KEY, IN_FAILED_STREAK, STREAK_KEY, past_checks, with_streaks
 from countersign.operators.manifest import TABLE_KEY
 from countersign.operators.ordered import look_back
 from countersign.sources.estate import Estate
@@ -57,9 +57,9 @@ def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return (
         with_streaks(checks.selectExpr(*CHECK_KEY, DIFF_COUNT, "failed"))
+        .where(IN_FAILED_STREAK)
         .groupBy(STREAK_KEY)
         .agg(*named(figures))
-        .where("failed_checks > 0")
         .selectExpr(
             *TABLE_KEY,
             *figures,

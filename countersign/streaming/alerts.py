@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countersign.functions.expressions import exprs, literal
-from countersign.operators.history import CHECK_KEY, STREAK_KEY, past_checks, with_streaks
+from countersign.operators.history import CHECK_KEY, IN_FAILED_STREAK, STREAK_KEY, past_checks, with_streaks
 from countersign.operators.manifest import TABLE_KEY
 from countersign.sources.estate import Feed
 from countersign.sources.schemas import BIGINT, DATE, TEXT, TIME, schema
@@ -18,7 +18,7 @@ MONTH_KEY = [*TABLE_KEY, "month"]
 
 def failure_alerts(checks: DataFrame, raise_after: int, stored: DataFrame | None = None) -> DataFrame:
     """RAISED at a table's ``raise_after``-th failed check in a row, CLEARED at its next pass."""
-    streaks = with_streaks(checks, stored)
+    streaks = with_streaks(checks, stored).where(IN_FAILED_STREAK)
     position = f"row_number() OVER (PARTITION BY {', '.join(STREAK_KEY)} ORDER BY job_started_at)"
     # Spark applies this rank limit before the shuffle, so an endless streak stays small.
     raised = (
@@ -58,6 +58,9 @@ def failure_alert_monitor(feed: Feed, work_dir: str, raise_after: int = 3) -> Mo
     def standing() -> DataFrame:
         return alerts.read().where("alert <> 'WITHDRAWN'")
 
+    def first_backlog() -> int:
+        return 0 if checks.exists() else feed.row_count("recon_audit")
+
     def checks_since(rows: DataFrame) -> DataFrame:
         first = rows.selectExpr("min(month)").first()[0]
         return checks.read().where(f"month >= {literal(first)}" if first else "false")
@@ -75,7 +78,7 @@ def failure_alert_monitor(feed: Feed, work_dir: str, raise_after: int = 3) -> Mo
         alerts.upsert(_differences(failure_alerts(history, raise_after), stored))
 
     writer = on_changes(arriving, store, f"{work_dir}/progress")
-    return Monitor(feed.spark, [writer], standing, large_state=True)
+    return Monitor(feed.spark, [writer], standing, large_state=True, first_backlog=first_backlog)
 
 
 def stream_failure_alerts(

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from countersign import session
 from countersign.defaults import RUN_TIME
 from countersign.plain_sql import load_statements
 from countersign.sources.estate import Estate, Feed
@@ -179,6 +180,28 @@ def test_a_streak_spans_months_and_settled_months_are_not_read_again(spark, esta
     assert bag(found) == {("shop", "orders", datetime(2024, 5, 1), "RAISED", 3): 1}
 
 
+def test_a_long_audit_log_is_spread_over_more_state_partitions_and_resumes(spark, estate, work_dir, monkeypatch):
+    def standing():
+        found = alerts.stream_failure_alerts(spark, estate.folder, work_dir)
+        return bag(found.select("job_started_at", "alert", "failed_checks"))
+
+    monkeypatch.setattr(session, "SORTED_ROWS_PER_TASK", 20)
+    settings = spark.conf.getAll
+    checks = [audit_record(CHECKPOINT + n * HOUR, 1, int(not 116 <= n < 120)) for n in range(121)]
+    estate.add("recon_audit", checks[:120])
+    raised = {(CHECKPOINT + 118 * HOUR, "RAISED", 3): 1}
+    assert standing() == raised
+    partitions = spark.read.format("state-metadata").load(f"{work_dir}/progress").select("numPartitions")
+    assert bag(partitions) == {(6,): 1}
+    assert spark.conf.getAll == settings
+    estate.add("recon_audit", checks[120:])
+    assert standing() == raised | {(CHECKPOINT + 120 * HOUR, "CLEARED", 4): 1}
+
+
+def test_alerts_can_be_followed_before_the_audit_log_exists(spark, tmp_path, work_dir):
+    assert alerts.stream_failure_alerts(spark, str(tmp_path), work_dir).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job, monitor",
     [
