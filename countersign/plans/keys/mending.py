Scan source and replicas less often in repair_replicas

Symptom: repair_replicas read the source four times and each replica three times, joining the replica edits on every read.
Evidence: On 0.09 GB it read 12,937,604 rows in 35 Parquet scans and shuffled 591 MB in 28 exchanges. Each replica scanned the source for its new rows, and the report counted the old replicas again.
Fix: One narrow source scan finds the new rows of both replicas. The key comparison keeps each key's count shortfall, which gives count_before, so the report counts only the source and the stored replicas.
Effect: at 1 GB of input CPU 882 -> 866 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 387 -> 387 MB; at 6 GB of input CPU 3783 -> 2836 s, shuffle 36.70 -> 29.99 GB, spill 0.00 -> 0.00 GB, read 18.07 -> 14.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 655 -> 655 MB; with hot keys, at 1 GB of input CPU 1049 -> 924 s, shuffle 5.09 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.69 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 588 -> 588 MB.

@@ -10,7 +10,7 @@ from countersign.functions.digests import sides_differ
 from countersign.functions.expressions import casts, exprs, literal, named
 from countersign.functions.scopes import from_origin, not_deleted
 from countersign.operators.content import CONTENT, CONTENT_COLUMNS, edited_rows, load_repairable_manifest
-from countersign.operators.counts import SIDE_COUNTS, count_tables
+from countersign.operators.counts import NET_COUNT, SIDE_COUNTS, count_tables
 from countersign.operators.manifest import TABLE_KEY, Manifest
 from countersign.operators.rows import ListedRows, RowReader
 from countersign.session import side_by_side
@@ -32,6 +32,8 @@ REPAIRS = schema(
     recon_status=TEXT,
 )
 
+_COPIED_COLUMNS = [name for name in TABLES[ROW_TABLES[Side.SOURCE]].names if name not in ("schema_name", "table_name")]
+
 
 def repair_replicas(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, work_dir: str | None = None
@@ -54,10 +56,11 @@ def repair_replicas(
         return estate.rows(side) if side is Side.SOURCE else read_replica(side)
 
     keys, label = materialize(_differing_keys(ListedRows(manifest, read)), "differing-keys"), uuid.uuid4().hex
+    added = materialize(_added_rows(manifest, read, keys), "added-rows")
     repaired = Estate(spark, f"{work_dir}/replicas-{label}")
 
     def store(side: Side) -> None:
-        rows = _repaired_side(manifest, read, keys, side, run_time)
+        rows = _repaired_side(manifest, read, keys, added, side, run_time)
         rows.write.parquet(f"{repaired.folder}/{ROW_TABLES[side]}.parquet")
 
     side_by_side(spark, store, REPLICA_SIDES)
@@ -76,19 +79,36 @@ def _reports(spark: SparkSession, work_dir: str) -> VersionedTable:
 
 
 def _differing_keys(rows: ListedRows) -> DataFrame:
-    """Payloads are hashed in the scan, and a key's copies are summed before the shuffle."""
+    """The counted keys whose content ``differs``, or of which the replica has a ``shortfall`` of counted rows.
+
+    A surplus is a negative shortfall. Equal rows can have either, where the two sides' cutoff rules differ.
+    Payloads are hashed in the scan, and a key's copies are summed before the shuffle.
+    """
+    columns = ("table_id", "row_id", "is_source", "in_scope", *CONTENT_COLUMNS)
+    # Null for a key that is counted on neither side.
+    shortfall = f"{NET_COUNT} FILTER (WHERE in_scope)"
+    differs = f"{shortfall} IS NOT NULL AND {sides_differ(CONTENT)}"
     return (
-        rows.both("table_id", "row_id", "is_source", "in_scope", *CONTENT_COLUMNS)
+        rows.source(*columns)
+        .union(rows.target(*columns))
         .groupBy("table_id", "row_id")
-        .agg(*exprs(*SIDE_COUNTS, f"any(in_scope) AND {sides_differ(CONTENT)} AS differs"))
-        .where("differs")
+        .agg(*exprs(*SIDE_COUNTS, f"{shortfall} AS shortfall", f"{differs} AS differs"))
+        .where("differs OR shortfall <> 0")
     )
 
 
-def _repaired_side(manifest: Manifest, read: RowReader, keys: DataFrame, side: Side, run_time: datetime) -> DataFrame:
-    """Both joins read stored keys, so Spark broadcasts them while they are few and else splits hot ones."""
+def _added_rows(manifest: Manifest, read: RowReader, keys: DataFrame) -> DataFrame:
+    """The source rows of the repaired keys, from one scan for both replicas. The join carries no table names."""
+    rows = ListedRows(manifest, read, audit_times=False).source("table_id", *_COPIED_COLUMNS)
+    return rows.join(keys.where("differs"), ["table_id", "row_id"], "left_semi")
+
+
+def _repaired_side(
+    manifest: Manifest, read: RowReader, keys: DataFrame, added: DataFrame, side: Side, run_time: datetime
+) -> DataFrame:
+    """The join reads stored keys, so Spark broadcasts them while they are few and else splits hot ones."""
     own_side = f"target_side = '{side}'"
-    replaced = manifest.label(keys).where(own_side)
+    replaced = manifest.label(keys.where("differs")).where(own_side)
     replaced = replaced.selectExpr(
         "target_schema", "target_table", "row_id AS key", "origin_filter", "origin", "delete_column"
     )
@@ -98,32 +118,36 @@ def _repaired_side(manifest: Manifest, read: RowReader, keys: DataFrame, side: S
         is_replaced.append(f"delete_column IS NULL OR {not_deleted('delete_marker')}")
     kept = read(side).join(materialize(replaced, "replaced-keys"), exprs(*is_replaced), "left_anti")
 
-    copies = ListedRows(manifest, read, audit_times=False).source(
-        "* EXCEPT (table_name, dsn, delete_marker, loaded_at)",
+    copies = manifest.label(added).where(own_side)
+    copies = copies.selectExpr(
+        *_COPIED_COLUMNS,
         "target_schema AS schema_name",
         "target_table AS table_name",
         "origin AS dsn",
         f"'{INSERTED}' AS delete_marker",
         f"{literal(run_time)} AS loaded_at",
     )
-    added = copies.where(own_side).join(keys, ["table_id", "row_id"], "left_semi")
-    return kept.unionByName(added.selectExpr(*casts(TABLES[ROW_TABLES[side]])))
+    return kept.unionByName(copies.selectExpr(*casts(TABLES[ROW_TABLES[side]])))
 
 
 def _report(manifest: Manifest, read: RowReader, keys: DataFrame, repaired: Estate) -> DataFrame:
+    """Only the stored replicas are counted. The old ones had the source's count less their keys' shortfalls."""
+
+    def read_repaired(side: Side) -> DataFrame:
+        return read(side) if side is Side.SOURCE else repaired.rows(side)
+
     changes = {"repaired_keys": "count(*)", "removed_rows": "sum(target_count)", "added_rows": "sum(source_count)"}
-    recount = ListedRows(manifest, repaired.rows).target("table_id", "in_scope").groupBy("table_id")
+    figures = [*named(changes, "{} FILTER (WHERE differs)"), *exprs("sum(shortfall) AS shortfall")]
     return (
-        count_tables(ListedRows(manifest, read))
-        .join(keys.groupBy("table_id").agg(*named(changes)), "table_id", "left")
-        .join(recount.agg(*exprs("count_if(in_scope) AS count_after")), "table_id", "left")
-        .fillna(0, [*changes, "count_after"])
+        count_tables(ListedRows(manifest, read_repaired))
+        .join(keys.groupBy("table_id").agg(*figures), "table_id", "left")
+        .fillna(0, [*changes, "shortfall"])
         .selectExpr(
             *TABLE_KEY,
             *changes,
             "source_count",
-            "target_count AS count_before",
-            "count_after",
-            "IF(count_after = source_count, 'PASSED', 'FAILED') AS recon_status",
+            "source_count - shortfall AS count_before",
+            "target_count AS count_after",
+            "IF(target_count = source_count, 'PASSED', 'FAILED') AS recon_status",
         )
     )

@@ -9,7 +9,7 @@ from countersign.plans.keys import mending
 from countersign.plans.keys.repairs import export_resend_rows, export_surplus_rows
 from countersign.sources.schemas import Side
 from tests.comparing import bag
-from tests.estates import CHECKPOINT, DAY
+from tests.estates import CHECKPOINT, DAY, HOUR, MICROSECOND
 
 OLD, BEFORE, AFTER = CHECKPOINT - 2 * DAY, CHECKPOINT - DAY, CHECKPOINT + DAY
 # Key 1 is right, 2 doubled, 3 stale, 4 lost, 5 changed after the checkpoint, and 6 orphaned.
@@ -57,3 +57,31 @@ def test_a_repair_is_stored_whole_and_a_second_one_finds_nothing(spark, shared,
         assert bag(stored.select("dsn", "row_id", "delete_marker", "loaded_at")) == Counter(
             [*((*row, CHECKPOINT) for row in kept), *(("N", key, "I", RUN_TIME) for key in (2, 3, 4, 5))]
         )
+
+
+def test_equal_rows_that_only_one_side_counts_are_reported_but_not_repaired(estate, result):
+    estate.project({"exact": "updated_at"}, target_type="HIVE")
+    estate.project({"by_day": "updated_at"}, name="daily", db_type="TERADATA", target_type="HIVE")
+    for table, edge in {"exact": CHECKPOINT + MICROSECOND, "by_day": CHECKPOINT + HOUR}.items():
+        estate.source(table, BEFORE, edge, edge)
+        estate.lake(table, BEFORE, edge)
+    assert result("repair_replicas") == {
+        ("exact", 0, 0, 0, 1, 2, 2, "FAILED"),
+        ("by_day", 1, 0, 1, 3, 1, 1, "FAILED"),
+    }
+
+
+def test_a_repair_copes_with_nulls_repeats_and_empty_tables(estate, result):
+    estate.project(dict.fromkeys(["empty", "no_key", "no_time", "repeated"], "updated_at"))
+    estate.source("no_key", BEFORE, BEFORE, row_id=None)
+    estate.replica("no_key", BEFORE, row_id=None)
+    estate.source("no_time", None, None, BEFORE)
+    estate.replica("no_time", BEFORE, AFTER, None)
+    estate.source("repeated", BEFORE, BEFORE, AFTER, row_id=1)
+    estate.replica("repeated", BEFORE)
+    assert result("repair_replicas") == {
+        ("empty", 0, 0, 0, 0, 0, 0, "PASSED"),
+        ("no_key", 1, 1, 2, 2, 1, 1, "FAILED"),
+        ("no_time", 2, 2, 2, 1, 1, 1, "PASSED"),
+        ("repeated", 1, 1, 3, 2, 1, 2, "PASSED"),
+    }
