@@ -110,6 +110,31 @@ def test_regrading_stores_true_verdicts_and_sets_foreign_records_aside(spark, es
     assert bag(set_aside) == bag(local_frame(spark, AUDIT, [foreign]))
 
 
+def test_regrading_copes_with_nulls_repeats_and_an_empty_log(spark, estate, work_dir, result):
+    assert result("regrade_audit_history") == set()
+    earlier, later = CHECKPOINT - DAY, CHECKPOINT + DAY
+    records = [
+        audit_record(earlier, None, 1, remark="no source"),
+        *[audit_record(CHECKPOINT, 2, 2)] * 2,
+        audit_record(later, 9, None, job_started_at=CHECKPOINT, remark="no target"),
+        audit_record(later, 4, 3),
+        *(audit_record(later, count, count, job_started_at=None) for count in (5, 6)),
+        *[audit_record(later, 1, 1, recon_id=None)] * 2,
+        audit_record(later, 1, 1, source_table=None),
+    ]
+    estate.add("recon_audit", records)
+    assert result("regrade_audit_history", work_dir=work_dir) == {
+        ("orders", earlier, 1, None, 1, None, "ERROR", "FAILED"),
+        ("orders", CHECKPOINT, 3, 2, 2, 0, "SUCCESS", "PASSED"),
+        ("orders", later, 1, 4, 3, 1, "SUCCESS", "FAILED"),
+        ("orders", None, 1, 6, 6, 0, "SUCCESS", "PASSED"),
+    }
+    regraded = read_published(spark, f"{work_dir}/regraded_audit").select("source_table", "source_count", "remark")
+    held = [(None, "no source"), (2, None), (4, None), (6, None)]
+    assert bag(regraded) == {("orders", *record): 1 for record in held}
+    assert read_published(spark, f"{work_dir}/foreign_audit_records").count() == 3
+
+
 def test_restoring_keeps_other_columns_and_a_second_merge_changes_nothing(spark, estate, work_dir):
     stored = {"task_name": "shop", "recon_datetime": CHECKPOINT, "source_db_type": "old"}
     estate.add("recon_projects", [{"task_name": "shop", "db_type": "MYSQL"}])
