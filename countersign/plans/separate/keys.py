@@ -44,7 +44,8 @@ def diff_tables(spark: SparkSession, pairs: Iterable[KeyedPair]) -> DataFrame:
     only the replica has, such as its tags, are ignored. ``row_key`` joins the key's values with ``|``.
 
     Rows are reduced to a key and a hash before the shuffle, and copies of a key are summed there, so wide
-    rows and much repeated keys cost little. Only the changed keys are then compared column by column.
+    rows and much repeated keys cost little. Only the changed keys are then compared column by column. That
+    takes a second read, which is cheaper than shuffling a hash for every column of every key.
     """
     differences = ParquetLog(spark, scratch_folder(spark, "differences"), DIFFERENCES, ["table_name", "row_key"])
     side_by_side(spark, lambda pair: differences.insert(_diff(pair)), pairs)
@@ -69,13 +70,15 @@ def _diff(pair: KeyedPair) -> DataFrame:
     keys = rows.groupBy("key").agg(*exprs(*SIDE_COUNTS, f"{sides_differ(values)} AS differs"))
     keys = materialize(keys.where("differs OR source_count <> target_count").selectExpr("*", _KIND), "keys")
     changes = ", ".join(f"IF({sides_differ([value])}, {literal(n)}, NULL)" for n, value in zip(names, values))
+    # Counting the changed keys' rows here spares a join with all the keys that differ.
     changed = (
         rows.join(keys.where("kind = 'CHANGED'"), "key", "left_semi")
-        .groupBy("key")
-        .agg(*exprs(f"concat_ws(',', {changes}) AS changed_columns"))
+        .groupBy([f"key.k{nth}" for nth in range(len(pair.key))])
+        .agg(*exprs(*SIDE_COUNTS, "'CHANGED' AS kind", f"concat_ws(',', {changes}) AS changed_columns"))
     )
-    parts = ", ".join(f"nvl(string(key.k{nth}), '')" for nth in range(len(pair.key)))
-    return keys.join(changed, "key", "left").selectExpr(
+    others = keys.where("kind <> 'CHANGED'").select("key.*", "source_count", "target_count", "kind")
+    parts = ", ".join(f"nvl(string(k{nth}), '')" for nth in range(len(pair.key)))
+    return changed.unionByName(others, allowMissingColumns=True).selectExpr(
         f"{literal(pair.name)} AS table_name", f"concat_ws('|', {parts}) AS row_key", *DIFFERENCES.names[2:]
     )
 

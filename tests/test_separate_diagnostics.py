@@ -104,6 +104,26 @@ def test_keys_are_compared_with_nulls_and_repeats(spark):
         diff_tables(spark, [KeyedPair("t", ["id"], source, replica.drop("a"))])
 
 
+def test_odd_keys_can_change_and_either_side_can_be_empty(spark):
+    def table(values: str):
+        return spark.sql(f"SELECT double(id) AS id, a FROM VALUES {values} t(id, a)")
+
+    source = table("(NULL, 'x'), (NULL, 'x'), ('NaN', NULL), ('-0.0', 'x')")
+    replica = table("(NULL, 'x'), (NULL, NULL), ('NaN', ''), ('0.0', 'y')")
+    empty = source.limit(0)
+    sides = {"full": (source, replica), "lost": (source, empty), "new": (empty, replica), "void": (empty, empty)}
+    differences = diff_tables(spark, [KeyedPair(name, ["id"], *pair) for name, pair in sides.items()])
+    assert bag(differences) == Counter(
+        row
+        for key, count in {"": 2, "NaN": 1, "0.0": 1}.items()
+        for row in (
+            ("full", key, count, count, "CHANGED", "a"),
+            ("lost", key, count, 0, "MISSING", None),
+            ("new", key, 0, count, "ORPHAN", None),
+        )
+    )
+
+
 def test_imported_tables_serve_the_estate_jobs_and_replace_only_themselves(spark, estate):
     estate.project({"orders": "updated_at", "items": None})
     estate.source("orders", CHECKPOINT)
